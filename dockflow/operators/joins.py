@@ -1,0 +1,26 @@
+"""Joins against the station dimension.
+
+``stations`` holds one row per registered station: a few thousand for a
+city, and it does not grow with the fact store. Its size is still checked
+before it is broadcast; above the bound the join falls back to a shuffle
+join, which adaptive execution may still turn into a broadcast at runtime.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a station table may hold and still be shipped whole to every task
+# (about 100 bytes per row of the joined columns, so a few hundred MB).
+STATIONS_BROADCAST_ROWS = 2_000_000
+
+
+def small_stations(stations: DataFrame, max_rows: int = STATIONS_BROADCAST_ROWS) -> DataFrame:
+    """``stations`` marked for broadcast when its row count is within bound.
+
+    Counting a Parquet table only reads file footers.
+    """
+    if stations.count() <= max_rows:
+        return F.broadcast(stations)
+    return stations
