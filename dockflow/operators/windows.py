@@ -125,6 +125,18 @@ def for_stations(df: DataFrame, llids=None, col: str = "llid") -> DataFrame:
     return df.where(F.col(col).isin(keys))
 
 
+def downsample_step(hours: float) -> int:
+    """Step the station page suggests for a range: 2 above 12 hours, 3 above
+    36, 5 above 72, else 1 (keep everything)."""
+    if hours > 72:
+        return 5
+    if hours > 36:
+        return 3
+    if hours > 12:
+        return 2
+    return 1
+
+
 def downsample(df: DataFrame, every: int, col: str = "datetime") -> DataFrame:
     """Rows whose minute divides by ``every`` (1 keeps everything)."""
     if every < 1:

@@ -23,7 +23,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dockflow.operators import board as board_ops
 from dockflow.operators import feed as feed_ops
@@ -36,6 +35,7 @@ from dockflow.operators.windows import (
     MAX_RANGE_HOURS,
     TimeRange,
     downsample,
+    downsample_step,
     resolve_range,
     to_wall_time,
     trailing_window,
@@ -183,9 +183,16 @@ def station_activity_job(spark: SparkSession, src: str, now=None, start=None, en
 
 
 def station_activity_downsampled_job(spark: SparkSession, src: str, now=None, start=None, end=None,
-                                     llids=None, every: int = 2) -> DataFrame:
-    """Station series keeping snapshots whose minute divides by ``every``."""
-    return downsample(station_activity_job(spark, src, now, start, end, llids), every)
+                                     llids=None, every: int | None = None) -> DataFrame:
+    """Station series keeping snapshots whose minute divides by ``every``.
+
+    Without ``every``, the step the page suggests for the range's length.
+    """
+    status = _status(spark, src)
+    now = to_wall_time(now) or as_of(status, "stamp")
+    rng = _station_range(now, start, end)
+    step = every or downsample_step(rng.hours)
+    return downsample(station_ops.station_activity(status, rng, llids), step)
 
 
 def station_activity_json_job(spark: SparkSession, src: str, now=None, start=None, end=None, llids=None) -> DataFrame:
@@ -201,9 +208,7 @@ def station_activity_csv_job(spark: SparkSession, src: str, now=None, start=None
     activity = station_activity_job(spark, src, now, start, end, llids)
     stations = _stations(spark, src)
     folder = new_run_dir(spark, "station_activity_csv")
-    export.write_station_csv(activity, stations, folder, ["datetime"])
-    schema = T.StructType([f for f in activity.schema.fields if f.name != "llid"])
-    return export.read_station_csv(spark, folder, schema, stations)
+    return export.write_station_csv(activity, stations, folder, ["datetime"])
 
 
 def station_activity_series_job(spark: SparkSession, src: str, now=None, start=None, end=None, llids=None) -> DataFrame:
@@ -323,9 +328,7 @@ def station_trips_csv_job(spark: SparkSession, src: str, now=None, start=None, e
     rows = station_trips_job(spark, src, now, start, end, llids)
     stations = _stations(spark, src)
     folder = new_run_dir(spark, "station_trips_csv")
-    export.write_station_csv(rows, stations, folder, ["datetime"])
-    schema = T.StructType([f for f in rows.schema.fields if f.name != "llid"])
-    return export.read_station_csv(spark, folder, schema, stations)
+    return export.write_station_csv(rows, stations, folder, ["datetime"])
 
 
 # --- map ----------------------------------------------------------------------------
