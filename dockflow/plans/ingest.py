@@ -112,3 +112,18 @@ def ingest_batch(spark: SparkSession, raw: DataFrame, root: str, by_arrival: boo
 def ingest_feed(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     """Batch load or backfill of landed files; returns the facts appended."""
     return ingest_batch(spark, raw, root).facts
+
+
+def replay_quarantine(spark: SparkSession, repaired: DataFrame, root: str, landed_at=None) -> DataFrame:
+    """Re-run ingest over repaired quarantined files; returns the facts appended.
+
+    ``repaired`` has the quarantine's ``file_name`` and ``payload`` (the
+    corrected body) for file rows. Each replayed file arrives at
+    ``landed_at`` (default: now). Snapshots stored meanwhile are skipped as
+    in any ingest; a payload that still fails is quarantined again only if
+    that exact row is not there yet.
+    """
+    arrival = F.current_timestamp() if landed_at is None else F.lit(landed_at).cast("timestamp")
+    files = repaired.where(F.col("pos").isNull()) if "pos" in repaired.columns else repaired
+    raw = files.select("file_name", F.col("payload").alias("body"), arrival.alias("landed_at"))
+    return ingest_batch(spark, raw, root).facts

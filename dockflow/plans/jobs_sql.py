@@ -215,12 +215,6 @@ _NEW_BY_NAME = """new_files AS (
   WHERE entries > 0 AND stamp NOT IN (SELECT stamp FROM stored_stamps)
   GROUP BY stamp)"""
 
-_NEW_BY_ARRIVAL = """new_files AS (
-  SELECT arg_min(file_name, struct_pack(l := landed_at, f := file_name)) AS file_name, stamp
-  FROM valid_files
-  WHERE entries > 0 AND stamp NOT IN (SELECT stamp FROM stored_stamps)
-  GROUP BY stamp)"""
-
 _NEW_FACTS = """new_facts AS (
   SELECT k.llid, k.availableDocks, k.totalDocks, k.statusValue, k.statusKey, k.availableBikes,
          k.lastCommunicationTime, k.stamp
@@ -428,26 +422,3 @@ LOAD_STORE = f"""WITH {_FACTS}
 SELECT f.*, CAST(NULL AS INTEGER) AS station_id, CAST(stamp AS DATE) AS stamp_date FROM facts f"""
 
 COMPACT_STORE = LOAD_STORE
-
-STREAM_INGEST = f"WITH {_FEED}, {_NEW_BY_ARRIVAL}, {_NEW_FACTS} SELECT {_FACT_COLUMNS} FROM new_facts"
-
-STREAM_STATUS_REPORT = f"""WITH {_FEED}, {_NEW_BY_ARRIVAL}, {_NEW_FACTS},
-report AS (
-  SELECT stamp, CAST(1 AS BIGINT) AS geo_id,
-    CAST(SUM(CASE WHEN statusKey = 1 THEN availableBikes END) AS BIGINT) AS availBikes,
-    CAST(SUM(CASE WHEN statusKey = 1 THEN availableDocks END) AS BIGINT) AS availDocks,
-    CAST(SUM(CASE WHEN statusKey = 1 THEN totalDocks - availableDocks - availableBikes END) AS BIGINT) AS nullDocks,
-    CAST(SUM(CASE WHEN statusKey = 1 THEN totalDocks END) AS BIGINT) AS totalDocks,
-    CAST(COUNT(CASE WHEN statusKey = 1 AND availableDocks = 0 THEN 1 END) AS BIGINT) AS fullStations,
-    CAST(COUNT(CASE WHEN statusKey = 1 AND availableBikes = 0 THEN 1 END) AS BIGINT) AS emptyStations,
-    CAST(COUNT(CASE WHEN statusKey = 2 THEN 1 END) AS BIGINT) AS plannedStations,
-    CAST(COUNT(CASE WHEN statusKey = 3 THEN 1 END) AS BIGINT) AS inactiveStations
-  FROM new_facts GROUP BY stamp)
-SELECT * FROM report"""
-
-STREAM_DEDUP = f"""WITH {_FEED}
-SELECT arg_min(file_name, struct_pack(l := landed_at, f := file_name)) AS file_name, stamp,
-       min(landed_at) AS landed_at
-FROM valid_files GROUP BY stamp"""
-
-READ_FEED = "SELECT file_name, body, landed_at AT TIME ZONE 'UTC' AS landed_at FROM feed_files"
