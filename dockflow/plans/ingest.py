@@ -70,13 +70,18 @@ def ingest_batch(spark: SparkSession, raw: DataFrame, root: str, by_arrival: boo
     shared_dir(spark)
     # The parsed batch is reused by every step; checkpointing it also cuts
     # its lineage, so later steps never re-read the store being appended to.
-    parsed = parse_feed(raw).checkpoint(eager=True)
+    # A valid file keeps only its station list, a rejected one its body (for
+    # the quarantine), so each document is stored once.
+    parsed = parse_feed(raw)
+    parsed = parsed.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))).checkpoint(
+        eager=True
+    )
 
     stored = store.read_facts(spark, root)
     valid = parsed.where(F.col("reason").isNull() & (F.col("entries") > 0))
     low, high = valid.agg(F.min("stamp"), F.max("stamp")).first()
     fresh = new_snapshots(parsed, _stored_stamps_near(stored, low, high), by_arrival)
-    # One row per new snapshot of this batch.
+    # One row per new snapshot of this batch; fixed before anything is written.
     chosen = fresh.select("file_name").checkpoint(eager=True)
     entries = explode_entries(parsed.join(chosen, "file_name", "left_semi")).checkpoint(eager=True)
 

@@ -16,6 +16,7 @@ step after a failure changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import uuid
 
@@ -154,13 +155,12 @@ def _finish_interrupted_swaps(spark: SparkSession, table_path: str) -> None:
         return
     live = _date_dirs(spark, table_path)
     for run in fs.listStatus(staging_root):
+        # A rewrite is usable only if its job committed.
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(run.getPath(), "_SUCCESS")):
+            continue
         for part in fs.listStatus(run.getPath()):
             name = part.getPath().getName()
-            if not name.startswith("stamp_date="):
-                continue
-            date = name.split("=", 1)[1]
-            done = fs.exists(jvm.org.apache.hadoop.fs.Path(part.getPath(), "_SUCCESS"))
-            if done and date not in live:
+            if name.startswith("stamp_date=") and name.split("=", 1)[1] not in live:
                 fs.rename(part.getPath(), jvm.org.apache.hadoop.fs.Path(f"{table_path}/{name}"))
 
 
@@ -168,11 +168,15 @@ def compact_store(spark: SparkSession, root: str, now) -> list[str]:
     """Rewrite closed dates of the facts into few files sorted by llid, stamp.
 
     A date is closed when it is before ``now``'s date, and is rewritten when
-    it holds more files than its size needs. Each date is written whole to
-    a staging folder, then swapped in by two renames; the replaced files are
-    kept under ``station_status/_compaction/<run>/replaced``. A run that
-    stops between the renames is finished by the next run. Returns the
-    dates rewritten.
+    it holds more files than its size needs (one per ``TARGET_FILE_BYTES``).
+    All such dates are rewritten by one job: rows are range-partitioned on
+    ``(stamp_date, llid, stamp)`` into as many tasks as the dates need
+    files, so a large date is split across tasks and every file holds one
+    sorted slice of one date. Each date is written whole to a staging
+    folder, then swapped in by two renames; the replaced files are kept
+    under ``station_status/_compaction/<run>/replaced``. A run that stops
+    between the renames is finished by the next run. Returns the dates
+    rewritten.
     """
     from dockflow.operators.windows import to_wall_time
 
@@ -182,23 +186,27 @@ def compact_store(spark: SparkSession, root: str, now) -> list[str]:
     fs, _ = _fs(spark, table)
     jvm = spark.sparkContext._jvm
     cutoff = to_wall_time(now).date().isoformat()
-    run = uuid.uuid4().hex
-    rewritten = []
+    todo: dict[str, object] = {}
+    files_needed = 0
     for date, dir_path in sorted(_date_dirs(spark, table).items()):
         if date >= cutoff:
             continue
         files = _data_files(fs, dir_path)
-        size = sum(f.getLen() for f in files)
-        target = max(1, math.ceil(size / TARGET_FILE_BYTES))
-        if len(files) <= target:
-            continue
-        staging = f"{table}/_compaction/{run}/stamp_date={date}"
-        rows = spark.read.schema(STATION_STATUS).parquet(dir_path.toString())
-        ordered = rows.repartitionByRange(target, "llid", "stamp") if target > 1 else rows.coalesce(1)
-        ordered.sortWithinPartitions("llid", "stamp").write.parquet(staging)
-        replaced = jvm.org.apache.hadoop.fs.Path(f"{table}/_compaction/{run}/replaced/stamp_date={date}")
+        target = max(1, math.ceil(sum(f.getLen() for f in files) / TARGET_FILE_BYTES))
+        if len(files) > target:
+            todo[date] = dir_path
+            files_needed += target
+    if not todo:
+        return []
+    run = uuid.uuid4().hex
+    staging = f"{table}/_compaction/{run}"
+    rows = read_facts(spark, root).where(F.col("stamp_date").isin([dt.date.fromisoformat(d) for d in todo]))
+    rows.repartitionByRange(files_needed, "stamp_date", "llid", "stamp").sortWithinPartitions(
+        "stamp_date", "llid", "stamp"
+    ).write.partitionBy("stamp_date").parquet(staging)
+    for date, dir_path in todo.items():
+        replaced = jvm.org.apache.hadoop.fs.Path(f"{staging}/replaced/stamp_date={date}")
         fs.mkdirs(replaced.getParent())
         fs.rename(dir_path, replaced)
-        fs.rename(jvm.org.apache.hadoop.fs.Path(staging), dir_path)
-        rewritten.append(date)
-    return rewritten
+        fs.rename(jvm.org.apache.hadoop.fs.Path(f"{staging}/stamp_date={date}"), dir_path)
+    return list(todo)
