@@ -137,21 +137,21 @@ def quarantine_feed(parsed: DataFrame) -> DataFrame:
     """Rejected files and unkeyable entries, with a reason and the payload.
 
     File rows carry the whole body and a null ``pos``; entry rows carry the
-    entry's JSON object and its list position.
+    entry's JSON object and its list position. ``landed_at`` is the file's.
     """
     files = parsed.where(F.col("reason").isNotNull()).select(
-        "file_name", F.lit(None).cast("int").alias("pos"), "reason", F.col("body").alias("payload")
+        "file_name", F.lit(None).cast("int").alias("pos"), "reason", F.col("body").alias("payload"), "landed_at"
     )
     valid = parsed.where(F.col("reason").isNull())
     zipped = F.arrays_zip(
         F.from_json(F.col("station_list"), T.ArrayType(FEED_ENTRY)).alias("e"),
         F.from_json(F.col("station_list"), T.ArrayType(T.StringType())).alias("text"),
     )
-    entries = valid.select("file_name", F.posexplode(zipped).alias("pos", "z"))
+    entries = valid.select("file_name", "landed_at", F.posexplode(zipped).alias("pos", "z"))
     key = station_key(F.col("z.e.latitude"), F.col("z.e.longitude"))
     unkeyable = entries.where(key.isNull()).select(
         "file_name", F.col("pos").cast("int").alias("pos"), F.lit(UNKEYABLE).alias("reason"),
-        F.col("z.text").alias("payload"),
+        F.col("z.text").alias("payload"), "landed_at",
     )
     return files.unionByName(unkeyable)
 

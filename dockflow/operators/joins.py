@@ -16,11 +16,20 @@ from pyspark.sql import functions as F
 STATIONS_BROADCAST_ROWS = 2_000_000
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when its row count is within ``max_rows``.
+
+    Above the bound the join is left to the planner (a shuffle join, with
+    adaptive skew handling).
+    """
+    if df.count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def small_stations(stations: DataFrame, max_rows: int = STATIONS_BROADCAST_ROWS) -> DataFrame:
     """``stations`` marked for broadcast when its row count is within bound.
 
     Counting a Parquet table only reads file footers.
     """
-    if stations.count() <= max_rows:
-        return F.broadcast(stations)
-    return stations
+    return broadcast_if_small(stations, max_rows)

@@ -85,7 +85,11 @@ def ingest_batch(spark: SparkSession, raw: DataFrame, root: str, by_arrival: boo
     chosen = fresh.select("file_name").checkpoint(eager=True)
     entries = explode_entries(parsed.join(chosen, "file_name", "left_semi")).checkpoint(eager=True)
 
+    # Only the quarantine of the batch's landing dates can hold its rows.
+    first_day, last_day = parsed.agg(F.min("landed_at"), F.max("landed_at")).first()
     known_q = store.read_quarantine(spark, root)
+    if first_day is not None:
+        known_q = known_q.where(F.col("landed_date").between(first_day.date(), last_day.date()))
     rejected = quarantine_feed(parsed.join(chosen, "file_name", "left_semi").unionByName(
         parsed.where(F.col("reason").isNotNull())
     ))

@@ -405,7 +405,7 @@ def quarantine_feed_job(spark: SparkSession, src: str, out: str | None = None) -
     rows = feed_ops.quarantine_feed(feed_ops.parse_feed(_feed(spark, src)))
     out = out or new_run_dir(spark, "quarantine")
     store.append_quarantine(rows, out)
-    return store.read_quarantine(spark, out)
+    return store.read_quarantine(spark, out).drop("landed_date")
 
 
 def new_snapshots_job(spark: SparkSession, src: str) -> DataFrame:

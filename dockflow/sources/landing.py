@@ -50,13 +50,18 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return files.unionByName(_empty_files(spark, path))
 
 
+# Files are taken whatever their age: a late file must still load. The
+# source remembers every file name it has taken, a few bytes per file.
+MAX_FILE_AGE = "36500d"
+
+
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a landing folder as a stream, oldest modification time first.
 
     Zero-length files produce no rows in a streaming file source; they are
     invalid documents anyway and are skipped.
     """
-    reader = spark.readStream.option("latestFirst", "false")
+    reader = spark.readStream.option("latestFirst", "false").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return _rows_from_files(reader.text(path, wholetext=True))

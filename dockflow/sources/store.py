@@ -65,7 +65,9 @@ def read_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE).parquet(_path(root, "quarantine"))
+    """Quarantined rows with ``landed_date``, the date their file landed."""
+    schema = T.StructType(QUARANTINE.fields + [T.StructField("landed_date", T.DateType())])
+    return spark.read.schema(schema).parquet(_path(root, "quarantine"))
 
 
 def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -103,7 +105,19 @@ def append_report(report: DataFrame, root: str) -> None:
 
 
 def append_quarantine(rows: DataFrame, root: str) -> None:
-    _conform(rows, QUARANTINE).coalesce(1).write.mode("append").parquet(_path(root, "quarantine"))
+    """Append quarantined rows, partitioned by the date their file landed.
+
+    ``rows`` carries ``landed_at`` (or ``landed_date``); without either the
+    rows land under a null date.
+    """
+    if "landed_date" not in rows.columns:
+        landed = F.to_date("landed_at") if "landed_at" in rows.columns else F.lit(None).cast("date")
+        rows = rows.withColumn("landed_date", landed)
+    schema = T.StructType(QUARANTINE.fields + [T.StructField("landed_date", T.DateType())])
+    out = _conform(rows, schema)
+    out.repartition("landed_date").write.mode("append").partitionBy("landed_date").parquet(
+        _path(root, "quarantine")
+    )
 
 
 def create_store(spark: SparkSession, root: str, facts: DataFrame | None = None,

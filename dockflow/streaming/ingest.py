@@ -10,7 +10,9 @@ batch) appends nothing twice, and a stop at any point loses nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 import sys
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -30,6 +32,21 @@ from dockflow.sources.landing import read_feed_stream
 
 ONE_MINUTE = "1 minute"
 
+BOARD_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("stationName", T.StringType()),
+        T.StructField("lat", T.DoubleType()),
+        T.StructField("lon", T.DoubleType()),
+        T.StructField("availableDocks", T.IntegerType()),
+        T.StructField("availableBikes", T.IntegerType()),
+        T.StructField("totalDocks", T.IntegerType()),
+        T.StructField("fullFlag", T.IntegerType()),
+        T.StructField("emptyFlag", T.IntegerType()),
+        T.StructField("statusValue", T.StringType()),
+    ]
+)
+
 
 def _start(writer, checkpoint: str, trigger: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
@@ -44,45 +61,75 @@ def _board_path(root: str) -> str:
     return f"{root.rstrip('/')}/board"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return jvm, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def board_version(spark: SparkSession, root: str):
-    """Stamp of the board currently shown, or None before the first one."""
-    path = _board_path(root)
-    if not _exists(spark, path):
+def _latest_child(fs, folder, prefix: str, committed: bool = False):
+    """The child folder ``prefix<value>`` with the greatest value, or None."""
+    if not fs.exists(folder):
         return None
-    return spark.read.parquet(path).agg(F.max("stamp")).first()[0]
+    best = None
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(prefix)):
+            continue
+        if committed and not fs.exists(status.getPath().suffix("/_SUCCESS")):
+            continue
+        value = name[len(prefix):]
+        if best is None or value > best[0]:
+            best = (value, status.getPath())
+    return best
+
+
+def current_board(spark: SparkSession, root: str):
+    """``(stamp, path)`` of the board shown now, or None before the first one.
+
+    Versions live in ``board/day=<date>/version=<yyyyMMddHHmmss>-<attempt>/``;
+    the greatest committed version of the greatest day is current. Two listings
+    find it, however many versions have accumulated.
+    """
+    _, fs, board = _fs(spark, _board_path(root))
+    days = sorted(
+        (s.getPath() for s in fs.listStatus(board) if s.isDirectory() and s.getPath().getName().startswith("day=")),
+        key=lambda p: p.getName(),
+        reverse=True,
+    ) if fs.exists(board) else []
+    for day in days:
+        found = _latest_child(fs, day, "version=", committed=True)
+        if found is not None:
+            return dt.datetime.strptime(found[0][:14], "%Y%m%d%H%M%S"), found[1].toString()
+    return None
 
 
 def read_board(spark: SparkSession, root: str) -> DataFrame:
-    """The live board: the version with the greatest stamp."""
-    stamp = board_version(spark, root)
-    rows = spark.read.parquet(_board_path(root))
-    return rows.where(F.col("stamp") == F.lit(stamp)).drop("stamp", "board_version")
+    """The live board: rows of the current version, read by its own path."""
+    found = current_board(spark, root)
+    if found is None:
+        return spark.createDataFrame([], BOARD_SCHEMA)
+    return spark.read.schema(BOARD_SCHEMA).parquet(found[1])
 
 
 def update_board(spark: SparkSession, root: str) -> bool:
     """Publish the board of the store's newest snapshot if it is newer.
 
-    Each version is appended as its own partition (one small file), so a
-    reader sees a version whole or not at all, and a late, older snapshot
-    never replaces a newer board. Returns whether a version was added.
+    Each version is written to its own folder and counts once its job has
+    committed, so a reader sees a version whole or not at all, and a late,
+    older snapshot never replaces a newer board. Old versions are kept for
+    the operator's retention policy. Returns whether a version was added.
     """
     newest = store.read_report(spark, root).agg(F.max("stamp")).first()[0]
     if newest is None:
         return False
-    shown = board_version(spark, root)
-    if shown is not None and newest <= shown:
+    shown = current_board(spark, root)
+    if shown is not None and newest <= shown[0]:
         return False
     board = station_board(store.read_facts(spark, root), store.read_stations(spark, root), newest)
-    versioned = board.select(
-        "*", F.lit(newest).alias("stamp"), F.unix_timestamp(F.lit(newest)).alias("board_version")
-    )
-    versioned.coalesce(1).write.mode("append").partitionBy("board_version").parquet(_board_path(root))
+    attempt = uuid.uuid4().hex[:8]
+    path = f"{_board_path(root)}/day={newest:%Y-%m-%d}/version={newest:%Y%m%d%H%M%S}-{attempt}"
+    board.coalesce(1).write.mode("errorifexists").parquet(path)
     return True
 
 
@@ -120,13 +167,25 @@ DEDUP_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
 
 
 def _first_file(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the first landed file of a stamp once; later copies emit nothing."""
-    frames = [b for b in batches if len(b)]
-    if state.exists or not frames:
+    """Emit the first landed file of a stamp once; later copies emit nothing.
+
+    Keeps a running minimum over the group's Arrow batches, so any number
+    of copies of one snapshot needs memory for one batch only.
+    """
+    seen = state.exists
+    best = None
+    for batch in batches:
+        if seen or not len(batch):
+            continue
+        first = batch.sort_values(["landed_at", "file_name"], kind="stable").head(1)
+        if best is None or (first["landed_at"].iloc[0], first["file_name"].iloc[0]) < (
+            best["landed_at"].iloc[0], best["file_name"].iloc[0]
+        ):
+            best = first
+    if best is None:
         return
-    files = pd.concat(frames).sort_values(["landed_at", "file_name"], kind="stable")
     state.update((True,))
-    yield files.head(1)[["file_name", "stamp", "landed_at"]]
+    yield best[["file_name", "stamp", "landed_at"]]
 
 
 # Ship this module's per-group function to Python workers by value: it only
