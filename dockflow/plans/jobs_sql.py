@@ -422,3 +422,14 @@ LOAD_STORE = f"""WITH {_FACTS}
 SELECT f.*, CAST(NULL AS INTEGER) AS station_id, CAST(stamp AS DATE) AS stamp_date FROM facts f"""
 
 COMPACT_STORE = LOAD_STORE
+
+QUARANTINE_FEED = f"""WITH {_FEED}
+SELECT file_name, CAST(NULL AS INTEGER) AS pos,
+  CASE WHEN is_object = 0 THEN 'bad_json' WHEN et IS NULL THEN 'no_stamp'
+       WHEN entries IS NULL THEN 'no_list' ELSE 'bad_stamp' END AS reason,
+  body AS payload
+FROM decoded
+WHERE NOT (is_object = 1 AND et IS NOT NULL AND entries IS NOT NULL AND stamp IS NOT NULL)
+UNION ALL
+SELECT file_name, pos, 'unkeyable' AS reason, CAST(entry AS VARCHAR) AS payload
+FROM keyed WHERE llid IS NULL"""
