@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 STATION_STATUS = T.StructType(
@@ -158,3 +160,14 @@ FEED_ENVELOPE = T.StructType(
         T.StructField("stationBeanList", T.StringType()),
     ]
 )
+
+
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``df`` projected onto ``schema``: columns in order, cast, absent ones null."""
+    present = set(df.columns)
+    return df.select(
+        *[
+            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockflow.operators.system import status_report
-from dockflow.schemas import STATION_STATUS, STATIONS, STATUS_REPORT
+from dockflow.schemas import STATION_STATUS, STATIONS, STATUS_REPORT, conform
 from dockflow.session import use_wall_clock
 
 DATE_FIELD = T.StructField("stamp_date", T.DateType())
@@ -70,16 +70,6 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(_path(root, "quarantine"))
 
 
-def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    present = set(df.columns)
-    return df.select(
-        *[
-            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schema.fields
-        ]
-    )
-
-
 def append_facts(facts: DataFrame, root: str) -> None:
     """Append facts, each snapshot wholly inside one file.
 
@@ -87,18 +77,18 @@ def append_facts(facts: DataFrame, root: str) -> None:
     a task writes one file per date, so a snapshot becomes visible whole or
     not at all when its file is committed.
     """
-    rows = with_stamp_date(_conform(facts, STATION_STATUS))
+    rows = with_stamp_date(conform(facts, STATION_STATUS))
     rows.repartition("stamp").sortWithinPartitions("stamp_date", "stamp", "llid").write.mode(
         "append"
     ).partitionBy("stamp_date").parquet(_path(root, "station_status"))
 
 
 def append_stations(stations: DataFrame, root: str) -> None:
-    _conform(stations, STATIONS).coalesce(1).write.mode("append").parquet(_path(root, "stations"))
+    conform(stations, STATIONS).coalesce(1).write.mode("append").parquet(_path(root, "stations"))
 
 
 def append_report(report: DataFrame, root: str) -> None:
-    rows = with_stamp_date(_conform(report, STATUS_REPORT))
+    rows = with_stamp_date(conform(report, STATUS_REPORT))
     rows.repartition("stamp_date").write.mode("append").partitionBy("stamp_date").parquet(
         _path(root, "status_report")
     )
@@ -114,7 +104,7 @@ def append_quarantine(rows: DataFrame, root: str) -> None:
         landed = F.to_date("landed_at") if "landed_at" in rows.columns else F.lit(None).cast("date")
         rows = rows.withColumn("landed_date", landed)
     schema = T.StructType(QUARANTINE.fields + [T.StructField("landed_date", T.DateType())])
-    out = _conform(rows, schema)
+    out = conform(rows, schema)
     out.repartition("landed_date").write.mode("append").partitionBy("landed_date").parquet(
         _path(root, "quarantine")
     )
@@ -128,7 +118,7 @@ def create_store(spark: SparkSession, root: str, facts: DataFrame | None = None,
     """
     use_wall_clock(spark)
     empty_facts = spark.createDataFrame([], STATION_STATUS)
-    facts = empty_facts if facts is None else _conform(facts, STATION_STATUS)
+    facts = empty_facts if facts is None else conform(facts, STATION_STATUS)
     stations = spark.createDataFrame([], STATIONS) if stations is None else stations
     append_facts(facts, root)
     append_stations(stations, root)

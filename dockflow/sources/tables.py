@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dockflow.schemas import TABLES
+from dockflow.schemas import TABLES, conform
 
 
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -14,11 +13,38 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     Columns are selected and cast to the declared schema, so later column
     pruning and filters reach the Parquet scan unchanged.
     """
-    schema = TABLES[name]
-    df = spark.read.parquet(f"{root}/{name}.parquet")
-    present = set(df.columns)
-    cols = [
-        (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in schema.fields
-    ]
-    return df.select(*cols)
+    return conform(spark.read.parquet(f"{root}/{name}.parquet"), TABLES[name])
+
+
+# Column each large table is split on for parallel JDBC reads.
+JDBC_SPLIT_COLUMNS = {"station_status": "stamp", "status_report": "stamp", "trips": "starttime"}
+
+
+def jdbc_read_options(name: str, bounds=None, partitions: int | None = None) -> dict[str, str]:
+    """Options for reading table ``name`` over JDBC.
+
+    Large tables with ``bounds`` (two wall times) and ``partitions`` are read
+    by that many parallel queries, each over one time range of the split
+    column; small tables are read by one query.
+    """
+    options = {"dbtable": name, "fetchsize": "10000"}
+    split = JDBC_SPLIT_COLUMNS.get(name)
+    if split and bounds and partitions and partitions > 1:
+        low, high = (str(b) for b in bounds)
+        options.update(
+            partitionColumn=split, lowerBound=low, upperBound=high, numPartitions=str(partitions)
+        )
+    return options
+
+
+def load_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[str, str] | None = None,
+                    bounds=None, partitions: int | None = None) -> DataFrame:
+    """Typed scan of table ``name`` from an existing SQL database, to migrate it.
+
+    Needs the database's JDBC driver on the classpath. Unsigned and string
+    columns are cast to the declared schema, as ``load_table`` does.
+    """
+    reader = spark.read.format("jdbc").option("url", url)
+    for key, value in {**(properties or {}), **jdbc_read_options(name, bounds, partitions)}.items():
+        reader = reader.option(key, value)
+    return conform(reader.load(), TABLES[name])

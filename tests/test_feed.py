@@ -131,11 +131,10 @@ def test_entries_keys_and_casts(raw):
 
 
 def test_station_rows_keep_text_and_altitude(raw, spark):
-    from dockflow.sources.store import _conform
-    from dockflow.schemas import STATIONS
+    from dockflow.schemas import STATIONS, conform
 
     entries = feed_ops.explode_entries(feed_ops.parse_feed(raw)).where("file_name = 'entries'")
-    rows = feed_ops.register_stations(entries, _conform(spark.createDataFrame([], "llid long"), STATIONS))
+    rows = feed_ops.register_stations(entries, conform(spark.createDataFrame([], "llid long"), STATIONS))
     got = {r["llid"]: r for r in rows.collect()}
     # Every keyable entry of the file shares one cell: the first sighting wins.
     assert len(got) == 1
