@@ -13,10 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dockflow.functions import parse_feed_time, station_key, to_int
-from dockflow.schemas import FACT_COLUMNS, FEED_ENTRY, FEED_ENVELOPE
+from dockflow.schemas import FACT_COLUMNS, FEED_ENTRY_TEXTS, FEED_ENVELOPE
 
 # Quarantine reasons, in the order they are tested.
 BAD_JSON = "bad_json"
@@ -30,16 +29,17 @@ def parse_feed(raw: DataFrame) -> DataFrame:
     """Add validation results to each landed file.
 
     Adds ``stamp`` (the snapshot's wall-time stamp), ``entries`` (length of
-    the station list), ``station_list`` (the list as JSON text) and
-    ``reason`` (why the file is rejected; null when valid). A file is valid
-    when its body is a JSON object whose executionTime reads in one of the
-    accepted formats and whose stationBeanList is an array.
+    the station list), ``station_list`` (the entries, parsed) and ``reason``
+    (why the file is rejected; null when valid). A file is valid when its
+    body is a JSON object whose executionTime reads in one of the accepted
+    formats and whose stationBeanList is an array. The body is parsed once
+    into entries; a whole-document key scan catches cut-off documents.
     """
     keys = F.json_object_keys(F.col("body"))
     envelope = F.from_json(F.col("body"), FEED_ENVELOPE)
     execution_time = envelope.getField("executionTime")
     station_list = envelope.getField("stationBeanList")
-    entries = F.json_array_length(station_list)
+    entries = F.when(station_list.isNotNull(), F.size(station_list))
     stamp = parse_feed_time(execution_time)
     reason = (
         F.when(keys.isNull(), BAD_JSON)
@@ -101,10 +101,7 @@ def explode_entries(parsed: DataFrame) -> DataFrame:
     """
     valid = parsed.where(F.col("reason").isNull())
     exploded = valid.select(
-        "file_name",
-        "stamp",
-        "landed_at",
-        F.posexplode(F.from_json(F.col("station_list"), T.ArrayType(FEED_ENTRY))).alias("pos", "e"),
+        "file_name", "stamp", "landed_at", F.posexplode(F.col("station_list")).alias("pos", "e")
     )
     return exploded.select(
         "file_name", "stamp", "landed_at", F.col("pos").cast("int").alias("pos"), *_entry_fields(F.col("e"))
@@ -133,23 +130,33 @@ def entry_facts(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("llid").isNotNull()).select(*FACT_COLUMNS)
 
 
+def _unkeyable(e: Column) -> Column:
+    return station_key(e.getField("latitude"), e.getField("longitude")).isNull()
+
+
+def has_unkeyable_entry(station_list: Column) -> Column:
+    """True when some entry of a parsed station list cannot be keyed."""
+    return F.exists(station_list, lambda e: e.isNull() | _unkeyable(e))
+
+
 def quarantine_feed(parsed: DataFrame) -> DataFrame:
     """Rejected files and unkeyable entries, with a reason and the payload.
 
     File rows carry the whole body and a null ``pos``; entry rows carry the
     entry's JSON object and its list position. ``landed_at`` is the file's.
+    Only files holding an unkeyable entry have their list read again as
+    text, for the payloads.
     """
     files = parsed.where(F.col("reason").isNotNull()).select(
         "file_name", F.lit(None).cast("int").alias("pos"), "reason", F.col("body").alias("payload"), "landed_at"
     )
-    valid = parsed.where(F.col("reason").isNull())
+    flagged = parsed.where(F.col("reason").isNull() & has_unkeyable_entry(F.col("station_list")))
     zipped = F.arrays_zip(
-        F.from_json(F.col("station_list"), T.ArrayType(FEED_ENTRY)).alias("e"),
-        F.from_json(F.col("station_list"), T.ArrayType(T.StringType())).alias("text"),
+        F.col("station_list").alias("e"),
+        F.from_json(F.col("body"), FEED_ENTRY_TEXTS).getField("stationBeanList").alias("text"),
     )
-    entries = valid.select("file_name", "landed_at", F.posexplode(zipped).alias("pos", "z"))
-    key = station_key(F.col("z.e.latitude"), F.col("z.e.longitude"))
-    unkeyable = entries.where(key.isNull()).select(
+    entries = flagged.select("file_name", "landed_at", F.posexplode(zipped).alias("pos", "z"))
+    unkeyable = entries.where(F.col("z.e").isNull() | _unkeyable(F.col("z.e"))).select(
         "file_name", F.col("pos").cast("int").alias("pos"), F.lit(UNKEYABLE).alias("reason"),
         F.col("z.text").alias("payload"), "landed_at",
     )

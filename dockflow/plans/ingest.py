@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from dockflow.operators.feed import (
     entry_facts,
     explode_entries,
+    has_unkeyable_entry,
     new_snapshots,
     parse_feed,
     quarantine_feed,
@@ -70,12 +71,11 @@ def ingest_batch(spark: SparkSession, raw: DataFrame, root: str, by_arrival: boo
     shared_dir(spark)
     # The parsed batch is reused by every step; checkpointing it also cuts
     # its lineage, so later steps never re-read the store being appended to.
-    # A valid file keeps only its station list, a rejected one its body (for
-    # the quarantine), so each document is stored once.
+    # The raw body is kept only where the quarantine needs it: rejected files
+    # and files holding an unkeyable entry.
     parsed = parse_feed(raw)
-    parsed = parsed.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))).checkpoint(
-        eager=True
-    )
+    keep_body = F.col("reason").isNotNull() | has_unkeyable_entry(F.col("station_list"))
+    parsed = parsed.withColumn("body", F.when(keep_body, F.col("body"))).checkpoint(eager=True)
 
     stored = store.read_facts(spark, root)
     valid = parsed.where(F.col("reason").isNull() & (F.col("entries") > 0))

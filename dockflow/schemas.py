@@ -153,14 +153,19 @@ FEED_ENTRY = T.StructType(
     ]
 )
 
-# Envelope of a feed document: both leaves as raw JSON text.
+# Envelope of a feed document: the stamp as raw text and the station list
+# parsed straight into entries. A list that is absent, null or not an array
+# parses as null; an entry that is not an object parses as null.
 FEED_ENVELOPE = T.StructType(
     [
         T.StructField("executionTime", T.StringType()),
-        T.StructField("stationBeanList", T.StringType()),
+        T.StructField("stationBeanList", T.ArrayType(FEED_ENTRY)),
     ]
 )
 
+# The station list as raw JSON text per entry, for quarantine payloads.
+FEED_ENTRY_TEXTS = T.StructType([T.StructField("stationBeanList", T.ArrayType(T.StringType()))])
+
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """``df`` projected onto ``schema``: columns in order, cast, absent ones null."""
