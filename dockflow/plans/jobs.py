@@ -59,26 +59,26 @@ def as_of(df: DataFrame, col: str) -> dt.datetime:
     return newest.replace(tzinfo=None, second=0, microsecond=0) + dt.timedelta(minutes=1)
 
 
-def _status(spark: SparkSession, src: str) -> DataFrame:
+def status_table(spark: SparkSession, src: str) -> DataFrame:
     use_wall_clock(spark)
     return load_table(spark, src, "station_status")
 
 
-def _stations(spark: SparkSession, src: str) -> DataFrame:
+def stations_table(spark: SparkSession, src: str) -> DataFrame:
     return load_table(spark, src, "stations")
 
 
-def _trips(spark: SparkSession, src: str) -> DataFrame:
+def trips_table(spark: SparkSession, src: str) -> DataFrame:
     use_wall_clock(spark)
     return load_table(spark, src, "trips")
 
 
-def _feed(spark: SparkSession, src: str) -> DataFrame:
+def feed_table(spark: SparkSession, src: str) -> DataFrame:
     use_wall_clock(spark)
     return load_table(spark, src, "feed_files")
 
 
-def _station_range(now: dt.datetime, start=None, end=None) -> TimeRange:
+def station_range(now: dt.datetime, start=None, end=None) -> TimeRange:
     """The range a station job reads; by default the longest the page allows."""
     if start is None and end is None:
         start, end = now - dt.timedelta(hours=MAX_RANGE_HOURS), now
@@ -89,7 +89,7 @@ def _station_range(now: dt.datetime, start=None, end=None) -> TimeRange:
 
 def status_report_job(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
     """Roll the stored facts up per snapshot and store them as status_report."""
-    report = system_ops.status_report(_status(spark, src))
+    report = system_ops.status_report(status_table(spark, src))
     out = out or new_run_dir(spark, "status_report")
     store.append_report(report, out)
     return store.read_report(spark, out).drop("stamp_date")
@@ -97,12 +97,12 @@ def status_report_job(spark: SparkSession, src: str, out: str | None = None) ->
 
 def snapshot_counts_job(spark: SparkSession, src: str) -> DataFrame:
     """Stored fact rows per snapshot stamp."""
-    return system_ops.snapshot_counts(_status(spark, src))
+    return system_ops.snapshot_counts(status_table(spark, src))
 
 
 def system_activity_job(spark: SparkSession, src: str, now=None, hours: float = HISTORY_HOURS) -> DataFrame:
     """System-wide series of a trailing window, rolled up from the facts."""
-    status = _status(spark, src)
+    status = status_table(spark, src)
     now = to_wall_time(now) or as_of(status, "stamp")
     report = system_ops.status_report(trailing_window(status, now, hours))
     return system_ops.system_activity(report, now, hours)
@@ -143,9 +143,9 @@ def system_series_last_job(spark: SparkSession, src: str, now=None, hours: float
 
 def station_overview_job(spark: SparkSession, src: str, now=None, hours: float = HISTORY_HOURS) -> DataFrame:
     """Per registered station: free-dock range and worst status in the window."""
-    status = _status(spark, src)
+    status = status_table(spark, src)
     now = to_wall_time(now) or as_of(status, "stamp")
-    return overview_ops.station_overview(status, _stations(spark, src), now, hours)
+    return overview_ops.station_overview(status, stations_table(spark, src), now, hours)
 
 
 def rank_by_activity_job(spark: SparkSession, src: str, now=None, hours: float = HISTORY_HOURS) -> DataFrame:
@@ -177,9 +177,9 @@ def station_idle_list_job(spark: SparkSession, src: str, now=None, hours: float
 
 def station_activity_job(spark: SparkSession, src: str, now=None, start=None, end=None, llids=None) -> DataFrame:
     """Raw availability series of stations over a station-page range."""
-    status = _status(spark, src)
+    status = status_table(spark, src)
     now = to_wall_time(now) or as_of(status, "stamp")
-    return station_ops.station_activity(status, _station_range(now, start, end), llids)
+    return station_ops.station_activity(status, station_range(now, start, end), llids)
 
 
 def station_activity_downsampled_job(spark: SparkSession, src: str, now=None, start=None, end=None,
@@ -188,9 +188,9 @@ def station_activity_downsampled_job(spark: SparkSession, src: str, now=None, st
 
     Without ``every``, the step the page suggests for the range's length.
     """
-    status = _status(spark, src)
+    status = status_table(spark, src)
     now = to_wall_time(now) or as_of(status, "stamp")
-    rng = _station_range(now, start, end)
+    rng = station_range(now, start, end)
     step = every or downsample_step(rng.hours)
     return downsample(station_ops.station_activity(status, rng, llids), step)
 
@@ -206,7 +206,7 @@ def station_activity_json_job(spark: SparkSession, src: str, now=None, start=Non
 def station_activity_csv_job(spark: SparkSession, src: str, now=None, start=None, end=None, llids=None) -> DataFrame:
     """One CSV file per station named after it, read back with slug and llid."""
     activity = station_activity_job(spark, src, now, start, end, llids)
-    stations = _stations(spark, src)
+    stations = stations_table(spark, src)
     folder = new_run_dir(spark, "station_activity_csv")
     return export.write_station_csv(activity, stations, folder, ["datetime"])
 
@@ -218,20 +218,20 @@ def station_activity_series_job(spark: SparkSession, src: str, now=None, start=N
 
 def station_meta_job(spark: SparkSession, src: str, llids=None) -> DataFrame:
     """Registered name and current capacity of stations with facts."""
-    return station_ops.station_meta(_status(spark, src), _stations(spark, src), llids)
+    return station_ops.station_meta(status_table(spark, src), stations_table(spark, src), llids)
 
 
 def station_name_job(spark: SparkSession, src: str, llids=None) -> DataFrame:
     """Registered names of stations; by default of every key seen in the facts."""
-    status = _status(spark, src)
+    status = status_table(spark, src)
     if llids is None:
         llids = status.select("llid").where(F.col("llid").isNotNull())
-    return station_ops.station_name(spark, _stations(spark, src), llids)
+    return station_ops.station_name(spark, stations_table(spark, src), llids)
 
 
 def station_pattern_job(spark: SparkSession, src: str, now=None, llids=None, days: int = PATTERN_DAYS) -> DataFrame:
     """Typical week of stations."""
-    status = _status(spark, src)
+    status = status_table(spark, src)
     now = to_wall_time(now) or as_of(status, "stamp")
     return station_ops.station_pattern(status, now, llids, days)
 
@@ -249,10 +249,10 @@ def station_pattern_series_job(spark: SparkSession, src: str, now=None, llids=No
     return series_ops.station_pattern_series(station_pattern_job(spark, src, now, llids, days))
 
 
-def _station_chart_series(spark, src, now, start, end, llids, days):
-    status = _status(spark, src)
+def station_chart_series(spark, src, now, start, end, llids, days):
+    status = status_table(spark, src)
     now = to_wall_time(now) or as_of(status, "stamp")
-    activity = station_ops.station_activity(status, _station_range(now, start, end), llids)
+    activity = station_ops.station_activity(status, station_range(now, start, end), llids)
     pattern = station_ops.station_pattern(status, now, llids, days)
     return (
         series_ops.station_activity_series(activity),
@@ -263,55 +263,55 @@ def _station_chart_series(spark, src, now, start, end, llids, days):
 def station_series_extent_job(spark: SparkSession, src: str, now=None, start=None, end=None, llids=None,
                               days: int = PATTERN_DAYS) -> DataFrame:
     """Axis ranges of the station charts per station."""
-    return series_ops.station_series_extent(*_station_chart_series(spark, src, now, start, end, llids, days))
+    return series_ops.station_series_extent(*station_chart_series(spark, src, now, start, end, llids, days))
 
 
 def station_series_last_job(spark: SparkSession, src: str, now=None, start=None, end=None, llids=None,
                             days: int = PATTERN_DAYS) -> DataFrame:
     """Latest value and label of each station chart series."""
-    return series_ops.station_series_last(*_station_chart_series(spark, src, now, start, end, llids, days))
+    return series_ops.station_series_last(*station_chart_series(spark, src, now, start, end, llids, days))
 
 
 # --- trips ------------------------------------------------------------------------
 
-def _trip_inputs(spark, src, now, start, end):
-    trips = _trips(spark, src)
+def trip_inputs(spark, src, now, start, end):
+    trips = trips_table(spark, src)
     now = to_wall_time(now) or as_of(trips, "starttime")
-    return trips, _station_range(now, start, end)
+    return trips, station_range(now, start, end)
 
 
 def valid_trips_job(spark: SparkSession, src: str) -> DataFrame:
     """Trips with a usable rider type."""
-    return trips_ops.valid_trips(_trips(spark, src))
+    return trips_ops.valid_trips(trips_table(spark, src))
 
 
 def trips_in_range_job(spark: SparkSession, src: str, now=None, start=None, end=None) -> DataFrame:
     """Trips starting inside a station-page range."""
-    trips, rng = _trip_inputs(spark, src, now, start, end)
+    trips, rng = trip_inputs(spark, src, now, start, end)
     return trips_ops.trips_in_range(trips, rng)
 
 
 def hourly_departures_job(spark: SparkSession, src: str, now=None, start=None, end=None, llids=None) -> DataFrame:
     """Valid trips started per station and hour."""
-    trips, rng = _trip_inputs(spark, src, now, start, end)
+    trips, rng = trip_inputs(spark, src, now, start, end)
     return trips_ops.hourly_departures(trips, rng, llids)
 
 
 def hourly_arrivals_job(spark: SparkSession, src: str, now=None, start=None, end=None, llids=None) -> DataFrame:
     """Valid trips ended per station and hour."""
-    trips, rng = _trip_inputs(spark, src, now, start, end)
+    trips, rng = trip_inputs(spark, src, now, start, end)
     return trips_ops.hourly_arrivals(trips, rng, llids)
 
 
 def station_trips_job(spark: SparkSession, src: str, now=None, start=None, end=None, llids=None) -> DataFrame:
     """Departures and arrivals side by side, hours with both."""
-    trips, rng = _trip_inputs(spark, src, now, start, end)
+    trips, rng = trip_inputs(spark, src, now, start, end)
     return trips_ops.station_trips(trips, rng, llids, "inner")
 
 
 def station_trips_full_job(spark: SparkSession, src: str, now=None, start=None, end=None, llids=None) -> DataFrame:
     """Departures and arrivals side by side, hours with either."""
-    trips, rng = _trip_inputs(spark, src, now, start, end)
+    trips, rng = trip_inputs(spark, src, now, start, end)
     return trips_ops.station_trips(trips, rng, llids, "full")
 
 
@@ -326,7 +326,7 @@ def station_trips_json_job(spark: SparkSession, src: str, now=None, start=None,
 def station_trips_csv_job(spark: SparkSession, src: str, now=None, start=None, end=None, llids=None) -> DataFrame:
     """Hourly trips as one CSV file per station, read back with slug and llid."""
     rows = station_trips_job(spark, src, now, start, end, llids)
-    stations = _stations(spark, src)
+    stations = stations_table(spark, src)
     folder = new_run_dir(spark, "station_trips_csv")
     return export.write_station_csv(rows, stations, folder, ["datetime"])
 
@@ -335,7 +335,7 @@ def station_trips_csv_job(spark: SparkSession, src: str, now=None, start=None, e
 
 def station_locations_job(spark: SparkSession, src: str) -> DataFrame:
     """The latest station board."""
-    return board_ops.station_locations(_status(spark, src), _stations(spark, src))
+    return board_ops.station_locations(status_table(spark, src), stations_table(spark, src))
 
 
 def station_locations_json_job(spark: SparkSession, src: str) -> DataFrame:
@@ -356,7 +356,7 @@ def map_layer_job(spark: SparkSession, src: str) -> DataFrame:
     return board_ops.map_layer(board_fullness_job(spark, src))
 
 
-def _two_latest_stamps(status: DataFrame):
+def two_latest_stamps(status: DataFrame):
     """The newest two distinct stamps (older, newer) from the stamp column."""
     top = status.select("stamp").distinct().orderBy(F.col("stamp").desc()).limit(2).collect()
     stamps = [r["stamp"] for r in top]
@@ -365,11 +365,11 @@ def _two_latest_stamps(status: DataFrame):
     return (stamps[-1], stamps[0])
 
 
-def _refresh(spark, src, before, after, include_new):
-    status = _status(spark, src)
-    stations = _stations(spark, src)
+def refreshed_board(spark, src, before, after, include_new):
+    status = status_table(spark, src)
+    stations = stations_table(spark, src)
     if before is None or after is None:
-        before, after = _two_latest_stamps(status)
+        before, after = two_latest_stamps(status)
     previous = board_ops.station_board(status, stations, to_wall_time(before))
     current = board_ops.station_board(status, stations, to_wall_time(after))
     return board_ops.refresh_board(previous, current, include_new)
@@ -380,29 +380,29 @@ def refresh_board_job(spark: SparkSession, src: str, before=None, after=None) ->
 
     By default the board of the previous snapshot refreshed by the latest.
     """
-    return _refresh(spark, src, before, after, False)
+    return refreshed_board(spark, src, before, after, False)
 
 
 def refresh_board_with_new_job(spark: SparkSession, src: str, before=None, after=None) -> DataFrame:
     """Board at ``before`` updated from the board at ``after``, new ids added."""
-    return _refresh(spark, src, before, after, True)
+    return refreshed_board(spark, src, before, after, True)
 
 
 # --- ingest and store ------------------------------------------------------------------
 
 def decode_feed_job(spark: SparkSession, src: str) -> DataFrame:
     """Valid feed files with their stamp and entry count."""
-    return feed_ops.decode_feed(_feed(spark, src))
+    return feed_ops.decode_feed(feed_table(spark, src))
 
 
 def feed_entries_job(spark: SparkSession, src: str) -> DataFrame:
     """Every entry of every valid feed file, keyed and typed."""
-    return feed_ops.feed_entries(_feed(spark, src))
+    return feed_ops.feed_entries(feed_table(spark, src))
 
 
 def quarantine_feed_job(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
     """Rejected files and unkeyable entries, appended to a quarantine folder."""
-    rows = feed_ops.quarantine_feed(feed_ops.parse_feed(_feed(spark, src)))
+    rows = feed_ops.quarantine_feed(feed_ops.parse_feed(feed_table(spark, src)))
     out = out or new_run_dir(spark, "quarantine")
     store.append_quarantine(rows, out)
     return store.read_quarantine(spark, out).drop("landed_date")
@@ -410,28 +410,28 @@ def quarantine_feed_job(spark: SparkSession, src: str, out: str | None = None) -
 
 def new_snapshots_job(spark: SparkSession, src: str) -> DataFrame:
     """Landed snapshots not stored yet, one file per stamp."""
-    parsed = feed_ops.parse_feed(_feed(spark, src))
-    stored = _status(spark, src).select("stamp")
+    parsed = feed_ops.parse_feed(feed_table(spark, src))
+    stored = status_table(spark, src).select("stamp")
     return feed_ops.new_snapshots(parsed, stored).select("file_name", "stamp")
 
 
 def register_stations_job(spark: SparkSession, src: str, root: str | None = None) -> DataFrame:
     """Stations first seen in the new snapshots, appended to the store's stations."""
     root = root or migrate_store(spark, src)
-    return ingest_batch(spark, _feed(spark, src), root).stations
+    return ingest_batch(spark, feed_table(spark, src), root).stations
 
 
 def migrate_store(spark: SparkSession, src: str, root: str | None = None) -> str:
     """Create a store from a folder's station_status and stations tables."""
     root = root or new_run_dir(spark, "store")
-    store.create_store(spark, root, _status(spark, src), _stations(spark, src))
+    store.create_store(spark, root, status_table(spark, src), stations_table(spark, src))
     return root
 
 
 def ingest_feed_job(spark: SparkSession, src: str, root: str | None = None) -> DataFrame:
     """Load the landed feed files into a store; returns the facts appended."""
     root = root or migrate_store(spark, src)
-    return ingest_batch(spark, _feed(spark, src), root).facts
+    return ingest_batch(spark, feed_table(spark, src), root).facts
 
 
 def load_store_job(spark: SparkSession, src: str, root: str | None = None) -> DataFrame:
@@ -442,7 +442,7 @@ def load_store_job(spark: SparkSession, src: str, root: str | None = None) -> Da
 
 def compact_store_job(spark: SparkSession, src: str, now=None, root: str | None = None) -> DataFrame:
     """Rewrite the closed dates of a store, then read it back."""
-    status = _status(spark, src)
+    status = status_table(spark, src)
     now = to_wall_time(now) or as_of(status, "stamp")
     root = root or migrate_store(spark, src)
     store.compact_store(spark, root, now)

@@ -42,10 +42,10 @@ def page(sections: dict[str, DataFrame]) -> DataFrame:
 
 def dashboard_page_job(spark: SparkSession, src: str, now=None, hours: float = jobs.HISTORY_HOURS) -> DataFrame:
     """The system dashboard for one window: ranked lists, counts, idle, series."""
-    status = jobs._status(spark, src)
+    status = jobs.status_table(spark, src)
     shared_dir(spark)
     now = to_wall_time(now) or jobs.as_of(status, "stamp")
-    overview = overview_ops.station_overview(status, jobs._stations(spark, src), now, hours).checkpoint(eager=True)
+    overview = overview_ops.station_overview(status, jobs.stations_table(spark, src), now, hours).checkpoint(eager=True)
     ranked = overview_ops.rank_by_activity(overview)
     report = system_ops.status_report(trailing_window(status, now, hours))
     activity = system_ops.system_activity(report, now, hours).checkpoint(eager=True)
@@ -69,18 +69,18 @@ def station_page_job(spark: SparkSession, src: str, now=None, start=None, end=No
 
     The trips come from the same range as the availability series.
     """
-    status = jobs._status(spark, src)
+    status = jobs.status_table(spark, src)
     now = to_wall_time(now) or jobs.as_of(status, "stamp")
-    rng = jobs._station_range(now, start, end)
+    rng = jobs.station_range(now, start, end)
     activity_series = series_ops.station_activity_series(station_ops.station_activity(status, rng, llids))
     pattern = station_ops.station_pattern(status, now, llids, days)
     pattern_series = series_ops.station_pattern_series(pattern)
     return page(
         {
-            "station_meta": station_ops.station_meta(status, jobs._stations(spark, src), llids),
+            "station_meta": station_ops.station_meta(status, jobs.stations_table(spark, src), llids),
             "station_activity_series": activity_series,
             "station_pattern": pattern,
-            "station_trips": trips_ops.station_trips(jobs._trips(spark, src), rng, llids),
+            "station_trips": trips_ops.station_trips(jobs.trips_table(spark, src), rng, llids),
             "station_series_extent": series_ops.station_series_extent(activity_series, pattern_series),
             "station_series_last": series_ops.station_series_last(activity_series, pattern_series),
         }
@@ -93,9 +93,9 @@ def map_page_job(spark: SparkSession, src: str) -> DataFrame:
     Also the keyed refresh of the previous snapshot's board by the latest,
     new stations included, as a map open across the two would show it.
     """
-    status = jobs._status(spark, src)
-    stations = jobs._stations(spark, src)
-    before, after = jobs._two_latest_stamps(status)
+    status = jobs.status_table(spark, src)
+    stations = jobs.stations_table(spark, src)
+    before, after = jobs.two_latest_stamps(status)
     latest = board_ops.board_fullness(board_ops.station_board(status, stations, after))
     previous = board_ops.station_board(status, stations, before)
     return page(
