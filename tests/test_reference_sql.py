@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 import compare
@@ -17,6 +19,8 @@ NAMES = sorted(
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_reference_sql(spark, data_dir, folder, name):
     src = f"{data_dir}/{folder}"
+    if not os.path.isdir(src):
+        pytest.skip(f"no {folder} tables under TEST_DATA_DIR")
     df = getattr(jobs, name.lower() + "_job")(spark, src)
     rows = df.collect()
     ref_cols, ref_rows = compare.duckdb_rows(src, getattr(jobs_sql, name))
