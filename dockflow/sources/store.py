@@ -123,7 +123,9 @@ def create_store(spark: SparkSession, root: str, facts: DataFrame | None = None,
     append_facts(facts, root)
     append_stations(stations, root)
     append_report(status_report(read_facts(spark, root)), root)
-    append_quarantine(spark.createDataFrame([], QUARANTINE), root)
+    # An empty table is just its folder: readers pass the schema.
+    fs, quarantine = _fs(spark, _path(root, "quarantine"))
+    fs.mkdirs(quarantine)
     return root
 
 
