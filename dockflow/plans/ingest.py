@@ -129,8 +129,8 @@ def replay_quarantine(spark: SparkSession, repaired: DataFrame, root: str, lande
     ``repaired`` has the quarantine's ``file_name`` and ``payload`` (the
     corrected body) for file rows. Each replayed file arrives at
     ``landed_at`` (default: now). Snapshots stored meanwhile are skipped as
-    in any ingest; a payload that still fails is quarantined again only if
-    that exact row is not there yet.
+    in any ingest; a payload that still fails is quarantined again, once,
+    under the replay's landing date.
     """
     arrival = F.current_timestamp() if landed_at is None else F.lit(landed_at).cast("timestamp")
     files = repaired.where(F.col("pos").isNull()) if "pos" in repaired.columns else repaired
