@@ -120,11 +120,13 @@ def update_board(spark: SparkSession, root: str) -> bool:
     older snapshot never replaces a newer board. Old versions are kept for
     the operator's retention policy. Returns whether a version was added.
     """
-    newest = store.read_report(spark, root).agg(F.max("stamp")).first()[0]
-    if newest is None:
-        return False
     shown = current_board(spark, root)
-    if shown is not None and newest <= shown[0]:
+    report = store.read_report(spark, root)
+    if shown is not None:
+        # Only dates from the shown board's day on can hold a newer snapshot.
+        report = report.where(F.col("stamp_date") >= F.lit(shown[0].date()))
+    newest = report.agg(F.max("stamp")).first()[0]
+    if newest is None or (shown is not None and newest <= shown[0]):
         return False
     board = station_board(store.read_facts(spark, root), store.read_stations(spark, root), newest)
     attempt = uuid.uuid4().hex[:8]
