@@ -320,7 +320,7 @@ points AS (
 
 STATION_SERIES_EXTENT = f"""WITH {_FACTS}, {_STATION_POINTS}
 SELECT llid, chart, min(time) AS first, max(time) AS last, min(number) AS low, max(number) AS high,
-       0.0 AS axis_low, max(number) AS axis_high
+       CAST(0 AS DOUBLE) AS axis_low, max(number) AS axis_high
 FROM points GROUP BY llid, chart"""
 
 STATION_SERIES_LAST = f"""WITH {_FACTS}, {_STATION_POINTS},
@@ -369,8 +369,8 @@ SELECT id, stationName, statusValue, bin,
   CASE WHEN statusValue = 'Not In Service' THEN '#ff0000' WHEN statusValue = 'Planned' THEN 'transparent'
        ELSE colour END AS fill,
   CASE WHEN statusValue = 'Planned' THEN 75.0 ELSE totalDocks * CAST(4.05 AS DOUBLE) END AS radius,
-  CASE WHEN statusValue = 'Planned' THEN 2.25 WHEN fullFlag = 1 OR emptyFlag = 1 THEN 1.0 ELSE 0.88 END
-    AS weight,
+  CAST(CASE WHEN statusValue = 'Planned' THEN 2.25 WHEN fullFlag = 1 OR emptyFlag = 1 THEN 1.0 ELSE 0.88 END
+    AS DOUBLE) AS weight,
   list_filter([
     CASE WHEN statusValue = 'Not In Service' THEN 'Station out of service'
          WHEN statusValue = 'Planned' THEN 'Planned station' END,
