@@ -66,6 +66,12 @@ def station_name(spark: SparkSession, stations: DataFrame, llids) -> DataFrame:
     return wanted.join(names, "llid", "left").select("llid", "stationName")
 
 
+def with_station_name(df: DataFrame, stations: DataFrame, col: str = "llid") -> DataFrame:
+    """``df`` with the registered ``stationName`` of its ``col``; null if unknown."""
+    names = small_stations(stations.select(F.col("llid").alias("__llid"), "stationName"))
+    return df.join(names, F.col(col) == F.col("__llid"), "left").drop("__llid")
+
+
 def latest_sunday(now) -> dt.date:
     """The latest Sunday on or before ``now``'s date."""
     day = to_wall_time(now).date()
@@ -77,9 +83,9 @@ def station_pattern(status: DataFrame, now, llids=None, days: int = 28) -> DataF
 
     Slots are weekday (Monday 0), hour and minute 0 or 30 over the facts of
     the last ``days`` days. The ``datetime`` label is the latest Sunday
-    minus the weekday, which mirrors the week (Monday's data is labelled
-    with Saturday's date); true weekday, hour and minute columns sit beside
-    it. Means are rounded half away from zero from the exact mean.
+    minus the weekday, which mirrors the week (Monday's data carries
+    Sunday's date, Tuesday's Saturday's); true weekday, hour and minute
+    columns sit beside it. Means are rounded half away from zero from the exact mean.
     """
     facts = for_stations(trailing_days(status, now, days).where(F.col("llid").isNotNull()), llids)
     docks, bikes, total = F.col("availableDocks"), F.col("availableBikes"), F.col("totalDocks")
