@@ -70,17 +70,22 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(_path(root, "quarantine"))
 
 
-def append_facts(facts: DataFrame, root: str) -> None:
+def append_facts(facts: DataFrame, root: str, bulk: bool = False) -> None:
     """Append facts, each snapshot wholly inside one file.
 
-    Repartitioning on ``stamp`` sends all rows of a snapshot to one task, and
-    a task writes one file per date, so a snapshot becomes visible whole or
-    not at all when its file is committed.
+    Partitioning on ``stamp`` sends all rows of a snapshot to one task, and a
+    task writes one file per date, so a snapshot becomes visible whole or not
+    at all when its file is committed. A batch of a few snapshots is hash
+    partitioned; a ``bulk`` load (a migration or large backfill) is range
+    partitioned on ``(stamp_date, stamp)`` instead, so each task covers a
+    contiguous slice of dates and the files per date stay few, while a
+    stamp is still never split.
     """
     rows = with_stamp_date(conform(facts, STATION_STATUS))
-    rows.repartition("stamp").sortWithinPartitions("stamp_date", "stamp", "llid").write.mode(
-        "append"
-    ).partitionBy("stamp_date").parquet(_path(root, "station_status"))
+    spread = rows.repartitionByRange("stamp_date", "stamp") if bulk else rows.repartition("stamp")
+    spread.sortWithinPartitions("stamp_date", "stamp", "llid").write.mode("append").partitionBy(
+        "stamp_date"
+    ).parquet(_path(root, "station_status"))
 
 
 def append_stations(stations: DataFrame, root: str) -> None:
@@ -120,7 +125,7 @@ def create_store(spark: SparkSession, root: str, facts: DataFrame | None = None,
     empty_facts = spark.createDataFrame([], STATION_STATUS)
     facts = empty_facts if facts is None else conform(facts, STATION_STATUS)
     stations = spark.createDataFrame([], STATIONS) if stations is None else stations
-    append_facts(facts, root)
+    append_facts(facts, root, bulk=True)
     append_stations(stations, root)
     append_report(status_report(read_facts(spark, root)), root)
     # An empty table is just its folder: readers pass the schema.
