@@ -37,6 +37,11 @@ from dockflow.session import shared_dir, use_wall_clock
 from dockflow.sources import store
 
 
+# A batch with more new snapshots than this (about 17 hours of a one-minute
+# feed) is a backfill and is written with the bulk layout.
+BULK_SNAPSHOTS = 1000
+
+
 @dataclass
 class IngestResult:
     """What one ingest run appended."""
@@ -102,7 +107,7 @@ def ingest_batch(spark: SparkSession, raw: DataFrame, root: str, by_arrival: boo
     store.append_stations(new_stations, root)
 
     facts = entry_facts(entries)
-    store.append_facts(facts, root)
+    store.append_facts(facts, root, bulk=chosen.count() > BULK_SNAPSHOTS)
 
     reported = store.read_report(spark, root)
     batch_stamps = valid.select("stamp").distinct()
