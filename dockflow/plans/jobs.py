@@ -43,6 +43,7 @@ from dockflow.operators.windows import (
 from dockflow.plans.ingest import ingest_batch
 from dockflow.session import new_run_dir, use_wall_clock
 from dockflow.sources import export, store
+from dockflow.schemas import TRIPS, conform
 from dockflow.sources.tables import load_table
 
 HISTORY_HOURS = 28 * 24
@@ -59,17 +60,52 @@ def as_of(df: DataFrame, col: str) -> dt.datetime:
     return newest.replace(tzinfo=None, second=0, microsecond=0) + dt.timedelta(minutes=1)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def is_store(spark: SparkSession, src: str) -> bool:
+    """True when ``src`` is a fact store rather than a folder of ``<name>.parquet``."""
+    return not _exists(spark, f"{src}/station_status.parquet") and _exists(spark, f"{src}/station_status")
+
+
 def status_table(spark: SparkSession, src: str) -> DataFrame:
+    """The facts: the store's date-partitioned table, or ``station_status.parquet``."""
     use_wall_clock(spark)
+    if is_store(spark, src):
+        return store.read_facts(spark, src)
     return load_table(spark, src, "station_status")
 
 
 def stations_table(spark: SparkSession, src: str) -> DataFrame:
+    if is_store(spark, src):
+        return store.read_stations(spark, src)
     return load_table(spark, src, "stations")
 
 
+def report_table(spark: SparkSession, src: str) -> DataFrame | None:
+    """The stored status report of a fact store; None for a plain folder."""
+    use_wall_clock(spark)
+    return store.read_report(spark, src) if is_store(spark, src) else None
+
+
+def status_clock(spark: SparkSession, src: str, status: DataFrame) -> dt.datetime:
+    """The as-of clock of the facts, from the stored report when there is one.
+
+    The report holds one row per stored snapshot, so on a store the clock
+    never scans the facts.
+    """
+    report = report_table(spark, src)
+    return as_of(report if report is not None else status, "stamp")
+
+
 def trips_table(spark: SparkSession, src: str) -> DataFrame:
+    """Trips: ``trips.parquet``, or a ``trips`` folder of Parquet files."""
     use_wall_clock(spark)
+    if not _exists(spark, f"{src}/trips.parquet") and _exists(spark, f"{src}/trips"):
+        return conform(spark.read.parquet(f"{src}/trips"), TRIPS)
     return load_table(spark, src, "trips")
 
 
@@ -103,8 +139,10 @@ def snapshot_counts_job(spark: SparkSession, src: str) -> DataFrame:
 def system_activity_job(spark: SparkSession, src: str, now=None, hours: float = HISTORY_HOURS) -> DataFrame:
     """System-wide series of a trailing window, rolled up from the facts."""
     status = status_table(spark, src)
-    now = to_wall_time(now) or as_of(status, "stamp")
-    report = system_ops.status_report(trailing_window(status, now, hours))
+    now = to_wall_time(now) or status_clock(spark, src, status)
+    report = report_table(spark, src)
+    if report is None:
+        report = system_ops.status_report(trailing_window(status, now, hours))
     return system_ops.system_activity(report, now, hours)
 
 
@@ -144,7 +182,7 @@ def system_series_last_job(spark: SparkSession, src: str, now=None, hours: float
 def station_overview_job(spark: SparkSession, src: str, now=None, hours: float = HISTORY_HOURS) -> DataFrame:
     """Per registered station: free-dock range and worst status in the window."""
     status = status_table(spark, src)
-    now = to_wall_time(now) or as_of(status, "stamp")
+    now = to_wall_time(now) or status_clock(spark, src, status)
     return overview_ops.station_overview(status, stations_table(spark, src), now, hours)
 
 
@@ -178,7 +216,7 @@ def station_idle_list_job(spark: SparkSession, src: str, now=None, hours: float
 def station_activity_job(spark: SparkSession, src: str, now=None, start=None, end=None, llids=None) -> DataFrame:
     """Raw availability series of stations over a station-page range."""
     status = status_table(spark, src)
-    now = to_wall_time(now) or as_of(status, "stamp")
+    now = to_wall_time(now) or status_clock(spark, src, status)
     return station_ops.station_activity(status, station_range(now, start, end), llids)
 
 
@@ -189,7 +227,7 @@ def station_activity_downsampled_job(spark: SparkSession, src: str, now=None, st
     Without ``every``, the step the page suggests for the range's length.
     """
     status = status_table(spark, src)
-    now = to_wall_time(now) or as_of(status, "stamp")
+    now = to_wall_time(now) or status_clock(spark, src, status)
     rng = station_range(now, start, end)
     step = every or downsample_step(rng.hours)
     return downsample(station_ops.station_activity(status, rng, llids), step)
@@ -232,7 +270,7 @@ def station_name_job(spark: SparkSession, src: str, llids=None) -> DataFrame:
 def station_pattern_job(spark: SparkSession, src: str, now=None, llids=None, days: int = PATTERN_DAYS) -> DataFrame:
     """Typical week of stations."""
     status = status_table(spark, src)
-    now = to_wall_time(now) or as_of(status, "stamp")
+    now = to_wall_time(now) or status_clock(spark, src, status)
     return station_ops.station_pattern(status, now, llids, days)
 
 
@@ -251,7 +289,7 @@ def station_pattern_series_job(spark: SparkSession, src: str, now=None, llids=No
 
 def station_chart_series(spark, src, now, start, end, llids, days):
     status = status_table(spark, src)
-    now = to_wall_time(now) or as_of(status, "stamp")
+    now = to_wall_time(now) or status_clock(spark, src, status)
     activity = station_ops.station_activity(status, station_range(now, start, end), llids)
     pattern = station_ops.station_pattern(status, now, llids, days)
     return (
@@ -335,7 +373,9 @@ def station_trips_csv_job(spark: SparkSession, src: str, now=None, start=None, e
 
 def station_locations_job(spark: SparkSession, src: str) -> DataFrame:
     """The latest station board."""
-    return board_ops.station_locations(status_table(spark, src), stations_table(spark, src))
+    return board_ops.station_locations(
+        status_table(spark, src), stations_table(spark, src), report_table(spark, src)
+    )
 
 
 def station_locations_json_job(spark: SparkSession, src: str) -> DataFrame:
@@ -369,7 +409,8 @@ def refreshed_board(spark, src, before, after, include_new):
     status = status_table(spark, src)
     stations = stations_table(spark, src)
     if before is None or after is None:
-        before, after = two_latest_stamps(status)
+        report = report_table(spark, src)
+        before, after = two_latest_stamps(report if report is not None else status)
     previous = board_ops.station_board(status, stations, to_wall_time(before))
     current = board_ops.station_board(status, stations, to_wall_time(after))
     return board_ops.refresh_board(previous, current, include_new)
@@ -443,7 +484,7 @@ def load_store_job(spark: SparkSession, src: str, root: str | None = None) -> Da
 def compact_store_job(spark: SparkSession, src: str, now=None, root: str | None = None) -> DataFrame:
     """Rewrite the closed dates of a store, then read it back."""
     status = status_table(spark, src)
-    now = to_wall_time(now) or as_of(status, "stamp")
+    now = to_wall_time(now) or status_clock(spark, src, status)
     root = root or migrate_store(spark, src)
     store.compact_store(spark, root, now)
     return store.read_facts(spark, root)

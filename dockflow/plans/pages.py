@@ -44,10 +44,12 @@ def dashboard_page_job(spark: SparkSession, src: str, now=None, hours: float = j
     """The system dashboard for one window: ranked lists, counts, idle, series."""
     status = jobs.status_table(spark, src)
     shared_dir(spark)
-    now = to_wall_time(now) or jobs.as_of(status, "stamp")
+    now = to_wall_time(now) or jobs.status_clock(spark, src, status)
     overview = overview_ops.station_overview(status, jobs.stations_table(spark, src), now, hours).checkpoint(eager=True)
     ranked = overview_ops.rank_by_activity(overview)
-    report = system_ops.status_report(trailing_window(status, now, hours))
+    report = jobs.report_table(spark, src)
+    if report is None:
+        report = system_ops.status_report(trailing_window(status, now, hours))
     activity = system_ops.system_activity(report, now, hours).checkpoint(eager=True)
     series = series_ops.system_series(activity)
     return page(
@@ -70,7 +72,7 @@ def station_page_job(spark: SparkSession, src: str, now=None, start=None, end=No
     The trips come from the same range as the availability series.
     """
     status = jobs.status_table(spark, src)
-    now = to_wall_time(now) or jobs.as_of(status, "stamp")
+    now = to_wall_time(now) or jobs.status_clock(spark, src, status)
     rng = jobs.station_range(now, start, end)
     activity_series = series_ops.station_activity_series(station_ops.station_activity(status, rng, llids))
     pattern = station_ops.station_pattern(status, now, llids, days)
@@ -95,7 +97,8 @@ def map_page_job(spark: SparkSession, src: str) -> DataFrame:
     """
     status = jobs.status_table(spark, src)
     stations = jobs.stations_table(spark, src)
-    before, after = jobs.two_latest_stamps(status)
+    report = jobs.report_table(spark, src)
+    before, after = jobs.two_latest_stamps(report if report is not None else status)
     latest = board_ops.board_fullness(board_ops.station_board(status, stations, after))
     previous = board_ops.station_board(status, stations, before)
     return page(

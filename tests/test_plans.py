@@ -46,3 +46,12 @@ def test_hourly_trips_aggregate_before_the_join(spark, data_dir):
     text = plan(jobs.station_trips_job(spark, f"{data_dir}/sf0.01"))
     assert text.count("HashAggregate") >= 4
     assert "partial_count" in text
+
+
+def test_store_system_series_reads_only_the_report(spark, data_dir, scratch):
+    root = os.path.join(scratch, "store")
+    jobs.migrate_store(spark, f"{data_dir}/sf0.001", root)
+    text = plan(jobs.system_activity_job(spark, root, now="2024-03-18 00:00:00", hours=6))
+    scans = [line for line in text.splitlines() if "Location:" in line]
+    assert scans and all("status_report" in line for line in scans)
+    assert "PartitionFilters: [isnotnull(stamp_date#" in text
