@@ -79,34 +79,40 @@ def resolve_range(now, start=None, end=None) -> TimeRange:
     return TimeRange(range_end, hours)
 
 
-def _date_bounds(df: DataFrame, low: dt.datetime | None, high: dt.datetime | None) -> DataFrame:
-    """Add ``stamp_date`` bounds when the frame is the partitioned store."""
-    if "stamp_date" not in df.columns:
+# Date partition column of each time column in the store. End times have
+# none: a ride may end days after it starts, or (in dirty data) before.
+DATE_PARTITIONS = {"stamp": "stamp_date", "starttime": "start_date"}
+
+
+def _date_bounds(df: DataFrame, low: dt.datetime | None, high: dt.datetime | None,
+                 col: str = "stamp") -> DataFrame:
+    """Add date-partition bounds when the frame is a partitioned store table."""
+    part = DATE_PARTITIONS.get(col)
+    if part is None or part not in df.columns:
         return df
     if low is not None:
-        df = df.where(F.col("stamp_date") >= F.lit(low.date()))
+        df = df.where(F.col(part) >= F.lit(low.date()))
     if high is not None:
-        df = df.where(F.col("stamp_date") <= F.lit(high.date()))
+        df = df.where(F.col(part) <= F.lit(high.date()))
     return df
 
 
 def trailing_window(df: DataFrame, now, hours: float, col: str = "stamp") -> DataFrame:
     """Rows with ``col > now - hours``: strict, with no upper bound."""
     low = to_wall_time(now) - dt.timedelta(hours=hours)
-    return _date_bounds(df, low, None).where(F.col(col) > F.lit(low))
+    return _date_bounds(df, low, None, col).where(F.col(col) > F.lit(low))
 
 
 def trailing_days(df: DataFrame, now, days: int, col: str = "stamp") -> DataFrame:
     """Rows with ``col > now - days``: strict, with no upper bound."""
     low = to_wall_time(now) - dt.timedelta(days=days)
-    return _date_bounds(df, low, None).where(F.col(col) > F.lit(low))
+    return _date_bounds(df, low, None, col).where(F.col(col) > F.lit(low))
 
 
 def range_window(df: DataFrame, rng: TimeRange, col: str = "stamp") -> DataFrame:
     """Rows with ``rng.start < col < rng.end``."""
     low, high = rng.start, rng.end
-    bounded = _date_bounds(df, low, high) if col == "stamp" else df
-    return bounded.where((F.col(col) > F.lit(low)) & (F.col(col) < F.lit(high)))
+    return _date_bounds(df, low, high, col).where((F.col(col) > F.lit(low)) & (F.col(col) < F.lit(high)))
 
 
 def for_stations(df: DataFrame, llids=None, col: str = "llid") -> DataFrame:

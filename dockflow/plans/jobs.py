@@ -43,7 +43,7 @@ from dockflow.operators.windows import (
 from dockflow.plans.ingest import ingest_batch
 from dockflow.session import new_run_dir, use_wall_clock
 from dockflow.sources import export, store
-from dockflow.schemas import TRIPS, conform
+from dockflow.schemas import TRIPS
 from dockflow.sources.tables import load_table
 
 HISTORY_HOURS = 28 * 24
@@ -102,10 +102,10 @@ def status_clock(spark: SparkSession, src: str, status: DataFrame) -> dt.datetim
 
 
 def trips_table(spark: SparkSession, src: str) -> DataFrame:
-    """Trips: ``trips.parquet``, or a ``trips`` folder of Parquet files."""
+    """Trips: ``trips.parquet``, or a store's ``trips`` partitioned by start date."""
     use_wall_clock(spark)
     if not _exists(spark, f"{src}/trips.parquet") and _exists(spark, f"{src}/trips"):
-        return conform(spark.read.parquet(f"{src}/trips"), TRIPS)
+        return store.read_trips(spark, src)
     return load_table(spark, src, "trips")
 
 
@@ -320,13 +320,13 @@ def trip_inputs(spark, src, now, start, end):
 
 def valid_trips_job(spark: SparkSession, src: str) -> DataFrame:
     """Trips with a usable rider type."""
-    return trips_ops.valid_trips(trips_table(spark, src))
+    return trips_ops.valid_trips(trips_table(spark, src)).select(*TRIPS.fieldNames())
 
 
 def trips_in_range_job(spark: SparkSession, src: str, now=None, start=None, end=None) -> DataFrame:
     """Trips starting inside a station-page range."""
     trips, rng = trip_inputs(spark, src, now, start, end)
-    return trips_ops.trips_in_range(trips, rng)
+    return trips_ops.trips_in_range(trips, rng).select(*TRIPS.fieldNames())
 
 
 def hourly_departures_job(spark: SparkSession, src: str, now=None, start=None, end=None, llids=None) -> DataFrame:

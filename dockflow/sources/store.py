@@ -6,6 +6,7 @@ Layout under the store root:
   batch, each snapshot wholly inside one file;
 - ``stations/`` registered stations (insert-only);
 - ``status_report/stamp_date=.../`` one system-wide row per snapshot;
+- ``trips/start_date=YYYY-MM-DD/`` rides, when loaded with ``append_trips``;
 - ``quarantine/`` rejected feed files and unkeyable entries;
 - ``board/board_version=<epoch seconds>/`` live board versions.
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockflow.operators.system import status_report
-from dockflow.schemas import STATION_STATUS, STATIONS, STATUS_REPORT, conform
+from dockflow.schemas import STATION_STATUS, STATIONS, STATUS_REPORT, TRIPS, conform
 from dockflow.session import use_wall_clock
 
 DATE_FIELD = T.StructField("stamp_date", T.DateType())
@@ -64,6 +65,25 @@ def read_report(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(_path(root, "status_report"))
 
 
+def read_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Stored trips with their partition column ``start_date``."""
+    schema = T.StructType(TRIPS.fields + [T.StructField("start_date", T.DateType())])
+    return spark.read.schema(schema).parquet(_path(root, "trips"))
+
+
+def append_trips(trips: DataFrame, root: str) -> None:
+    """Append trips partitioned by the date they started.
+
+    Range partitioning on ``(start_date, starttime)`` gives each task a
+    contiguous slice of dates, so each date gets few files whatever the
+    batch size; a hub station's trips are spread over tasks by time.
+    """
+    rows = conform(trips, TRIPS).withColumn("start_date", F.to_date("starttime"))
+    rows.repartitionByRange("start_date", "starttime").write.mode("append").partitionBy("start_date").parquet(
+        _path(root, "trips")
+    )
+
+
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined rows with ``landed_date``, the date their file landed."""
     schema = T.StructType(QUARANTINE.fields + [T.StructField("landed_date", T.DateType())])

@@ -55,3 +55,13 @@ def test_store_system_series_reads_only_the_report(spark, data_dir, scratch):
     scans = [line for line in text.splitlines() if "Location:" in line]
     assert scans and all("status_report" in line for line in scans)
     assert "PartitionFilters: [isnotnull(stamp_date#" in text
+
+
+def test_store_departures_prune_start_dates(spark, data_dir, scratch):
+    from dockflow.sources.tables import load_table
+
+    root = os.path.join(scratch, "store")
+    jobs.migrate_store(spark, f"{data_dir}/sf0.001", root)
+    store.append_trips(load_table(spark, f"{data_dir}/sf0.001", "trips"), root)
+    text = plan(jobs.hourly_departures_job(spark, root, now="2024-03-18 00:00:00"))
+    assert "PartitionFilters: [isnotnull(start_date#" in text and ">= 2024-03-04" in text

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 import compare
 from dockflow.plans import jobs, jobs_sql
+from dockflow.sources import store
 from dockflow.sources.tables import load_table
 
 STORE_JOBS = [
     "SYSTEM_ACTIVITY", "SYSTEM_SERIES_LAST", "STATION_OVERVIEW", "RANK_BY_ACTIVITY", "STATUS_COUNTS",
     "STATION_ACTIVITY", "STATION_META", "STATION_NAME", "STATION_PATTERN", "STATION_SERIES_LAST",
     "STATION_LOCATIONS", "MAP_LAYER", "REFRESH_BOARD_WITH_NEW", "SNAPSHOT_COUNTS", "STATION_TRIPS",
+    "STATION_TRIPS_FULL", "TRIPS_IN_RANGE", "VALID_TRIPS",
 ]
 
 
@@ -22,7 +22,7 @@ def store_root(spark, data_dir, tmp_path_factory):
     src = f"{data_dir}/sf0.01"
     root = str(tmp_path_factory.mktemp("store-jobs") / "store")
     jobs.migrate_store(spark, src, root)
-    load_table(spark, src, "trips").write.parquet(os.path.join(root, "trips"))
+    store.append_trips(load_table(spark, src, "trips"), root)
     return root
 
 
