@@ -160,12 +160,14 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _date_dirs(spark: SparkSession, table_path: str) -> dict[str, object]:
+def _date_dirs(spark: SparkSession, table_path: str, part: str) -> dict[str, object]:
     fs, hpath = _fs(spark, table_path)
     out = {}
+    if not fs.exists(hpath):
+        return out
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("stamp_date="):
+        if status.isDirectory() and name.startswith(f"{part}="):
             out[name.split("=", 1)[1]] = status.getPath()
     return out
 
@@ -177,49 +179,42 @@ def _data_files(fs, dir_path) -> list:
     ]
 
 
-def _finish_interrupted_swaps(spark: SparkSession, table_path: str) -> None:
+def _finish_interrupted_swaps(spark: SparkSession, table_path: str, part: str) -> None:
     """Move completed rewrites into place whose swap was interrupted."""
     fs, _ = _fs(spark, table_path)
     jvm = spark.sparkContext._jvm
     staging_root = jvm.org.apache.hadoop.fs.Path(f"{table_path}/_compaction")
     if not fs.exists(staging_root):
         return
-    live = _date_dirs(spark, table_path)
+    live = _date_dirs(spark, table_path, part)
     for run in fs.listStatus(staging_root):
         # A rewrite is usable only if its job committed.
         if not fs.exists(jvm.org.apache.hadoop.fs.Path(run.getPath(), "_SUCCESS")):
             continue
-        for part in fs.listStatus(run.getPath()):
-            name = part.getPath().getName()
-            if name.startswith("stamp_date=") and name.split("=", 1)[1] not in live:
-                fs.rename(part.getPath(), jvm.org.apache.hadoop.fs.Path(f"{table_path}/{name}"))
-
-
-def compact_store(spark: SparkSession, root: str, now) -> list[str]:
-    """Rewrite closed dates of the facts into few files sorted by llid, stamp.
-
-    A date is closed when it is before ``now``'s date, and is rewritten when
-    it holds more files than its size needs (one per ``TARGET_FILE_BYTES``).
-    All such dates are rewritten by one job: rows are range-partitioned on
-    ``(stamp_date, llid, stamp)`` into as many tasks as the dates need
-    files, so a large date is split across tasks and every file holds one
-    sorted slice of one date. Each date is written whole to a staging
-    folder, then swapped in by two renames; the replaced files are kept
-    under ``station_status/_compaction/<run>/replaced``. A run that stops
-    between the renames is finished by the next run. Returns the dates
-    rewritten.
-    """
-    from dockflow.operators.windows import to_wall_time
-
-    use_wall_clock(spark)
-    table = _path(root, "station_status")
-    _finish_interrupted_swaps(spark, table)
-    fs, _ = _fs(spark, table)
+        for child in fs.listStatus(run.getPath()):
+            name = child.getPath().getName()
+            if name.startswith(f"{part}=") and name.split("=", 1)[1] not in live:
+                fs.rename(child.getPath(), jvm.org.apache.hadoop.fs.Path(f"{table_path}/{name}"))
+
+
+# Date-partitioned tables compaction rewrites: partition column and the
+# order rows are sorted in, so per-station reads skip row groups.
+COMPACTED_TABLES = {
+    "station_status": ("stamp_date", ["llid", "stamp"]),
+    "status_report": ("stamp_date", ["stamp"]),
+    "trips": ("start_date", ["startid", "starttime"]),
+}
+
+
+def _compact_table(spark: SparkSession, root: str, table: str, cutoff: str) -> list[str]:
+    part, order = COMPACTED_TABLES[table]
+    path = _path(root, table)
+    _finish_interrupted_swaps(spark, path, part)
+    fs, _ = _fs(spark, path)
     jvm = spark.sparkContext._jvm
-    cutoff = to_wall_time(now).date().isoformat()
     todo: dict[str, object] = {}
     files_needed = 0
-    for date, dir_path in sorted(_date_dirs(spark, table).items()):
+    for date, dir_path in sorted(_date_dirs(spark, path, part).items()):
         if date >= cutoff:
             continue
         files = _data_files(fs, dir_path)
@@ -229,15 +224,41 @@ def compact_store(spark: SparkSession, root: str, now) -> list[str]:
             files_needed += target
     if not todo:
         return []
-    run = uuid.uuid4().hex
-    staging = f"{table}/_compaction/{run}"
-    rows = read_facts(spark, root).where(F.col("stamp_date").isin([dt.date.fromisoformat(d) for d in todo]))
-    rows.repartitionByRange(files_needed, "stamp_date", "llid", "stamp").sortWithinPartitions(
-        "stamp_date", "llid", "stamp"
-    ).write.partitionBy("stamp_date").parquet(staging)
+    staging = f"{path}/_compaction/{uuid.uuid4().hex}"
+    readers = {"station_status": read_facts, "status_report": read_report, "trips": read_trips}
+    rows = readers[table](spark, root).where(F.col(part).isin([dt.date.fromisoformat(d) for d in todo]))
+    rows.repartitionByRange(files_needed, part, *order).sortWithinPartitions(part, *order).write.partitionBy(
+        part
+    ).parquet(staging)
     for date, dir_path in todo.items():
-        replaced = jvm.org.apache.hadoop.fs.Path(f"{staging}/replaced/stamp_date={date}")
+        replaced = jvm.org.apache.hadoop.fs.Path(f"{staging}/replaced/{part}={date}")
         fs.mkdirs(replaced.getParent())
         fs.rename(dir_path, replaced)
-        fs.rename(jvm.org.apache.hadoop.fs.Path(f"{staging}/stamp_date={date}"), dir_path)
+        fs.rename(jvm.org.apache.hadoop.fs.Path(f"{staging}/{part}={date}"), dir_path)
     return list(todo)
+
+
+def compact_store(spark: SparkSession, root: str, now) -> list[str]:
+    """Rewrite closed dates of the store's tables into few large sorted files.
+
+    A date is closed when it is before ``now``'s date, and is rewritten when
+    it holds more files than its size needs (one per ``TARGET_FILE_BYTES``):
+    a stream appends a file per micro-batch. Facts are sorted by llid and
+    stamp, report rows by stamp, stored trips by start station and time.
+    Each table's closed dates are rewritten by one job: rows are
+    range-partitioned on (date, sort order) into as many tasks as the dates
+    need files, so a large date is split across tasks and every file holds
+    one sorted slice of one date. Each date is written whole to a staging
+    folder, then swapped in by two renames; the replaced files are kept
+    under ``<table>/_compaction/<run>/replaced``. A run that stops between
+    the renames is finished by the next run. Returns the fact dates
+    rewritten.
+    """
+    from dockflow.operators.windows import to_wall_time
+
+    use_wall_clock(spark)
+    cutoff = to_wall_time(now).date().isoformat()
+    rewritten = _compact_table(spark, root, "station_status", cutoff)
+    for table in ("status_report", "trips"):
+        _compact_table(spark, root, table, cutoff)
+    return rewritten

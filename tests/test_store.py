@@ -102,3 +102,16 @@ def test_interrupted_swap_is_finished(spark, scratch):
     os.rename(live, staged)
     store.compact_store(spark, root, "2024-02-01 00:00:00")
     assert _facts(spark, root) == before
+
+
+def test_compaction_rewrites_the_report_too(spark, scratch):
+    root = os.path.join(scratch, "store")
+    store.create_store(spark, root)
+    feed = fx.feed(spark)
+    for name in ("%1100", "%1120", "%1140"):
+        ingest_batch(spark, feed.where(f"file_name like '{name}'"), root)
+    before = sorted(tuple(r) for r in store.read_report(spark, root).collect())
+    store.compact_store(spark, root, "2024-02-01 00:00:00")
+    report_dir = os.path.join(root, "status_report", "stamp_date=2024-01-31")
+    assert len([f for f in os.listdir(report_dir) if f.startswith("part-")]) == 1
+    assert sorted(tuple(r) for r in store.read_report(spark, root).collect()) == before
