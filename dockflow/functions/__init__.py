@@ -15,6 +15,9 @@ from dockflow.functions.columns import (
     series_title,
     station_key,
     to_int,
+    date_lit,
+    wall_lit,
+    wall_text,
 )
 
 __all__ = [
@@ -32,4 +35,7 @@ __all__ = [
     "series_title",
     "station_key",
     "to_int",
+    "date_lit",
+    "wall_lit",
+    "wall_text",
 ]

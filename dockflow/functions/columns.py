@@ -18,6 +18,29 @@ STATUS_PLANNED = 2
 STATUS_NOT_IN_SERVICE = 3
 
 
+WALL_TIME_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
+
+def wall_lit(t) -> Column:
+    """A timestamp literal for wall time ``t`` (a datetime).
+
+    Built from text, so Spark reads it in the session zone whatever the
+    Python process's zone is; Catalyst folds the cast into a literal that
+    is pushed into scans.
+    """
+    return F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
+
+
+def date_lit(d) -> Column:
+    """A date literal for ``d`` (a date), independent of the process's zone."""
+    return F.lit(d.isoformat()).cast("date")
+
+
+def wall_text(c: Column) -> Column:
+    """A timestamp as wall-time text, to bring it to Python zone-free."""
+    return F.date_format(c, WALL_TIME_TEXT)
+
+
 def parse_feed_time(text: Column, formats=FEED_TIME_FORMATS) -> Column:
     """Wall-time stamp from feed text, trying each format; null if none fits."""
     return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in formats])

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockflow.functions import empty_flag, full_flag
+from dockflow.functions import date_lit, empty_flag, full_flag, wall_lit, wall_text
 from dockflow.operators.joins import small_stations
+from dockflow.session import wall_times
 
 BOARD_COLUMNS = [
     "id",
@@ -49,7 +50,7 @@ def latest_stamp(status: DataFrame):
     Prefer passing the stored status report, which has one row per
     snapshot, over the facts.
     """
-    return status.agg(F.max("stamp")).first()[0]
+    return wall_times(status.agg(wall_text(F.max("stamp"))).first())[0]
 
 
 def station_board(status: DataFrame, stations: DataFrame, stamp) -> DataFrame:
@@ -61,9 +62,9 @@ def station_board(status: DataFrame, stations: DataFrame, stamp) -> DataFrame:
     if stamp is None:
         facts = status.where(F.lit(False))
     else:
-        facts = status.where(F.col("stamp") == F.lit(stamp))
+        facts = status.where(F.col("stamp") == wall_lit(stamp))
         if "stamp_date" in status.columns:
-            facts = facts.where(F.col("stamp_date") == F.lit(stamp.date()))
+            facts = facts.where(F.col("stamp_date") == date_lit(stamp.date()))
     facts = facts.where(F.col("llid").isNotNull())
     dim = small_stations(stations.select("llid", "stationName", "latitude", "longitude"))
     return facts.join(dim, "llid", "inner").select(

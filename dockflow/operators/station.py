@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockflow.functions import null_docks, round_mean_2
+from dockflow.functions import date_lit, null_docks, round_mean_2
 from dockflow.operators.joins import small_stations
 from dockflow.operators.windows import TimeRange, for_stations, range_window, to_wall_time, trailing_days
 
@@ -103,7 +103,7 @@ def station_pattern(status: DataFrame, now, llids=None, days: int = 28) -> DataF
         F.sum("b").alias("sb"), F.count("b").alias("cb"),
         F.sum("n").alias("sn"), F.count("n").alias("cn"),
     )
-    sunday = F.lit(latest_sunday(now))
+    sunday = date_lit(latest_sunday(now))
     label = F.concat(
         F.date_format(F.date_sub(sunday, F.col("weekday")), "yyyy-MM-dd"),
         F.lit(" "),

@@ -13,6 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockflow.functions import date_lit, wall_lit
+
 DEFAULT_RANGE_HOURS = 24
 MAX_RANGE_HOURS = 336
 
@@ -91,28 +93,28 @@ def _date_bounds(df: DataFrame, low: dt.datetime | None, high: dt.datetime | Non
     if part is None or part not in df.columns:
         return df
     if low is not None:
-        df = df.where(F.col(part) >= F.lit(low.date()))
+        df = df.where(F.col(part) >= date_lit(low.date()))
     if high is not None:
-        df = df.where(F.col(part) <= F.lit(high.date()))
+        df = df.where(F.col(part) <= date_lit(high.date()))
     return df
 
 
 def trailing_window(df: DataFrame, now, hours: float, col: str = "stamp") -> DataFrame:
     """Rows with ``col > now - hours``: strict, with no upper bound."""
     low = to_wall_time(now) - dt.timedelta(hours=hours)
-    return _date_bounds(df, low, None, col).where(F.col(col) > F.lit(low))
+    return _date_bounds(df, low, None, col).where(F.col(col) > wall_lit(low))
 
 
 def trailing_days(df: DataFrame, now, days: int, col: str = "stamp") -> DataFrame:
     """Rows with ``col > now - days``: strict, with no upper bound."""
     low = to_wall_time(now) - dt.timedelta(days=days)
-    return _date_bounds(df, low, None, col).where(F.col(col) > F.lit(low))
+    return _date_bounds(df, low, None, col).where(F.col(col) > wall_lit(low))
 
 
 def range_window(df: DataFrame, rng: TimeRange, col: str = "stamp") -> DataFrame:
     """Rows with ``rng.start < col < rng.end``."""
     low, high = rng.start, rng.end
-    return _date_bounds(df, low, high, col).where((F.col(col) > F.lit(low)) & (F.col(col) < F.lit(high)))
+    return _date_bounds(df, low, high, col).where((F.col(col) > wall_lit(low)) & (F.col(col) < wall_lit(high)))
 
 
 def for_stations(df: DataFrame, llids=None, col: str = "llid") -> DataFrame:

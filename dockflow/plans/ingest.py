@@ -31,9 +31,11 @@ from dockflow.operators.feed import (
     quarantine_feed,
     register_stations,
 )
+from dockflow.functions import date_lit, wall_lit, wall_text
 from dockflow.operators.joins import small_stations
+from dockflow.operators.windows import to_wall_time
 from dockflow.operators.system import status_report
-from dockflow.session import shared_dir, use_wall_clock
+from dockflow.session import shared_dir, use_wall_clock, wall_times
 from dockflow.sources import store
 
 
@@ -56,10 +58,10 @@ def _stored_stamps_near(facts: DataFrame, low, high) -> DataFrame:
     """Stored stamps between ``low`` and ``high``: pruned to those dates."""
     if low is None:
         return facts.where(F.lit(False)).select("stamp")
-    bounded = facts.where((F.col("stamp") >= F.lit(low)) & (F.col("stamp") <= F.lit(high)))
+    bounded = facts.where((F.col("stamp") >= wall_lit(low)) & (F.col("stamp") <= wall_lit(high)))
     if "stamp_date" in facts.columns:
         bounded = bounded.where(
-            (F.col("stamp_date") >= F.lit(low.date())) & (F.col("stamp_date") <= F.lit(high.date()))
+            (F.col("stamp_date") >= date_lit(low.date())) & (F.col("stamp_date") <= date_lit(high.date()))
         )
     return bounded.select("stamp").distinct()
 
@@ -84,14 +86,14 @@ def ingest_batch(spark: SparkSession, raw: DataFrame, root: str, by_arrival: boo
 
     stored = store.read_facts(spark, root)
     valid = parsed.where(F.col("reason").isNull() & (F.col("entries") > 0))
-    low, high = valid.agg(F.min("stamp"), F.max("stamp")).first()
+    low, high = wall_times(valid.agg(wall_text(F.min("stamp")), wall_text(F.max("stamp"))).first())
     fresh = new_snapshots(parsed, _stored_stamps_near(stored, low, high), by_arrival)
     # One row per new snapshot of this batch; fixed before anything is written.
     chosen = fresh.select("file_name").checkpoint(eager=True)
     entries = explode_entries(parsed.join(chosen, "file_name", "left_semi")).checkpoint(eager=True)
 
     # Only the quarantine of the batch's landing dates can hold its rows.
-    first_day, last_day = parsed.agg(F.min("landed_at"), F.max("landed_at")).first()
+    first_day, last_day = wall_times(parsed.agg(wall_text(F.min("landed_at")), wall_text(F.max("landed_at"))).first())
     known_q = store.read_quarantine(spark, root)
     if first_day is not None:
         known_q = known_q.where(F.col("landed_date").between(first_day.date(), last_day.date()))
@@ -115,7 +117,7 @@ def ingest_batch(spark: SparkSession, raw: DataFrame, root: str, by_arrival: boo
     stored_now = store.read_facts(spark, root)
     if low is not None:
         stored_now = stored_now.where(
-            (F.col("stamp_date") >= F.lit(low.date())) & (F.col("stamp_date") <= F.lit(high.date()))
+            (F.col("stamp_date") >= date_lit(low.date())) & (F.col("stamp_date") <= date_lit(high.date()))
         )
     report = status_report(stored_now.join(missing, "stamp", "left_semi")).checkpoint(eager=True)
     store.append_report(report, root)
@@ -137,7 +139,7 @@ def replay_quarantine(spark: SparkSession, repaired: DataFrame, root: str, lande
     in any ingest; a payload that still fails is quarantined again, once,
     under the replay's landing date.
     """
-    arrival = F.current_timestamp() if landed_at is None else F.lit(landed_at).cast("timestamp")
+    arrival = F.current_timestamp() if landed_at is None else wall_lit(to_wall_time(landed_at))
     files = repaired.where(F.col("pos").isNull()) if "pos" in repaired.columns else repaired
     raw = files.select("file_name", F.col("payload").alias("body"), arrival.alias("landed_at"))
     return ingest_batch(spark, raw, root).facts

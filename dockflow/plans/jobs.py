@@ -41,7 +41,8 @@ from dockflow.operators.windows import (
     trailing_window,
 )
 from dockflow.plans.ingest import ingest_batch
-from dockflow.session import new_run_dir, use_wall_clock
+from dockflow.functions import wall_text
+from dockflow.session import new_run_dir, use_wall_clock, wall_times
 from dockflow.sources import export, store
 from dockflow.schemas import TRIPS
 from dockflow.sources.tables import load_table
@@ -54,10 +55,10 @@ PATTERN_DAYS = 28
 
 def as_of(df: DataFrame, col: str) -> dt.datetime:
     """Start of the minute after the newest ``col``; the wall clock if empty."""
-    newest = df.agg(F.max(col)).first()[0]
+    newest = wall_times(df.agg(wall_text(F.max(col))).first())[0]
     if newest is None:
         return dt.datetime.now().replace(second=0, microsecond=0)
-    return newest.replace(tzinfo=None, second=0, microsecond=0) + dt.timedelta(minutes=1)
+    return newest.replace(second=0, microsecond=0) + dt.timedelta(minutes=1)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -398,8 +399,8 @@ def map_layer_job(spark: SparkSession, src: str) -> DataFrame:
 
 def two_latest_stamps(status: DataFrame):
     """The newest two distinct stamps (older, newer) from the stamp column."""
-    top = status.select("stamp").distinct().orderBy(F.col("stamp").desc()).limit(2).collect()
-    stamps = [r["stamp"] for r in top]
+    top = status.select("stamp").distinct().orderBy(F.col("stamp").desc()).limit(2)
+    stamps = [wall_times(r)[0] for r in top.select(wall_text(F.col("stamp"))).collect()]
     if not stamps:
         return None, None
     return (stamps[-1], stamps[0])

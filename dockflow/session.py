@@ -56,3 +56,10 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Path of table ``name`` in a folder of Parquet tables."""
     return f"{root.rstrip('/')}/{name}.parquet"
+
+
+def wall_times(row) -> list:
+    """Values of a row of ``wall_text`` columns as naive datetimes (None kept)."""
+    import datetime as dt
+
+    return [None if v is None else dt.datetime.fromisoformat(v) for v in row]

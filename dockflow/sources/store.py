@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dockflow.functions import date_lit
 from dockflow.operators.system import status_report
 from dockflow.schemas import STATION_STATUS, STATIONS, STATUS_REPORT, TRIPS, conform
 from dockflow.session import use_wall_clock
@@ -226,7 +227,7 @@ def _compact_table(spark: SparkSession, root: str, table: str, cutoff: str) -> l
         return []
     staging = f"{path}/_compaction/{uuid.uuid4().hex}"
     readers = {"station_status": read_facts, "status_report": read_report, "trips": read_trips}
-    rows = readers[table](spark, root).where(F.col(part).isin([dt.date.fromisoformat(d) for d in todo]))
+    rows = readers[table](spark, root).where(F.col(part).isin([date_lit(dt.date.fromisoformat(d)) for d in todo]))
     rows.repartitionByRange(files_needed, part, *order).sortWithinPartitions(part, *order).write.partitionBy(
         part
     ).parquet(staging)

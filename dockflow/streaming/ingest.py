@@ -23,10 +23,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from dockflow.functions import date_lit, wall_text
 from dockflow.operators.board import station_board
 from dockflow.operators.feed import parse_feed
 from dockflow.plans.ingest import ingest_batch
-from dockflow.session import use_wall_clock
+from dockflow.session import use_wall_clock, wall_times
 from dockflow.sources import store
 from dockflow.sources.landing import read_feed_stream
 
@@ -124,8 +125,8 @@ def update_board(spark: SparkSession, root: str) -> bool:
     report = store.read_report(spark, root)
     if shown is not None:
         # Only dates from the shown board's day on can hold a newer snapshot.
-        report = report.where(F.col("stamp_date") >= F.lit(shown[0].date()))
-    newest = report.agg(F.max("stamp")).first()[0]
+        report = report.where(F.col("stamp_date") >= date_lit(shown[0].date()))
+    newest = wall_times(report.agg(wall_text(F.max("stamp"))).first())[0]
     if newest is None or (shown is not None and newest <= shown[0]):
         return False
     board = station_board(store.read_facts(spark, root), store.read_stations(spark, root), newest)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from dockflow.operators.windows import TimeRange, downsample_step, resolve_range
 
@@ -51,3 +52,22 @@ def test_range_filter_is_strict(spark):
     rows = [(dt.datetime(2024, 3, 18, 11, 0),), (dt.datetime(2024, 3, 18, 11, 30),), (dt.datetime(2024, 3, 18, 12, 0),)]
     df = spark.createDataFrame(rows, "stamp timestamp")
     assert [r[0] for r in range_window(df, rng).collect()] == [dt.datetime(2024, 3, 18, 11, 30)]
+
+
+def test_window_literals_do_not_depend_on_the_process_zone(spark):
+    import time
+
+    from dockflow.operators.windows import trailing_window
+
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 30),), (dt.datetime(2024, 3, 10, 4, 0),)], "stamp timestamp")
+    before = trailing_window(df, "2024-03-10 05:00:00", 2).count()
+    saved = os.environ.get("TZ")
+    os.environ["TZ"] = "America/New_York"
+    time.tzset()
+    try:
+        # Building the same window under another zone gives the same rows.
+        again = trailing_window(df, "2024-03-10 05:00:00", 2).count()
+    finally:
+        os.environ["TZ"] = saved or "UTC"
+        time.tzset()
+    assert before == again == 1
