@@ -38,3 +38,34 @@ def test_map_page(spark, data_dir):
     # Records keep null fields, so every board row has all twelve columns.
     assert all(len(r) == 12 for r in got["board"])
     assert {r["state"] for r in got["refresh"]} <= {"updated", "kept", "new"}
+
+
+def _as_records(df):
+    """Rows as the page writes them: JSON objects, times as text."""
+    out = []
+    for row in df.collect():
+        record = {}
+        for key, value in row.asDict().items():
+            if hasattr(value, "strftime"):
+                value = value.strftime("%Y-%m-%d %H:%M:%S")
+            record[key] = value
+        out.append(record)
+    return sorted(out, key=lambda r: json.dumps(r, sort_keys=True))
+
+
+def _same(section_rows, df):
+    assert sorted(section_rows, key=lambda r: json.dumps(r, sort_keys=True)) == _as_records(df)
+
+
+def test_page_sections_equal_their_jobs(spark, data_dir):
+    from dockflow.plans import jobs
+
+    src = f"{data_dir}/sf0.01"
+    dashboard = _sections(pages.dashboard_page_job(spark, src))
+    for name in ("stations_by_status", "status_counts", "idle_station_count", "station_idle_list",
+                 "system_series", "system_series_extent", "system_series_last"):
+        _same(dashboard[name], getattr(jobs, f"{name}_job")(spark, src))
+    board = _sections(pages.map_page_job(spark, src))
+    _same(board["board"], jobs.board_fullness_job(spark, src))
+    _same(board["map_layer"], jobs.map_layer_job(spark, src))
+    _same(board["refresh"], jobs.refresh_board_with_new_job(spark, src))
