@@ -1,0 +1 @@
+"""Structured Streaming: continuous ingest, the live board and snapshot dedup."""
