@@ -1,8 +1,10 @@
 """Runnable jobs over a folder of tables.
 
 Each job takes ``(spark, src)`` where ``src`` holds ``station_status``,
-``stations``, ``trips`` and ``feed_files`` as ``<name>.parquet``, plus
-optional parameters, and returns a DataFrame. Jobs that write (exports,
+``stations``, ``trips`` and ``feed_files`` as ``<name>.parquet``, or is the
+root of a fact store (see ``dockflow.sources.store``), plus optional
+parameters, and returns a DataFrame. On a store, windows prune date
+partitions and the stored status report stands in for scans of the facts. Jobs that write (exports,
 ingest, compaction) write under a fresh folder in the shared work folder
 (``spark.checkpoint.dir``) and return what they wrote, read back.
 
