@@ -22,7 +22,7 @@ from dockflow.operators import station as station_ops
 from dockflow.operators import system as system_ops
 from dockflow.operators import trips as trips_ops
 from dockflow.plans import jobs
-from dockflow.operators.windows import to_wall_time, trailing_window
+from dockflow.operators.windows import for_stations, to_wall_time, trailing_window
 from dockflow.session import shared_dir
 
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss"}
@@ -89,11 +89,13 @@ def station_page_job(spark: SparkSession, src: str, now=None, start=None, end=No
     )
 
 
-def map_page_job(spark: SparkSession, src: str) -> DataFrame:
+def map_page_job(spark: SparkSession, src: str, llids=None) -> DataFrame:
     """The live map: latest board with fullness bins and styling.
 
     Also the keyed refresh of the previous snapshot's board by the latest,
     new stations included, as a map open across the two would show it.
+    With ``llids``, a ``selected`` section holds the styling and pop-up
+    notes of those stations, whose pop-ups the map opens.
     """
     status = jobs.status_table(spark, src)
     stations = jobs.stations_table(spark, src)
@@ -101,10 +103,12 @@ def map_page_job(spark: SparkSession, src: str) -> DataFrame:
     before, after = jobs.two_latest_stamps(report if report is not None else status)
     latest = board_ops.board_fullness(board_ops.station_board(status, stations, after))
     previous = board_ops.station_board(status, stations, before)
-    return page(
-        {
-            "board": latest,
-            "map_layer": board_ops.map_layer(latest),
-            "refresh": board_ops.refresh_board(previous, board_ops.station_board(status, stations, after), True),
-        }
-    )
+    layer = board_ops.map_layer(latest)
+    sections = {
+        "board": latest,
+        "map_layer": layer,
+        "refresh": board_ops.refresh_board(previous, board_ops.station_board(status, stations, after), True),
+    }
+    if llids is not None:
+        sections["selected"] = for_stations(layer, llids, col="id")
+    return page(sections)

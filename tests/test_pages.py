@@ -69,3 +69,12 @@ def test_page_sections_equal_their_jobs(spark, data_dir):
     _same(board["board"], jobs.board_fullness_job(spark, src))
     _same(board["map_layer"], jobs.map_layer_job(spark, src))
     _same(board["refresh"], jobs.refresh_board_with_new_job(spark, src))
+
+
+def test_map_page_selects_requested_stations(spark, data_dir):
+    src = f"{data_dir}/sf0.01"
+    got = _sections(pages.map_page_job(spark, src))
+    wanted = sorted(r["id"] for r in got["map_layer"])[:2]
+    selected = _sections(pages.map_page_job(spark, src, llids=wanted))["selected"]
+    assert sorted(r["id"] for r in selected) == wanted
+    assert all("notes" in r for r in selected)
