@@ -7,6 +7,10 @@ import json
 from dockflow.plans import pages
 
 
+def _json_key(record) -> str:
+    return json.dumps(record, sort_keys=True)
+
+
 def _sections(df):
     out = {}
     for row in df.collect():
@@ -74,7 +78,8 @@ def test_page_sections_equal_their_jobs(spark, data_dir):
 def test_map_page_selects_requested_stations(spark, data_dir):
     src = f"{data_dir}/sf0.01"
     got = _sections(pages.map_page_job(spark, src))
-    wanted = sorted(r["id"] for r in got["map_layer"])[:2]
+    wanted = sorted({r["id"] for r in got["map_layer"]})[:2]
     selected = _sections(pages.map_page_job(spark, src, llids=wanted))["selected"]
-    assert sorted(r["id"] for r in selected) == wanted
-    assert all("notes" in r for r in selected)
+    # Stations sharing a cell give several rows under one id.
+    expected = [r for r in got["map_layer"] if r["id"] in wanted]
+    assert sorted(selected, key=_json_key) == sorted(expected, key=_json_key)
