@@ -69,20 +69,26 @@ def _fs(spark: SparkSession, path: str):
 
 
 def _latest_child(fs, folder, prefix: str, committed: bool = False):
-    """The child folder ``prefix<value>`` with the greatest value, or None."""
+    """The child folder ``prefix<value>`` with the greatest value, or None.
+
+    With ``committed``, the greatest one whose job wrote ``_SUCCESS``; the
+    folders are checked newest first, so usually only one is.
+    """
     if not fs.exists(folder):
         return None
-    best = None
-    for status in fs.listStatus(folder):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith(prefix)):
-            continue
-        if committed and not fs.exists(status.getPath().suffix("/_SUCCESS")):
-            continue
-        value = name[len(prefix):]
-        if best is None or value > best[0]:
-            best = (value, status.getPath())
-    return best
+    children = sorted(
+        (
+            (status.getPath().getName()[len(prefix):], status.getPath())
+            for status in fs.listStatus(folder)
+            if status.isDirectory() and status.getPath().getName().startswith(prefix)
+        ),
+        key=lambda child: child[0],
+        reverse=True,
+    )
+    for value, path in children:
+        if not committed or fs.exists(path.suffix("/_SUCCESS")):
+            return value, path
+    return None
 
 
 def current_board(spark: SparkSession, root: str):
