@@ -102,14 +102,14 @@ class ByteNetwork:
         }
 
 
-def fit(texts: pa.Array, labels: np.ndarray, passes: int = 6, batch: int = 32, rate: float = 0.01, seed: int = 7) -> ByteNetwork:
+def fit(texts: pa.Array, labels: np.ndarray, steps: int = 600, batch: int = 32, rate: float = 0.01, seed: int = 7) -> ByteNetwork:
     """Learn from labelled texts by stochastic gradient descent with adaptive steps."""
     network, order = ByteNetwork.fresh(seed), np.random.default_rng(seed)
     means = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in network.weights.items()}
-    step, steps = 0, passes * -(-len(labels) // batch)
-    for _ in range(passes):
+    step = 0
+    while step < steps and len(labels):
         shuffled = order.permutation(len(labels))
-        for k in range(0, len(labels), batch):
+        for k in range(0, min(len(labels), (steps - step) * batch), batch):
             chosen = np.sort(shuffled[k : k + batch])
             rows, firsts = chunks(*text_bytes(texts.take(pa.array(chosen))))
             step += 1

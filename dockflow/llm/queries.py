@@ -77,7 +77,7 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds personal data, with a digest of the places found by form."""
     found = privacy.personal_data(read(spark, folder, "documents"))
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = (F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in privacy.KINDS)
+    counts = (F.expr(f"size(filter(spans, s -> s.kind = '{kind}'))").cast("long").alias(f"n_{kind}") for kind in privacy.KINDS)
     return found.select("doc_id", *counts, F.sha2(joined("spans"), 256).alias("base_sha256"), joined(F.concat("spans", "name_spans")).alias("spans"))
 
 
