@@ -13,6 +13,11 @@ OFFSETS = 16
 """Offsets drawn per source; the one that comes nearest to the target counts."""
 
 
+def text_words(text: Column) -> Column:
+    """Number of words of a text; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], most_copies: int) -> DataFrame:
     """Add ``target`` to one row per ``source`` and ``source_size``.
 
@@ -37,7 +42,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], most_copies: int)
     return weighted.withColumn("target", F.least(full, F.col("weight") * level)).drop("weight")
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...], most_copies: int, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[int, ...], most_copies: int, seed: int = 0, size: Column | None = None) -> DataFrame:
     """Add ``size`` (words), ``source_size``, ``target`` and ``copies`` to each row of ``docs``.
 
     Systematic sampling: every document of a source is expected
@@ -46,12 +51,13 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...], most_copies: int, see
     ``OFFSETS`` draws, the one that ends nearest to the target), and a
     document is taken once for each whole number that its step crosses. So
     no document is taken more than ``most_copies`` times, and equal
-    lengths are thinned evenly. Null texts have size 0; a source without any
+    lengths are thinned evenly. ``size`` defaults to the words of
+    ``text``, 0 for null; a source without any
     words has target 0 and is not taken. The same rows and ``seed`` give the
     same copies; columns of the added names are replaced.
     """
     kept = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
-    sized = docs.select(*kept, F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), F.lit(1).cast("long").alias("mix_row"))
+    sized = docs.select(*kept, (text_words(F.col("text")) if size is None else size).alias("size"), F.lit(1).cast("long").alias("mix_row"))
     order = [F.col("source").asc_nulls_last(), F.col("size"), F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id")]
     ranked = running_totals(sized, order, ["mix_row"], "mixing")
     sources = ranked.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("mix_row_before").alias("mix_first"))

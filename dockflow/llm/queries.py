@@ -61,7 +61,8 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes that weighs sources 5, 2 and 1 in turn."""
-    mixed = mixing.mix_sources(read(spark, folder, "documents"), SOURCE_WEIGHTS, MOST_COPIES)
+    light = read(spark, folder, "documents").select("doc_id", "source", mixing.text_words(F.col("text")).alias("words"))
+    mixed = mixing.mix_sources(light, SOURCE_WEIGHTS, MOST_COPIES, size=F.col("words"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
 
 
