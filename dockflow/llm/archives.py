@@ -28,7 +28,9 @@ from dockflow.llm.storage import saved
 from dockflow.session import new_run_dir
 
 PACKAGE_BYTES = 64_000_000
-RECORDS_PER_READ = 2000
+RECORDS_PER_READ = 500
+READ_BYTES = 8_000_000
+"""Bytes of packages for each task that reads records."""
 MEMBER, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 
 
@@ -162,7 +164,9 @@ def read_packages(packages: DataFrame, folder: str) -> DataFrame:
                 found.append(parse_record(package.read(length)))
         return pd.DataFrame(found).astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    index = packages.mapInPandas(places, "offset long, length long, path string, block long")
+    # The index is small, but what it points to is not: reads are dealt out by the packages' bytes.
+    readers = 1 + (packages.agg(F.sum("size")).first()[0] or 0) // READ_BYTES
+    index = packages.mapInPandas(places, "offset long, length long, path string, block long").repartition(readers, "path", "block")
     return index.groupBy("path", "block").applyInPandas(
         records, "page_id long, record_type string, refers_to long, url string, payload_bytes long, payload_digest string, payload binary"
     )
