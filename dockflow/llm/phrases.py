@@ -21,16 +21,19 @@ BROADCAST_TERMS = 200_000
 """Up to so many distinct terms are sent to every task; more are joined by a shuffle."""
 
 
-def text_words(text: Column) -> Column:
-    """The words of a text, A-Z in lower case: runs of ASCII letters, digits and characters beyond ASCII."""
+def split_words(text: Column) -> Column:
+    """The words of a text, A-Z in lower case: runs of ASCII letters, digits and characters beyond ASCII.
+
+    An empty string may come first or last, where the text begins or ends
+    with other characters.
+    """
     lower = F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
-    trimmed = F.regexp_replace(lower, f"^{BETWEEN_WORDS}|{BETWEEN_WORDS}$", "")
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, BETWEEN_WORDS))
+    return F.split(lower, BETWEEN_WORDS)
 
 
 def item_phrases(items: DataFrame, length: int) -> DataFrame:
     """Each distinct phrase of ``length`` words (phrase_id, phrase) with the ``item_id`` that has it; shorter items are one phrase."""
-    words = items.select("item_id", text_words(F.col("text")).alias("w")).where("size(w) > 0")
+    words = items.select("item_id", F.array_remove(split_words(F.col("text")), "").alias("w")).where("size(w) > 0")
     starts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("w") - length + 1, F.lit(1))))
     phrase = words.withColumn("at", starts).select("item_id", F.slice("w", F.col("at"), F.lit(length)).alias("phrase"))
     return phrase.distinct().withColumn("phrase_id", F.xxhash64("phrase"))
@@ -41,7 +44,8 @@ def _where_term(words: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def corpus_words(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.posexplode(text_words(F.col("text"))).alias("pos", "term"))
+    """Every word with its place in the document; places may begin at 0 or 1, alike for all words of a text."""
+    return docs.select("doc_id", F.posexplode(split_words(F.col("text"))).alias("pos", "term")).where("term != ''")
 
 
 def rarest_terms(docs: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -79,7 +83,8 @@ def phrase_matches(docs: DataFrame, items: DataFrame, length: int = 10, slack: i
     whole = phrases.select("phrase_id", "phrase").distinct()
     wanted = near.join(whole, "phrase_id").select("doc_id", "phrase_id", "start", F.size("phrase").alias("length"), F.posexplode("phrase").alias("place", "term"))
     wanted = wanted.withColumn("pos", F.col("start") + F.col("place"))
-    there = corpus_words(docs.join(near.select("doc_id").distinct(), "doc_id", "left_semi")).distinct()
+    # The ids found grow with the corpus, so they are joined by a shuffle at every size.
+    there = corpus_words(docs.select("doc_id", "text").join(near.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")).distinct()
     exact = wanted.join(there, ["doc_id", "pos", "term"]).groupBy("doc_id", "phrase_id", "start", "length").agg(F.count("*").alias("same")).where("same = length")
     exact = exact.select("doc_id", "phrase_id", "start", "length", F.lit(True).alias("exact"))
     if not slack:
@@ -98,6 +103,6 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFr
     hits = matches.select("doc_id", F.explode(F.sequence("start", F.expr("start + length - 1"))).alias("pos")).distinct().groupBy("doc_id").agg(F.count("*").alias("n_hit"))
     owners = item_phrases(items, length).select("phrase_id", F.col("item_id").cast("string").alias("item"))
     found = matches.select("doc_id", "phrase_id").distinct().join(owners, "phrase_id").groupBy("doc_id").agg(F.sort_array(F.collect_set("item")).alias("items"))
-    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")), F.lit(0)).cast("long")
+    words = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), BETWEEN_WORDS), "")).cast("long")
     per_doc = docs.select("doc_id", words.alias("n_words")).join(hits, "doc_id", "left").join(found, "doc_id", "left")
     return per_doc.select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
