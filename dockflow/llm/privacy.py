@@ -8,6 +8,7 @@ information that the address or number itself would.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -64,6 +65,7 @@ def _scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = [[m.span() for m in _NAME.finditer(t)] for t in texts]
         yield pd.DataFrame({
             "doc_id": frame["doc_id"],
+            "text_key": [hashlib.blake2b(t.encode(), digest_size=16).digest() for t in texts],
             "spans": [[{"kind": k, "start": a, "end": b} for k, a, b in s] for s in spans],
             "entities": [sorted({f"{k}:{t[a:b]}" for k, a, b in s}) for t, s in zip(texts, spans, strict=True)],
             "names": [[{"name": t[a:b], "start": a, "end": b} for a, b in n] for t, n in zip(texts, names, strict=True)],
@@ -93,10 +95,9 @@ def personal_data(docs: DataFrame, share: float = 0.8, least_texts: int = 3) ->
     Both are arrays of (kind, start, end) in characters, ends exclusive.
     Null texts count as empty; repeated rows are searched one by one.
     """
-    schema = "doc_id long, spans array<struct<kind:string,start:long,end:long>>, entities array<string>, names array<struct<name:string,start:long,end:long>>"
+    schema = "doc_id long, text_key binary, spans array<struct<kind:string,start:long,end:long>>, entities array<string>, names array<struct<name:string,start:long,end:long>>"
     found = docs.select("doc_id", "text").mapInPandas(_scan, schema)
-    # A text's names and entities tell different texts apart well enough to count them.
-    rows = saved(found.withColumns({"row": F.monotonically_increasing_id(), "text_key": F.xxhash64("names", "spans")}), "personal-data")
+    rows = saved(found.withColumn("row", F.monotonically_increasing_id()), "personal-data")
     pairs = revealing_names(rows, share, least_texts)
     with_entity = rows.select("row", F.explode("entities").alias("entity")).join(pairs, "entity").select("row", "name").distinct()
     named = rows.where("size(entities) > 0").select("row", F.explode("names").alias("n")).select("row", "n.*")
