@@ -18,6 +18,7 @@ step after a failure changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import uuid
 
@@ -25,7 +26,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockflow.functions import date_lit
 from dockflow.operators.system import status_report
 from dockflow.schemas import STATION_STATUS, STATIONS, STATUS_REPORT, TRIPS, conform
 from dockflow.session import use_wall_clock
@@ -41,6 +41,7 @@ QUARANTINE = T.StructType(
 )
 # Closed dates are rewritten into files of about this size.
 TARGET_FILE_BYTES = 256 * 1024 * 1024
+COMPACTED = "compacted-"
 
 
 def _path(root: str, table: str) -> str:
@@ -54,7 +55,7 @@ def with_stamp_date(df: DataFrame) -> DataFrame:
 def read_facts(spark: SparkSession, root: str) -> DataFrame:
     """Stored facts with their partition column ``stamp_date``."""
     schema = T.StructType(STATION_STATUS.fields + [DATE_FIELD])
-    return spark.read.schema(schema).parquet(_path(root, "station_status"))
+    return _read_current(spark, _path(root, "station_status"), schema, "stamp_date")
 
 
 def read_stations(spark: SparkSession, root: str) -> DataFrame:
@@ -63,13 +64,13 @@ def read_stations(spark: SparkSession, root: str) -> DataFrame:
 
 def read_report(spark: SparkSession, root: str) -> DataFrame:
     schema = T.StructType(STATUS_REPORT.fields + [DATE_FIELD])
-    return spark.read.schema(schema).parquet(_path(root, "status_report"))
+    return _read_current(spark, _path(root, "status_report"), schema, "stamp_date")
 
 
 def read_trips(spark: SparkSession, root: str) -> DataFrame:
     """Stored trips with their partition column ``start_date``."""
     schema = T.StructType(TRIPS.fields + [T.StructField("start_date", T.DateType())])
-    return spark.read.schema(schema).parquet(_path(root, "trips"))
+    return _read_current(spark, _path(root, "trips"), schema, "start_date")
 
 
 def append_trips(trips: DataFrame, root: str) -> None:
@@ -180,22 +181,38 @@ def _data_files(fs, dir_path) -> list:
     ]
 
 
-def _finish_interrupted_swaps(spark: SparkSession, table_path: str, part: str) -> None:
-    """Move completed rewrites into place whose swap was interrupted."""
-    fs, _ = _fs(spark, table_path)
-    jvm = spark.sparkContext._jvm
-    staging_root = jvm.org.apache.hadoop.fs.Path(f"{table_path}/_compaction")
-    if not fs.exists(staging_root):
-        return
-    live = _date_dirs(spark, table_path, part)
-    for run in fs.listStatus(staging_root):
-        # A rewrite is usable only if its job committed.
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(run.getPath(), "_SUCCESS")):
-            continue
-        for child in fs.listStatus(run.getPath()):
-            name = child.getPath().getName()
-            if name.startswith(f"{part}=") and name.split("=", 1)[1] not in live:
-                fs.rename(child.getPath(), jvm.org.apache.hadoop.fs.Path(f"{table_path}/{name}"))
+def _compactions(spark: SparkSession, table_path: str) -> tuple[list[str], dict[str, list[str]]]:
+    """Runs whose files count, and the files that each not yet retired run replaced, as ``date/name``."""
+    fs, folder = _fs(spark, f"{table_path}/_compaction")
+    committed, replaced = [], {}
+    for status in fs.listStatus(folder) if fs.exists(folder) else []:
+        run, _, state = status.getPath().getName().partition(".")
+        if state in ("json", "retired"):
+            committed.append(run)
+        if state == "json":
+            stream = fs.open(status.getPath())
+            replaced[run] = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            stream.close()
+    return committed, replaced
+
+
+def _is_finished(name: str, committed: list[str]) -> bool:
+    """Whether a data file is none of an unfinished compaction."""
+    return not name.startswith(COMPACTED) or name[len(COMPACTED) :].split("-")[0] in committed
+
+
+def _read_current(spark: SparkSession, table_path: str, schema: T.StructType, part: str) -> DataFrame:
+    """The table without replaced files and files of unfinished compactions."""
+    rows = spark.read.schema(schema).parquet(table_path)
+    fs, folder = _fs(spark, f"{table_path}/_compaction")
+    if not fs.exists(folder):
+        return rows
+    committed, replaced = _compactions(spark, table_path)
+    name = F.col("_metadata.file_name")
+    run = F.substring_index(F.substring(name, len(COMPACTED) + 1, 64), "-", 1)
+    finished = ~name.startswith(COMPACTED) | run.isin(committed)
+    gone = F.concat_ws("/", F.col(part).cast("string"), name).isin([f for files in replaced.values() for f in files])
+    return rows.where(finished & ~gone)
 
 
 # Date-partitioned tables compaction rewrites: partition column and the
@@ -210,50 +227,64 @@ COMPACTED_TABLES = {
 def _compact_table(spark: SparkSession, root: str, table: str, cutoff: str) -> list[str]:
     part, order = COMPACTED_TABLES[table]
     path = _path(root, table)
-    _finish_interrupted_swaps(spark, path, part)
     fs, _ = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    todo: dict[str, object] = {}
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    committed, replaced = _compactions(spark, path)
+    for run, files in replaced.items():
+        for file in files:
+            aside = at(f"{path}/_compaction/{run}/replaced/{part}={file}")
+            fs.mkdirs(aside.getParent())
+            fs.rename(at(f"{path}/{part}={file}"), aside)
+        fs.rename(at(f"{path}/_compaction/{run}.json"), at(f"{path}/_compaction/{run}.retired"))
+    todo: dict[str, list[str]] = {}
     files_needed = 0
     for date, dir_path in sorted(_date_dirs(spark, path, part).items()):
-        if date >= cutoff:
-            continue
-        files = _data_files(fs, dir_path)
-        target = max(1, math.ceil(sum(f.getLen() for f in files) / TARGET_FILE_BYTES))
-        if len(files) > target:
-            todo[date] = dir_path
-            files_needed += target
+        files = [f for f in _data_files(fs, dir_path) if _is_finished(f.getPath().getName(), committed)]
+        if date < cutoff and any(not f.getPath().getName().startswith(COMPACTED) for f in files):
+            todo[date] = [f.getPath().getName() for f in files]
+            files_needed += max(1, math.ceil(sum(f.getLen() for f in files) / TARGET_FILE_BYTES))
     if not todo:
         return []
-    staging = f"{path}/_compaction/{uuid.uuid4().hex}"
-    readers = {"station_status": read_facts, "status_report": read_report, "trips": read_trips}
-    rows = readers[table](spark, root).where(F.col(part).isin([date_lit(dt.date.fromisoformat(d)) for d in todo]))
-    rows.repartitionByRange(files_needed, part, *order).sortWithinPartitions(part, *order).write.partitionBy(
-        part
-    ).parquet(staging)
-    for date, dir_path in todo.items():
-        replaced = jvm.org.apache.hadoop.fs.Path(f"{staging}/replaced/{part}={date}")
-        fs.mkdirs(replaced.getParent())
-        fs.rename(dir_path, replaced)
-        fs.rename(jvm.org.apache.hadoop.fs.Path(f"{staging}/{part}={date}"), dir_path)
+    run = uuid.uuid4().hex
+    staging = f"{path}/_compaction/{run}"
+    # Exactly the listed files are rewritten, so what is appended meanwhile stays as it is.
+    listed = [f"{path}/{part}={date}/{name}" for date, names in todo.items() for name in names]
+    schema = {"station_status": STATION_STATUS, "status_report": STATUS_REPORT, "trips": TRIPS}[table]
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(part, T.DateType())])).option("basePath", path).parquet(*listed)
+    rows.repartitionByRange(files_needed, part, *order).sortWithinPartitions(part, *order).write.partitionBy(part).parquet(staging)
+    for date in todo:
+        for k, file in enumerate(_data_files(fs, at(f"{staging}/{part}={date}"))):
+            fs.rename(file.getPath(), at(f"{path}/{part}={date}/{COMPACTED}{run}-{k:05d}.parquet"))
+    _commit_compaction(fs, at, staging, [f"{date}/{name}" for date, names in todo.items() for name in names])
     return list(todo)
 
 
+def _commit_compaction(fs, at, staging: str, replaced: list[str]) -> None:
+    """Publish a run by one rename: from then on its files count, and those it replaced don't."""
+    record = fs.create(at(f"{staging}/record"))
+    record.write(bytearray(json.dumps(replaced).encode()))
+    record.close()
+    fs.rename(at(f"{staging}/record"), at(f"{staging}.json"))
+
+
 def compact_store(spark: SparkSession, root: str, now) -> list[str]:
     """Rewrite closed dates of the store's tables into few large sorted files.
 
     A date is closed when it is before ``now``'s date, and is rewritten when
-    it holds more files than its size needs (one per ``TARGET_FILE_BYTES``):
-    a stream appends a file per micro-batch. Facts are sorted by llid and
+    it holds files that no compaction wrote. Facts are sorted by llid and
     stamp, report rows by stamp, stored trips by start station and time.
     Each table's closed dates are rewritten by one job: rows are
     range-partitioned on (date, sort order) into as many tasks as the dates
     need files, so a large date is split across tasks and every file holds
-    one sorted slice of one date. Each date is written whole to a staging
-    folder, then swapped in by two renames; the replaced files are kept
-    under ``<table>/_compaction/<run>/replaced``. A run that stops between
-    the renames is finished by the next run. Returns the fact dates
-    rewritten.
+    one sorted slice of one date.
+
+    New files lie beside the old ones, and one record names the files they
+    replace. Readers skip replaced files, and new ones without a record, so
+    they see a date before or after its rewrite, never between; a run that
+    stops early changes nothing. The next run moves replaced files to
+    ``<table>/_compaction/<run>/replaced``, so leave time between runs for
+    queries to end. Only one run may be at work at a time. Returns the fact
+    dates rewritten.
     """
     from dockflow.operators.windows import to_wall_time
 

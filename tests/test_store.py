@@ -5,6 +5,8 @@ from __future__ import annotations
 import collections
 import os
 
+import pytest
+
 import fixture as fx
 from dockflow.plans.ingest import ingest_batch
 from dockflow.schemas import FACT_COLUMNS
@@ -70,8 +72,8 @@ def test_compaction_keeps_every_row_and_is_stable(spark, scratch):
     done = store.compact_store(spark, root, "2024-02-01 00:00:00")
     assert done == ["2024-01-31"]
     assert _facts(spark, root) == before
-    date_dir = os.path.join(root, "station_status", "stamp_date=2024-01-31")
-    assert len([f for f in os.listdir(date_dir) if f.startswith("part-")]) == 1
+    keys = [(r.llid or 0, r.stamp) for r in store.read_facts(spark, root).collect()]
+    assert keys == sorted(keys)
     assert store.compact_store(spark, root, "2024-02-01 00:00:00") == []
     assert _facts(spark, root) == before
 
@@ -85,25 +87,45 @@ def test_open_dates_are_left_alone(spark, scratch):
     assert store.compact_store(spark, root, "2024-01-31 23:00:00") == []
 
 
-def test_interrupted_swap_is_finished(spark, scratch):
+def test_stopped_compactions_change_nothing(spark, scratch, monkeypatch):
     root = os.path.join(scratch, "store")
     store.create_store(spark, root)
-    feed = fx.feed(spark)
-    for name in ("%1100", "%1120"):
-        ingest_batch(spark, feed.where(f"file_name like '{name}'"), root)
+    ingest_batch(spark, fx.feed(spark), root)
     before = _facts(spark, root)
-    store.compact_store(spark, root, "2024-02-01 00:00:00")
-    table = os.path.join(root, "station_status")
-    live = os.path.join(table, "stamp_date=2024-01-31")
-    # Simulate a stop between the two renames: the rewritten date sits in
-    # staging and the live folder is gone.
-    run = os.listdir(os.path.join(table, "_compaction"))[0]
-    staged = os.path.join(table, "_compaction", run, "stamp_date=2024-01-31")
-    os.rename(live, staged)
-    store.compact_store(spark, root, "2024-02-01 00:00:00")
+
+    def stop(*_):
+        raise InterruptedError
+
+    for _ in range(2):
+        with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+            stopped.setattr(store, "_commit_compaction", stop)
+            store.compact_store(spark, root, "2024-02-01 00:00:00")
+        assert _facts(spark, root) == before
+    assert store.compact_store(spark, root, "2024-02-01 00:00:00") == ["2024-01-31"]
     assert _facts(spark, root) == before
 
 
+def test_facts_appended_during_compaction_stay(spark, scratch, monkeypatch):
+    root = os.path.join(scratch, "store")
+    store.create_store(spark, root)
+    feed = fx.feed(spark)
+    ingest_batch(spark, feed.where("file_name like '%1100'"), root)
+    commit = store._commit_compaction
+
+    def append_first(*args):
+        monkeypatch.setattr(store, "_commit_compaction", commit)
+        ingest_batch(spark, feed, root)
+        commit(*args)
+
+    monkeypatch.setattr(store, "_commit_compaction", append_first)
+    store.compact_store(spark, root, "2024-02-01 00:00:00")
+    assert sum(_facts(spark, root).values()) == 13
+    # The late file is taken up by the next run, which also moves replaced files aside.
+    assert store.compact_store(spark, root, "2024-02-01 00:00:00") == ["2024-01-31"]
+    assert store.compact_store(spark, root, "2024-02-01 00:00:00") == []
+    assert sum(_facts(spark, root).values()) == 13
+
+
 def test_compaction_rewrites_the_report_too(spark, scratch):
     root = os.path.join(scratch, "store")
     store.create_store(spark, root)
@@ -112,6 +134,6 @@ def test_compaction_rewrites_the_report_too(spark, scratch):
         ingest_batch(spark, feed.where(f"file_name like '{name}'"), root)
     before = sorted(tuple(r) for r in store.read_report(spark, root).collect())
     store.compact_store(spark, root, "2024-02-01 00:00:00")
-    report_dir = os.path.join(root, "status_report", "stamp_date=2024-01-31")
-    assert len([f for f in os.listdir(report_dir) if f.startswith("part-")]) == 1
+    stamps = [r.stamp for r in store.read_report(spark, root).collect()]
+    assert stamps == sorted(stamps)
     assert sorted(tuple(r) for r in store.read_report(spark, root).collect()) == before
