@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.functions import parse_feed_time, station_key, to_int
-from dockflow.schemas import FACT_COLUMNS, FEED_ENTRY_TEXTS, FEED_ENVELOPE
+from dockflow.schemas import COORDINATE, FACT_COLUMNS, FEED_ENTRY, FEED_ENTRY_TEXTS, FEED_ENVELOPE
 
 # Quarantine reasons, in the order they are tested.
 BAD_JSON = "bad_json"
@@ -24,6 +24,9 @@ NO_LIST = "no_list"
 BAD_STAMP = "bad_stamp"
 UNKEYABLE = "unkeyable"
 
+# With a mode given, the optimizer doesn't split one parse into one for each field.
+PARSE_WHOLE = {"mode": "PERMISSIVE"}
+
 
 def parse_feed(raw: DataFrame) -> DataFrame:
     """Add validation results to each landed file.
@@ -32,13 +35,15 @@ def parse_feed(raw: DataFrame) -> DataFrame:
     the station list), ``station_list`` (the entries, parsed) and ``reason``
     (why the file is rejected; null when valid). A file is valid when its
     body is a JSON object whose executionTime reads in one of the accepted
-    formats and whose stationBeanList is an array. The body is parsed once
-    into entries; a whole-document key scan catches cut-off documents.
+    formats and whose stationBeanList is an array. An entry of the list that
+    is not an object stays in it as null. Cut-off documents and text after
+    the object are caught by reading the body as the one item of an array.
     """
-    keys = F.json_object_keys(F.col("body"))
-    envelope = F.from_json(F.col("body"), FEED_ENVELOPE)
+    whole = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    keys = F.when(whole, F.json_object_keys(F.col("body")))
+    envelope = F.from_json(F.col("body"), FEED_ENVELOPE, PARSE_WHOLE)
     execution_time = envelope.getField("executionTime")
-    station_list = envelope.getField("stationBeanList")
+    station_list = F.transform(envelope.getField("stationBeanList"), lambda e: F.from_json(e, FEED_ENTRY, PARSE_WHOLE))
     entries = F.when(station_list.isNotNull(), F.size(station_list))
     stamp = parse_feed_time(execution_time)
     reason = (
@@ -70,10 +75,11 @@ def decode_feed(raw: DataFrame) -> DataFrame:
 
 
 def _entry_fields(e: Column) -> list[Column]:
+    latitude, longitude = (e.getField(name).try_cast(COORDINATE) for name in ("latitude", "longitude"))
     return [
-        e.getField("latitude").alias("latitude_decimal"),
-        e.getField("longitude").alias("longitude_decimal"),
-        station_key(e.getField("latitude"), e.getField("longitude")).alias("llid"),
+        latitude.alias("latitude_decimal"),
+        longitude.alias("longitude_decimal"),
+        station_key(latitude, longitude).alias("llid"),
         e.getField("id").try_cast("long").alias("id"),
         to_int(e.getField("availableDocks")).alias("availableDocks"),
         to_int(e.getField("totalDocks")).alias("totalDocks"),
@@ -131,7 +137,7 @@ def entry_facts(entries: DataFrame) -> DataFrame:
 
 
 def _unkeyable(e: Column) -> Column:
-    return station_key(e.getField("latitude"), e.getField("longitude")).isNull()
+    return station_key(*(e.getField(name).try_cast(COORDINATE) for name in ("latitude", "longitude"))).isNull()
 
 
 def has_unkeyable_entry(station_list: Column) -> Column:
@@ -153,7 +159,7 @@ def quarantine_feed(parsed: DataFrame) -> DataFrame:
     flagged = parsed.where(F.col("reason").isNull() & has_unkeyable_entry(F.col("station_list")))
     zipped = F.arrays_zip(
         F.col("station_list").alias("e"),
-        F.from_json(F.col("body"), FEED_ENTRY_TEXTS).getField("stationBeanList").alias("text"),
+        F.from_json(F.col("body"), FEED_ENTRY_TEXTS, PARSE_WHOLE).getField("stationBeanList").alias("text"),
     )
     entries = flagged.select("file_name", "landed_at", F.posexplode(zipped).alias("pos", "z"))
     unkeyable = entries.where(F.col("z.e").isNull() | _unkeyable(F.col("z.e"))).select(

@@ -146,20 +146,16 @@ _ENTRY_TEXT_FIELDS = [
 ]
 COORDINATE = T.DecimalType(38, 18)
 FEED_ENTRY = T.StructType(
-    [T.StructField(name, T.StringType()) for name in _ENTRY_TEXT_FIELDS]
-    + [
-        T.StructField("latitude", COORDINATE),
-        T.StructField("longitude", COORDINATE),
-    ]
+    [T.StructField(name, T.StringType()) for name in [*_ENTRY_TEXT_FIELDS, "latitude", "longitude"]]
 )
 
-# Envelope of a feed document: the stamp as raw text and the station list
-# parsed straight into entries. A list that is absent, null or not an array
-# parses as null; an entry that is not an object parses as null.
+# Envelope of a feed document: the stamp and each station entry as text. A
+# list that is absent, null or not an array parses as null; entries are parsed
+# one by one, so one that is not an object costs no other.
 FEED_ENVELOPE = T.StructType(
     [
         T.StructField("executionTime", T.StringType()),
-        T.StructField("stationBeanList", T.ArrayType(FEED_ENTRY)),
+        T.StructField("stationBeanList", T.ArrayType(T.StringType())),
     ]
 )
 

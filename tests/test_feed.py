@@ -38,6 +38,8 @@ DOCS = {
     "no-list": json.dumps({"executionTime": "2024-03-22 00:00:44"}),
     "list-text": json.dumps({"executionTime": "2024-03-22 00:00:44", "stationBeanList": "none"}),
     "bad-stamp": json.dumps({"executionTime": "N/A", "stationBeanList": [_entry()]}),
+    "trailing-text": json.dumps({"executionTime": "2024-03-15 02:00:00", "stationBeanList": [_entry()]}) + " junk",
+    "odd-entry": json.dumps({"executionTime": "2024-03-15 02:00:00", "stationBeanList": [_entry(), 7, _entry(latitude="4,0.7")]}),
     "entries": json.dumps({"executionTime": "2024-03-15 02:00:00", "stationBeanList": [
         _entry(availableBikes="7"),
         _entry(latitude=40.71234567, longitude=73.1),
@@ -113,9 +115,9 @@ def test_quarantine_reasons_and_payloads(raw):
     entries = {(r["file_name"], r["pos"]): r["payload"] for r in rows if r["pos"] is not None}
     doc = json.loads(DOCS["entries"])["stationBeanList"]
     want = {("entries", i) for i, e in enumerate(doc) if reference_key(e["latitude"], e["longitude"]) is None}
-    assert set(entries) == want
+    assert set(entries) == want | {("odd-entry", 1), ("odd-entry", 2)}
     for (name, pos), payload in entries.items():
-        assert json.loads(payload) == doc[pos]
+        assert json.loads(payload) == json.loads(DOCS[name])["stationBeanList"][pos]
 
 
 def test_entries_keys_and_casts(raw):
