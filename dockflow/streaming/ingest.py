@@ -197,50 +197,27 @@ def _first_file(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
     yield best[["file_name", "stamp", "landed_at"]]
 
 
-def _first_file_expiring(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """``_first_file`` whose flag expires once the watermark passes the stamp.
-
-    Rows older than the watermark never reach here, so an expired stamp
-    cannot come back.
-    """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    seen = state.exists
-    yield from _first_file(key, batches, state)
-    if not seen and state.exists:
-        state.setTimeoutTimestamp(int(pd.Timestamp(key[0]).value // 1_000_000))
-
-
 # Ship this module's per-group functions to Python workers by value: they
 # only need pandas, so workers do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def dedup_snapshots(feed: DataFrame, watermark: str | None = None) -> DataFrame:
+def dedup_snapshots(feed: DataFrame) -> DataFrame:
     """Streaming dedup of valid feed files by snapshot stamp.
 
     State is one flag per stamp seen, kept by Spark's state store and
-    checkpointed. Without ``watermark`` a late file with an unseen stamp is
-    always kept and the state grows by one small entry per snapshot. With a
-    watermark such as ``"1 day"``, a stamp's flag is dropped once the
-    watermark passes it, bounding the state, and files older than the
-    watermark are dropped: an opt-in trade for very long-running streams.
+    checkpointed. A late file with an unseen stamp is always kept, however
+    late; the state grows by one small entry per snapshot.
     """
     valid = parse_feed(feed).where(F.col("reason").isNull()).select("file_name", "stamp", "landed_at")
-    if watermark is None:
-        return valid.groupBy("stamp").applyInPandasWithState(
-            _first_file, DEDUP_OUTPUT, DEDUP_STATE, "append", GroupStateTimeout.NoTimeout
-        )
-    return valid.withWatermark("stamp", watermark).groupBy("stamp").applyInPandasWithState(
-        _first_file_expiring, DEDUP_OUTPUT, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    return valid.groupBy("stamp").applyInPandasWithState(
+        _first_file, DEDUP_OUTPUT, DEDUP_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 
 def stream_dedup(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                 trigger: str = ONE_MINUTE, max_files_per_trigger: int | None = None,
-                 watermark: str | None = None) -> StreamingQuery:
+                 trigger: str = ONE_MINUTE, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Write the first landed file of every snapshot stamp to Parquet at ``out``."""
     use_wall_clock(spark)
-    deduped = dedup_snapshots(read_feed_stream(spark, landing, max_files_per_trigger), watermark)
+    deduped = dedup_snapshots(read_feed_stream(spark, landing, max_files_per_trigger))
     return _start(deduped.writeStream.format("parquet").option("path", out), checkpoint, trigger)

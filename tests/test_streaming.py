@@ -51,26 +51,3 @@ def test_dedup_keeps_the_first_landed_copy_across_batches(spark, scratch):
     stream_dedup(spark, landing, out, checkpoint, trigger="availableNow").awaitTermination()
     got = sorted((r["stamp"], r["file_name"]) for r in spark.read.parquet(out).collect())
     assert got == [(fx.at("11:20"), "copy-a"), (fx.at("11:40"), "other")]
-
-
-def test_dedup_with_a_watermark_drops_only_what_it_must(spark, scratch):
-    landing = os.path.join(scratch, "landing")
-    os.makedirs(landing)
-    out = os.path.join(scratch, "dedup")
-    checkpoint = os.path.join(scratch, "checkpoint")
-
-    def run():
-        stream_dedup(spark, landing, out, checkpoint, trigger="availableNow", watermark="1 hour").awaitTermination()
-
-    _land(landing, "first-1100", fx.document("11:00"), fx.at("11:01"))
-    run()
-    _land(landing, "copy-1100", fx.document("11:00"), fx.at("11:30"))
-    _land(landing, "first-1140", fx.document("11:40"), fx.at("11:41"))
-    run()
-    # The watermark now trails 11:40 by an hour: 11:20 is still accepted,
-    # a 09:00 snapshot is older than the watermark and is dropped.
-    _land(landing, "late-1120", fx.document("11:20"), fx.at("12:00"))
-    _land(landing, "stale-0900", fx.document("11:00").replace("11:00:00 AM", "09:00:00 AM"), fx.at("12:01"))
-    run()
-    got = sorted((r["stamp"], r["file_name"]) for r in spark.read.parquet(out).collect())
-    assert got == [(fx.at("11:00"), "first-1100"), (fx.at("11:20"), "late-1120"), (fx.at("11:40"), "first-1140")]
