@@ -54,6 +54,9 @@ def job_kwargs(fn: Callable, args: argparse.Namespace) -> dict:
     return {k: v for k, v in given.items() if v is not None and k in accepted}
 
 
+SHOWN_ROWS = 50
+
+
 def main(argv: list[str] | None = None) -> int:
     args = parse_args(sys.argv[1:] if argv is None else argv)
     known = available_jobs()
@@ -69,7 +72,8 @@ def main(argv: list[str] | None = None) -> int:
     fn = known[args.job]
     result = fn(spark, args.src, **job_kwargs(fn, args))
     if not args.out or args.format == "show":
-        result.show(50, truncate=False)
+        result.show(SHOWN_ROWS, truncate=False)
+        print(f"At most {SHOWN_ROWS} rows are shown; --out writes them all.")
     else:
         writer = result.write.mode("errorifexists")
         if args.format == "csv":

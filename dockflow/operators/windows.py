@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.functions import date_lit, wall_lit
@@ -81,6 +81,28 @@ def resolve_range(now, start=None, end=None) -> TimeRange:
     return TimeRange(range_end, hours)
 
 
+def request_ranges(requests: DataFrame) -> DataFrame:
+    """The range each station-page request reads, by the rules of ``resolve_range``.
+
+    ``requests`` has request_id, requested_at (its "now") and the bounds as
+    text, starttime and endtime: a date with or without a time of day. Null
+    is not given, blank is now; any other text gives null range_end and hours.
+    """
+    now = F.col("requested_at")
+
+    def bound(name: str) -> Column:
+        read = F.when(F.col(name).rlike(r"^\d{4}-\d\d-\d\d( \d\d:\d\d(:\d\d)?)?$"), F.col(name).try_cast("timestamp"))
+        return F.when(F.trim(name) == "", now).otherwise(read)
+
+    read = requests.withColumns({"s": bound("starttime"), "e": F.when(F.col("endtime").isNull(), now).otherwise(bound("endtime"))})
+    unread = (F.col("starttime").isNotNull() & F.col("s").isNull()) | F.col("e").isNull()
+    recent = (F.col("starttime").isNull() & F.col("endtime").isNull()) | (F.col("e") > now)
+    minute = F.date_trunc("minute", "e")
+    between = F.floor(F.abs(F.unix_seconds("e") - F.unix_seconds("s")) / 3600)
+    hours = F.when(recent | F.col("s").isNull() | (F.date_trunc("minute", "s") == minute), DEFAULT_RANGE_HOURS).otherwise(F.least(between, F.lit(MAX_RANGE_HOURS)))
+    return read.select("request_id", F.when(~unread, F.when(recent, now).otherwise(minute)).alias("range_end"), F.when(~unread, hours).cast("int").alias("hours"))
+
+
 # Date partition column of each time column in the store. End times have
 # none: a ride may end days after it starts, or (in dirty data) before.
 DATE_PARTITIONS = {"stamp": "stamp_date", "starttime": "start_date"}

@@ -38,13 +38,14 @@ from dockflow.operators.windows import (
     TimeRange,
     downsample,
     downsample_step,
+    request_ranges,
     resolve_range,
     to_wall_time,
     trailing_window,
 )
 from dockflow.plans.ingest import ingest_batch
 from dockflow.functions import wall_text
-from dockflow.session import new_run_dir, use_wall_clock, wall_times
+from dockflow.session import new_run_dir, table_path, use_wall_clock, wall_times
 from dockflow.sources import export, store
 from dockflow.schemas import TRIPS
 from dockflow.sources.tables import load_table
@@ -124,6 +125,12 @@ def station_range(now: dt.datetime, start=None, end=None) -> TimeRange:
     return resolve_range(now, start, end)
 
 
+def resolve_range_job(spark: SparkSession, src: str) -> DataFrame:
+    """The range that each station-page request reads."""
+    use_wall_clock(spark)
+    return request_ranges(spark.read.parquet(table_path(src, "page_requests")))
+
+
 # --- system dashboard ---------------------------------------------------------
 
 def status_report_job(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
@@ -263,11 +270,9 @@ def station_meta_job(spark: SparkSession, src: str, llids=None) -> DataFrame:
 
 
 def station_name_job(spark: SparkSession, src: str, llids=None) -> DataFrame:
-    """Registered names of stations; by default of every key seen in the facts."""
-    status = status_table(spark, src)
-    if llids is None:
-        llids = status.select("llid").where(F.col("llid").isNotNull())
-    return station_ops.station_name(spark, stations_table(spark, src), llids)
+    """Registered names of stations; by default of every registered one."""
+    stations = stations_table(spark, src)
+    return station_ops.station_name(spark, stations, stations.select("llid") if llids is None else llids)
 
 
 def station_pattern_job(spark: SparkSession, src: str, now=None, llids=None, days: int = PATTERN_DAYS) -> DataFrame:
@@ -413,7 +418,8 @@ def refreshed_board(spark, src, before, after, include_new):
     stations = stations_table(spark, src)
     if before is None or after is None:
         report = report_table(spark, src)
-        before, after = two_latest_stamps(report if report is not None else status)
+        previous, latest = two_latest_stamps(report if report is not None else status)
+        before, after = before or previous, after or latest
     previous = board_ops.station_board(status, stations, to_wall_time(before))
     current = board_ops.station_board(status, stations, to_wall_time(after))
     return board_ops.refresh_board(previous, current, include_new)

@@ -292,9 +292,7 @@ SELECT f.llid, s.stationName,
 FROM facts f JOIN stations s ON f.llid = s.llid
 GROUP BY f.llid, s.stationName"""
 
-STATION_NAME = """SELECT r.llid, s.stationName
-FROM (SELECT DISTINCT llid FROM station_status WHERE llid IS NOT NULL) r
-LEFT JOIN stations s ON r.llid = s.llid"""
+STATION_NAME = "SELECT llid, stationName FROM stations"
 
 STATION_PATTERN = f"WITH {_FACTS}, {_PATTERN} SELECT * FROM pattern"
 

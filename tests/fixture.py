@@ -17,7 +17,7 @@ from dockflow.schemas import FEED_FILES, TRIPS
 NOW = dt.datetime(2024, 1, 31, 12, 0, 0)
 
 STATIONS = {
-    "A": (72, "W 52 St & 11 Av", 40.76727216, -73.99392888, 4076773994),
+    "A": (64, "Quarry Rd & 3 Av", 40.7671, -73.9942, 4076773994),
     "B": (80, "Harbor, North", 40.71, -74.01, 4071074010),
     "C": (90, "Future Plaza", 40.72, -73.98, 4072073980),
     "D": (95, "Depot", 40.7305, -73.9905, 4073173991),

@@ -22,13 +22,13 @@ def test_mean_rounds_half_away_from_zero_exactly(spark):
 def test_labels_and_slugs(spark):
     # Made-up station names, one with a character outside the basic plane.
     df = spark.createDataFrame(
-        [("Available_Bikes", 29.0, "W 52 St & 11 Av"), ("avgDocks", 6.5, "Café 🚲 Sq"),
+        [("Available_Bikes", 29.0, "Quarry Rd & 3 Av"), ("avgDocks", 6.5, "Café 🚲 Sq"),
          ("Null_Docks_x", -1.0, "a-b_c.d")],
         "name string, number double, station string",
     )
     rows = df.select(series_title("name"), plain_number(F.col("number")), file_slug(F.col("station"))).collect()
     assert [tuple(r) for r in rows] == [
-        ("Available Bikes", "29", "W_52_St___11_Av"),
+        ("Available Bikes", "29", "Quarry_Rd___3_Av"),
         ("avgDocks", "6.5", "Caf____Sq"),
         ("Null Docks_x", "-1", "a-b_c_d"),
     ]

@@ -26,7 +26,7 @@ def test_ingest_loads_thirteen_facts_and_four_stations(spark, loaded):
     assert store.read_facts(spark, root).count() == 13
     registered = {r["llid"]: r["stationName"] for r in store.read_stations(spark, root).collect()}
     assert registered == {
-        fx.LLID["A"]: "W 52 St & 11 Av",
+        fx.LLID["A"]: "Quarry Rd & 3 Av",
         fx.LLID["B"]: "Harbor, North",
         fx.LLID["C"]: "Future Plaza",
         fx.LLID["D"]: "Depot",
@@ -71,7 +71,7 @@ def test_overview_counts_and_idle(spark, loaded):
     ranked = overview.rank_by_activity(ov).orderBy("rank").collect()
     assert [r["id"] for r in ranked] == [fx.LLID["B"], fx.LLID["C"], fx.LLID["A"], fx.LLID["D"]]
     labels = {r["id"]: (r["idle"], r["label"]) for r in overview.station_idle_list(ov).collect()}
-    assert labels[fx.LLID["A"]] == (False, "W 52 St & 11 Av (37, 30)")
+    assert labels[fx.LLID["A"]] == (False, "Quarry Rd & 3 Av (37, 30)")
     assert labels[fx.LLID["B"]] == (True, "Harbor, North (0, 0)")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from dockflow.operators import windows
 from dockflow.operators.windows import TimeRange, downsample_step, resolve_range
 
 NOW = dt.datetime(2024, 3, 18, 12, 30, 45)
@@ -71,3 +72,16 @@ def test_window_literals_do_not_depend_on_the_process_zone(spark):
         os.environ["TZ"] = saved or "UTC"
         time.tzset()
     assert before == again == 1
+
+
+def test_request_ranges_follow_the_page_rules(spark):
+    now = dt.datetime(2024, 3, 5, 12, 30, 9, tzinfo=dt.timezone.utc)
+    bounds = [None, "", "  ", "2024-03-05", "2024-03-05 10:15", "2024-03-05 10:15:40", "2024-03-05 11:14", "2023-01-01", "2024-03-06"]
+    pairs = [(s, e) for s in bounds for e in bounds]
+    unread = [("undefined", None), (None, "2024-02-31"), ("2024-03-05T10", "2024-03-05")]
+    table = spark.createDataFrame([(i, now, s, e) for i, (s, e) in enumerate(pairs + unread)], "request_id long, requested_at timestamp, starttime string, endtime string")
+    found = {r.request_id: (r.end, r.hours) for r in windows.request_ranges(table).selectExpr("request_id", "cast(range_end as string) as end", "hours").collect()}
+    for i, (s, e) in enumerate(pairs):
+        want = windows.resolve_range("2024-03-05 12:30:09", s if s is None else s.strip(), e if e is None else e.strip())
+        assert found[i] == (str(want.end), want.hours), (s, e)
+    assert all(found[len(pairs) + k] == (None, None) for k in range(3))
