@@ -2,8 +2,9 @@
 
 A byte-level BPE tokenizer first splits a text into pre-tokens (words,
 numbers, signs, white space) and then cuts each pre-token into pieces on its
-own. So each distinct pre-token of the corpus is cut once, its number of
-pieces is joined to the documents that use it, and the products are summed.
+own. So the pre-tokens of each document are counted, equal ones of the whole
+corpus are brought together and cut once, and the products of pieces and
+counts are summed by document. No ids are ever kept.
 """
 
 from __future__ import annotations
@@ -19,10 +20,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.llm.storage import saved
 from dockflow.llm.words import slices, text_bytes
 
 SLICE_BYTES = 6_000_000
+SLICE_ROWS = 1 << 15
+COMMON = 16
+"""A pre-token that more documents of a slice share is cut there and then, so that no task has to gather every use of a common word."""
 
 #: Letters, numbers and spaces of these ranges never changed between Unicode
 #: versions; a text with any other character is split by the tokenizer itself.
@@ -80,48 +83,94 @@ def _loaded(definition: str):
     return tokenizer
 
 
-_USES = pa.schema([("pre_token", pa.string()), ("part", pa.int64()), ("uses", pa.list_(pa.int64()))])
+_USES = pa.schema([("pre_token", pa.string()), ("part", pa.int64()), ("uses", pa.binary())])
+_SUMS = pa.schema([("part", pa.int64()), ("place", pa.int64()), ("id", pa.int64()), ("n_bytes", pa.int64()), ("n_tokens", pa.int64())])
+_USE = np.dtype([("place", "<u2"), ("times", "<u4")])
+_DOCUMENT = np.dtype([("id", "<i8"), ("has_id", "?"), ("n_bytes", "<i8"), ("n_tokens", "<i8")])
+
+
+def _pieces(tokenizer, pre_tokens: pa.Array) -> np.ndarray:
+    return np.array([len(c) for c in tokenizer.encode_batch_fast(pre_tokens.to_pylist(), add_special_tokens=False)], np.int64)
+
+
+def _packed(records: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Runs of ``records``, which begin at ``starts`` and the last of which ends there, as one binary value each."""
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer((starts * records.itemsize).astype(np.int32)), pa.py_buffer(records.tobytes())])
 
 
 def _document_uses(definition: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per slice of documents and pre-token: the documents (upper 32 bits) and how often each has it.
+    """Per slice of documents and pre-token: which documents have it, and how often.
 
-    One more row of each slice, without a pre-token, lists its documents'
-    ids and byte sizes in turn.
+    One more row of each slice, without a pre-token, holds its documents'
+    ids, byte sizes and tokens from common pre-tokens.
     """
 
     def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, part = pre_token_splitter(_loaded(definition)), TaskContext.get().partitionId() << 32
-        for batch in batches:
+        tokenizer, part = _loaded(definition), TaskContext.get().partitionId() << 32
+        split = pre_token_splitter(tokenizer)
+        for batch in (b.slice(k, SLICE_ROWS) for b in batches for k in range(0, len(b), SLICE_ROWS)):
             ids, texts = batch.column(0), batch.column(1)
             _, offsets = text_bytes(texts)
             for first, last in slices(offsets, SLICE_BYTES):
                 count, part = last - first, part + 1
-                sizes = pa.array(np.diff(offsets[first : last + 1]))
-                listed = pa.array([[v for pair in zip(ids[first:last].to_pylist(), sizes.to_pylist(), strict=True) for v in pair]], pa.list_(pa.int64()))
-                yield pa.record_batch([pa.array([None], pa.string()), pa.array([part]), listed], schema=_USES)
                 found = [split(t or "") for t in texts[first:last].to_pylist()]
                 document = np.repeat(np.arange(count), [len(f) for f in found])
-                if not len(document):
-                    continue
                 coded = pa.array([t for f in found for t in f], pa.string()).dictionary_encode()
                 del found
                 pairs, times = np.unique(coded.indices.to_numpy().astype(np.int64) * count + document, return_counts=True)
-                starts = np.searchsorted(pairs, np.arange(len(coded.dictionary) + 1) * count)
-                lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array((pairs % count << 32) + times))
-                yield pa.record_batch([coded.dictionary, pa.array(np.full(len(lists), part)), lists], schema=_USES)
+                word, place = pairs // count, pairs % count
+                shared = np.bincount(word, minlength=len(coded.dictionary))
+                common = shared > COMMON
+                pieces = np.zeros(len(common), np.int64)
+                pieces[common] = _pieces(tokenizer, coded.dictionary.filter(pa.array(common)))
+
+                documents = np.zeros(count, _DOCUMENT)
+                documents["id"] = ids[first:last].fill_null(0).to_numpy()
+                documents["has_id"] = ids[first:last].is_valid().to_numpy(zero_copy_only=False)
+                documents["n_bytes"] = np.diff(offsets[first : last + 1])
+                np.add.at(documents["n_tokens"], place, pieces[word] * times)
+                yield pa.record_batch([pa.array([None], pa.string()), pa.array([part]), pa.array([documents.tobytes()])], schema=_USES)
+
+                rare = ~common[word]
+                records = np.zeros(int(rare.sum()), _USE)
+                records["place"], records["times"] = place[rare], times[rare]
+                lists = _packed(records, np.append(0, np.cumsum(shared[~common])))
+                yield pa.record_batch([coded.dictionary.filter(pa.array(~common)), pa.array(np.full(len(lists), part)), lists], schema=_USES)
 
     return uses
 
 
-def _piece_counts(definition: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _document_sums(definition: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cut each pre-token once and deal its pieces out to the documents that use it.
+
+    Rows come sorted by pre-token, so equal ones are met together; only one
+    that spans two batches is cut again.
+    """
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _loaded(definition)
         for batch in batches:
-            cut = tokenizer.encode_batch_fast(batch.column(0).to_pylist(), add_special_tokens=False)
-            yield pa.record_batch([batch.column(0), pa.array([len(c) for c in cut], pa.int64())], ["pre_token", "pieces"])
-
-    return counts
+            listed = batch.filter(batch.column(0).is_null())
+            for part, packed in zip(listed.column(1), listed.column(2), strict=True):
+                documents = np.frombuffer(packed.as_py(), _DOCUMENT)
+                ids = pa.array(documents["id"], mask=~documents["has_id"])
+                columns = [np.full(len(documents), part.as_py()), np.arange(len(documents)), ids, documents["n_bytes"].copy(), documents["n_tokens"].copy()]
+                yield pa.record_batch([pa.array(c) for c in columns], schema=_SUMS)
+
+            used = batch.filter(batch.column(0).is_valid())
+            if not len(used):
+                continue
+            coded = used.column(0).dictionary_encode()
+            packed = used.column(2).to_pylist()
+            row = np.repeat(np.arange(len(packed)), [len(p) // _USE.itemsize for p in packed])
+            records = np.frombuffer(b"".join(packed), _USE)
+            tokens = _pieces(tokenizer, coded.dictionary)[coded.indices.to_numpy()][row] * records["times"]
+            key = pa.table({"part": used.column(1).to_numpy()[row], "place": records["place"].astype(np.int64), "n_tokens": tokens})
+            total = key.group_by(["part", "place"]).aggregate([("n_tokens", "sum")])
+            none = pa.nulls(len(total), pa.int64())
+            yield from pa.table([total["part"], total["place"], none, none, total["n_tokens_sum"]], schema=_SUMS).to_batches()
+
+    return sums
 
 
 def token_counts(docs: DataFrame, tokenizer_json: str, limit: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -130,22 +179,12 @@ def token_counts(docs: DataFrame, tokenizer_json: str, limit: int, id_column: st
     ``tokenizer_json`` is the definition of a byte-level BPE tokenizer, as
     its file holds it. No begin or end tokens are added. A null text counts
     as empty, with 0 tokens; repeated rows and null ids are counted row by
-    row; other columns are not read.
+    row; other columns are not read. Rows are told apart by their place in
+    ``docs``, so pass a stored table, which a repeated task reads alike.
     """
     table = docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
-    uses = saved(table.mapInArrow(_document_uses(tokenizer_json), "pre_token string, part long, uses array<long>"), "token-counts")
-    used = uses.where("pre_token is not null")
-    pieces = used.select("pre_token").distinct().mapInArrow(_piece_counts(tokenizer_json), "pre_token string, pieces long")
-    totals = (
-        used.join(pieces, "pre_token")
-        .select("part", "pieces", F.explode("uses").alias("use"))
-        .groupBy("part", F.shiftright("use", 32).alias("place"))
-        .agg(F.sum(F.expr("pieces * (use & 4294967295)")).alias("n_tokens"))
-    )
-    listed = uses.where("pre_token is null").select(
-        "part", F.posexplode(F.expr("transform(sequence(0, size(uses) div 2 - 1), i -> struct(uses[2 * i] as id, uses[2 * i + 1] as n_bytes))")).alias("place", "d")
-    )
-    n_tokens = F.coalesce("n_tokens", F.lit(0))
-    return listed.join(totals, ["part", "place"], "left").select(
-        F.col("d.id").alias(id_column), F.col("d.n_bytes").alias("n_bytes"), n_tokens.alias("n_tokens"), (n_tokens > limit).alias("over_limit")
-    )
+    uses = table.mapInArrow(_document_uses(tokenizer_json), "pre_token string, part long, uses binary")
+    together = uses.repartition(F.coalesce("pre_token", F.col("part").cast("string"))).sortWithinPartitions("pre_token")
+    sums = together.mapInArrow(_document_sums(tokenizer_json), "part long, place long, id long, n_bytes long, n_tokens long")
+    totals = sums.groupBy("part", "place").agg(F.max("id").alias(id_column), F.max("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens"))
+    return totals.select(id_column, "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
