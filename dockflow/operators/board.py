@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions import date_lit, empty_flag, full_flag, wall_lit, wall_text
-from dockflow.operators.joins import small_stations
 from dockflow.session import wall_times
 
 BOARD_COLUMNS = [
@@ -66,7 +65,7 @@ def station_board(status: DataFrame, stations: DataFrame, stamp) -> DataFrame:
         if "stamp_date" in status.columns:
             facts = facts.where(F.col("stamp_date") == date_lit(stamp.date()))
     facts = facts.where(F.col("llid").isNotNull())
-    dim = small_stations(stations.select("llid", "stationName", "latitude", "longitude"))
+    dim = stations.select("llid", "stationName", "latitude", "longitude")
     return facts.join(dim, "llid", "inner").select(
         F.col("llid").alias("id"),
         "stationName",

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockflow.functions import date_lit, null_docks, round_mean_2
-from dockflow.operators.joins import small_stations
 from dockflow.operators.windows import TimeRange, for_stations, range_window, to_wall_time, trailing_days
 
 ACTIVITY_METRICS = ["Available_Docks", "Available_Bikes", "Null_Docks"]
@@ -45,7 +44,7 @@ def station_meta(status: DataFrame, stations: DataFrame, llids=None) -> DataFram
     latest = facts.groupBy("llid").agg(
         F.max_by("totalDocks", F.struct("stamp", "totalDocks")).alias("totalDocks")
     )
-    names = small_stations(stations.select("llid", "stationName"))
+    names = stations.select("llid", "stationName")
     return latest.join(names, "llid", "inner").select(
         "llid", "stationName", F.col("totalDocks").cast("int").alias("totalDocks")
     )
@@ -62,13 +61,13 @@ def station_name(spark: SparkSession, stations: DataFrame, llids) -> DataFrame:
         keys = sorted({int(k) for k in llids if k is not None})
         schema = T.StructType([T.StructField("llid", T.LongType())])
         wanted = spark.createDataFrame([(k,) for k in keys], schema)
-    names = small_stations(stations.select("llid", "stationName"))
+    names = stations.select("llid", "stationName")
     return wanted.join(names, "llid", "left").select("llid", "stationName")
 
 
 def with_station_name(df: DataFrame, stations: DataFrame, col: str = "llid") -> DataFrame:
     """``df`` with the registered ``stationName`` of its ``col``; null if unknown."""
-    names = small_stations(stations.select(F.col("llid").alias("__llid"), "stationName"))
+    names = stations.select(F.col("llid").alias("__llid"), "stationName")
     return df.join(names, F.col(col) == F.col("__llid"), "left").drop("__llid")
 
 

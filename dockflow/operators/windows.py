@@ -149,12 +149,7 @@ def for_stations(df: DataFrame, llids=None, col: str = "llid") -> DataFrame:
     if llids is None:
         return df
     if isinstance(llids, DataFrame):
-        from dockflow.operators.joins import STATIONS_BROADCAST_ROWS, broadcast_if_small
-
         wanted = llids.select(F.col("llid").cast("long").alias("__llid")).distinct()
-        # A requested list is at most the station count; checked, then shipped
-        # to every task so a station holding most rows is never shuffled.
-        wanted = broadcast_if_small(wanted, STATIONS_BROADCAST_ROWS)
         return df.join(wanted, F.col(col) == F.col("__llid"), "left_semi")
     keys = sorted({int(k) for k in llids if k is not None})
     return df.where(F.col(col).isin(keys))

@@ -5,7 +5,8 @@ goes through: validate and decode, pick one file per new snapshot stamp,
 key the entries, then append in a fixed order, each step guarded against
 what is already stored:
 
-1. quarantine: rejected files and unkeyable entries not quarantined yet;
+1. quarantine: rejected files and unkeyable entries of valid ones, loaded
+   or not, that are not quarantined yet;
 2. stations: first sightings of keys not registered yet;
 3. facts: entries of snapshots whose stamp is not stored yet, each
    snapshot wholly inside one file;
@@ -32,18 +33,12 @@ from dockflow.operators.feed import (
     register_stations,
 )
 from dockflow.functions import date_lit, wall_lit, wall_text
-from dockflow.operators.joins import small_stations
 from dockflow.operators.windows import to_wall_time
 from dockflow.operators.system import status_report
 from dockflow.session import shared_dir, use_wall_clock, wall_times
 from dockflow.sources import store
 
 
-# A batch with more new snapshots than this (about 17 hours of a one-minute
-# feed) is a backfill and is written with the bulk layout.
-BULK_SNAPSHOTS = 1000
-
-
 @dataclass
 class IngestResult:
     """What one ingest run appended."""
@@ -97,19 +92,17 @@ def ingest_batch(spark: SparkSession, raw: DataFrame, root: str, by_arrival: boo
     known_q = store.read_quarantine(spark, root)
     if first_day is not None:
         known_q = known_q.where(F.col("landed_date").between(first_day.date(), last_day.date()))
-    rejected = quarantine_feed(parsed.join(chosen, "file_name", "left_semi").unionByName(
-        parsed.where(F.col("reason").isNotNull())
-    ))
+    rejected = quarantine_feed(parsed)
     cond = (rejected["file_name"] == known_q["file_name"]) & rejected["pos"].eqNullSafe(known_q["pos"])
     quarantined = rejected.join(known_q, cond, "left_anti").checkpoint(eager=True)
     store.append_quarantine(quarantined, root)
 
     registered = store.read_stations(spark, root)
-    new_stations = register_stations(entries, small_stations(registered.select("llid"))).checkpoint(eager=True)
+    new_stations = register_stations(entries, registered).checkpoint(eager=True)
     store.append_stations(new_stations, root)
 
     facts = entry_facts(entries)
-    store.append_facts(facts, root, bulk=chosen.count() > BULK_SNAPSHOTS)
+    store.append_facts(facts, root)
 
     reported = store.read_report(spark, root)
     batch_stamps = valid.select("stamp").distinct()

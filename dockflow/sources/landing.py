@@ -24,7 +24,7 @@ def _rows_from_files(df: DataFrame) -> DataFrame:
     )
 
 
-def _empty_files(spark: SparkSession, path: str) -> DataFrame:
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
     """Zero-length files, which Spark's file sources produce no rows for.
 
     Found by listing the folder's file statuses (metadata only, as Spark's
@@ -47,7 +47,7 @@ def _empty_files(spark: SparkSession, path: str) -> DataFrame:
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Read a landing folder of feed documents as a batch."""
     files = _rows_from_files(spark.read.text(path, wholetext=True))
-    return files.unionByName(_empty_files(spark, path))
+    return files.unionByName(empty_files(spark, path))
 
 
 # Files are taken whatever their age: a late file must still load. The
@@ -58,8 +58,8 @@ MAX_FILE_AGE = "36500d"
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a landing folder as a stream, oldest modification time first.
 
-    Zero-length files produce no rows in a streaming file source; they are
-    invalid documents anyway and are skipped.
+    Zero-length files produce no rows in a streaming file source; see
+    ``empty_files``.
     """
     reader = spark.readStream.option("latestFirst", "false").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:

@@ -92,19 +92,16 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(_path(root, "quarantine"))
 
 
-def append_facts(facts: DataFrame, root: str, bulk: bool = False) -> None:
+def append_facts(facts: DataFrame, root: str) -> None:
     """Append facts, each snapshot wholly inside one file.
 
-    Partitioning on ``stamp`` sends all rows of a snapshot to one task, and a
-    task writes one file per date, so a snapshot becomes visible whole or not
-    at all when its file is committed. A batch of a few snapshots is hash
-    partitioned; a ``bulk`` load (a migration or large backfill) is range
-    partitioned on ``(stamp_date, stamp)`` instead, so each task covers a
-    contiguous slice of dates and the files per date stay few, while a
-    stamp is still never split.
+    Range partitioning on ``(stamp_date, stamp)`` sends all rows of a snapshot
+    to one task, and a task writes one file per date, so a snapshot becomes
+    visible whole or not at all when its file is committed. Each task covers
+    a contiguous slice of dates, so the files per date stay few.
     """
     rows = with_stamp_date(conform(facts, STATION_STATUS))
-    spread = rows.repartitionByRange("stamp_date", "stamp") if bulk else rows.repartition("stamp")
+    spread = rows.repartitionByRange("stamp_date", "stamp")
     spread.sortWithinPartitions("stamp_date", "stamp", "llid").write.mode("append").partitionBy(
         "stamp_date"
     ).parquet(_path(root, "station_status"))
@@ -124,6 +121,8 @@ def append_report(report: DataFrame, root: str) -> None:
 def append_quarantine(rows: DataFrame, root: str) -> None:
     """Append quarantined rows, partitioned by the date their file landed.
 
+    A date on which a whole backfill landed is spread over tasks by file name.
+
     ``rows`` carries ``landed_at`` (or ``landed_date``); without either the
     rows land under a null date.
     """
@@ -132,7 +131,7 @@ def append_quarantine(rows: DataFrame, root: str) -> None:
         rows = rows.withColumn("landed_date", landed)
     schema = T.StructType(QUARANTINE.fields + [T.StructField("landed_date", T.DateType())])
     out = conform(rows, schema)
-    out.repartition("landed_date").write.mode("append").partitionBy("landed_date").parquet(
+    out.repartitionByRange("landed_date", "file_name").write.mode("append").partitionBy("landed_date").parquet(
         _path(root, "quarantine")
     )
 
@@ -147,7 +146,7 @@ def create_store(spark: SparkSession, root: str, facts: DataFrame | None = None,
     empty_facts = spark.createDataFrame([], STATION_STATUS)
     facts = empty_facts if facts is None else conform(facts, STATION_STATUS)
     stations = spark.createDataFrame([], STATIONS) if stations is None else stations
-    append_facts(facts, root, bulk=True)
+    append_facts(facts, root)
     append_stations(stations, root)
     append_report(status_report(read_facts(spark, root)), root)
     # An empty table is just its folder: readers pass the schema.

@@ -1,4 +1,4 @@
-"""Typed scans of the tables in a folder of Parquet tables."""
+"""Typed scans of tables in a folder, or of an SQL database."""
 
 from __future__ import annotations
 
@@ -7,13 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from dockflow.schemas import TABLES, conform
 
 
-def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan table ``name`` (``<root>/<name>.parquet``) with its declared types.
+def load_table(spark: SparkSession, root: str, name: str, kind: str = "parquet") -> DataFrame:
+    """Scan table ``name`` (``<root>/<name>.<kind>``) with its declared types.
+
+    ``kind`` is ``parquet``, ``csv`` (with a header line) or ``json`` (one
+    object per line).
 
     Columns are selected and cast to the declared schema, so later column
     pruning and filters reach the Parquet scan unchanged.
     """
-    return conform(spark.read.parquet(f"{root}/{name}.parquet"), TABLES[name])
+    path = f"{root}/{name}.{kind}"
+    if kind == "json":
+        return spark.read.schema(TABLES[name]).json(path)
+    return conform(spark.read.csv(path, header=True) if kind == "csv" else spark.read.parquet(path), TABLES[name])
 
 
 # Column each large table is split on for parallel JDBC reads.

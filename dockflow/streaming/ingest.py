@@ -11,17 +11,12 @@ batch) appends nothing twice, and a stop at any point loses nothing.
 from __future__ import annotations
 
 import datetime as dt
-import sys
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dockflow.functions import date_lit, wall_text
 from dockflow.operators.board import station_board
@@ -29,7 +24,7 @@ from dockflow.operators.feed import parse_feed
 from dockflow.plans.ingest import ingest_batch
 from dockflow.session import use_wall_clock, wall_times
 from dockflow.sources import store
-from dockflow.sources.landing import read_feed_stream
+from dockflow.sources.landing import empty_files, read_feed_stream
 
 ONE_MINUTE = "1 minute"
 
@@ -151,73 +146,40 @@ def stream_ingest(spark: SparkSession, landing: str, root: str, checkpoint: str,
     loads; a stamp already stored drops the file whole. ``trigger`` is a
     processing-time interval (about once a minute by default) or
     ``"availableNow"`` to drain the folder and stop. With ``keep_board``
-    each micro-batch also moves the live board forward.
+    each micro-batch also moves the live board forward. Zero-length files,
+    which the stream source skips, are quarantined with the next micro-batch.
     """
     use_wall_clock(spark)
     feed = read_feed_stream(spark, landing, max_files_per_trigger)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        ingest_batch(session, batch, root, by_arrival=True)
+        ingest_batch(session, batch.unionByName(empty_files(session, landing)), root, by_arrival=True)
         if keep_board:
             update_board(session, root)
 
     return _start(feed.writeStream.foreachBatch(load), checkpoint, trigger)
 
 
-DEDUP_OUTPUT = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("stamp", T.TimestampType()),
-        T.StructField("landed_at", T.TimestampType()),
-    ]
-)
-DEDUP_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
-def _first_file(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the first landed file of a stamp once; later copies emit nothing.
-
-    Keeps a running minimum over the group's Arrow batches, so any number
-    of copies of one snapshot needs memory for one batch only.
-    """
-    seen = state.exists
-    best = None
-    for batch in batches:
-        if seen or not len(batch):
-            continue
-        first = batch.sort_values(["landed_at", "file_name"], kind="stable").head(1)
-        if best is None or (first["landed_at"].iloc[0], first["file_name"].iloc[0]) < (
-            best["landed_at"].iloc[0], best["file_name"].iloc[0]
-        ):
-            best = first
-    if best is None:
-        return
-    state.update((True,))
-    yield best[["file_name", "stamp", "landed_at"]]
-
-
-# Ship this module's per-group functions to Python workers by value: they
-# only need pandas, so workers do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def dedup_snapshots(feed: DataFrame) -> DataFrame:
-    """Streaming dedup of valid feed files by snapshot stamp.
-
-    State is one flag per stamp seen, kept by Spark's state store and
-    checkpointed. A late file with an unseen stamp is always kept, however
-    late; the state grows by one small entry per snapshot.
-    """
-    valid = parse_feed(feed).where(F.col("reason").isNull()).select("file_name", "stamp", "landed_at")
-    return valid.groupBy("stamp").applyInPandasWithState(
-        _first_file, DEDUP_OUTPUT, DEDUP_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def stream_dedup(spark: SparkSession, landing: str, out: str, checkpoint: str,
                  trigger: str = ONE_MINUTE, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Write the first landed file of every snapshot stamp to Parquet at ``out``."""
+    """Write the first landed file of every snapshot stamp to Parquet at ``out``.
+
+    Each micro-batch appends the stamps that ``out`` lacks, so a late file
+    with an unseen stamp is kept however late it is, and a repeated
+    micro-batch adds nothing twice.
+    """
     use_wall_clock(spark)
-    deduped = dedup_snapshots(read_feed_stream(spark, landing, max_files_per_trigger))
-    return _start(deduped.writeStream.format("parquet").option("path", out), checkpoint, trigger)
+    feed = read_feed_stream(spark, landing, max_files_per_trigger)
+
+    def keep_first(batch: DataFrame, batch_id: int) -> None:
+        valid = parse_feed(batch).where(F.col("reason").isNull())
+        first = valid.groupBy("stamp").agg(F.min(F.struct("landed_at", "file_name")).alias("f"))
+        first = first.select("f.file_name", "stamp", "f.landed_at")
+        _, fs, path = _fs(batch.sparkSession, out)
+        if fs.exists(path):
+            seen = batch.sparkSession.read.schema(first.schema).parquet(out).select("stamp")
+            first = first.join(seen, "stamp", "left_anti").select(first.columns)
+        first.write.mode("append").parquet(out)
+
+    return _start(feed.writeStream.foreachBatch(keep_first), checkpoint, trigger)

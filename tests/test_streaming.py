@@ -36,6 +36,18 @@ def test_late_older_snapshot_never_replaces_the_board(spark, scratch):
     assert stamps == {fx.at("11:00"), fx.at("11:40")}
 
 
+def test_stream_quarantines_empty_files_once(spark, scratch):
+    landing, root, checkpoint = (os.path.join(scratch, name) for name in ("landing", "store", "checkpoint"))
+    os.makedirs(landing)
+    store.create_store(spark, root)
+    _land(landing, "station-feed-240131-1101", "", fx.at("11:01"))
+    for minute in ("11:00", "11:40"):
+        _land(landing, f"feed-{minute[-2:]}", fx.document(minute), fx.at(minute))
+        stream_ingest(spark, landing, root, checkpoint, trigger="availableNow").awaitTermination()
+    files = store.read_quarantine(spark, root).where("pos is null").collect()
+    assert [r["file_name"] for r in files] == ["station-feed-240131-1101"]
+
+
 def test_dedup_keeps_the_first_landed_copy_across_batches(spark, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
