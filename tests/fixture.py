@@ -17,7 +17,7 @@ from dockflow.schemas import FEED_FILES, TRIPS
 NOW = dt.datetime(2024, 1, 31, 12, 0, 0)
 
 STATIONS = {
-    "A": (64, "Quarry Rd & 3 Av", 40.7671, -73.9942, 4076773994),
+    "A": (64, "Quarry Rd & 3 Av", 40.6523, -73.9487, 4065273949),
     "B": (80, "Harbor, North", 40.71, -74.01, 4071074010),
     "C": (90, "Future Plaza", 40.72, -73.98, 4072073980),
     "D": (95, "Depot", 40.7305, -73.9905, 4073173991),
@@ -27,10 +27,10 @@ LLID = {k: v[4] for k, v in STATIONS.items()}
 
 # statusKey, totalDocks, availableDocks, availableBikes per snapshot.
 SNAPSHOTS = {
-    "11:00": {"A": (1, 39, 28, 7), "B": (1, 20, 0, 20), "C": (2, 0, 0, 0), "D": (3, 30, 0, 0)},
-    "11:20": {"A": (1, 39, 30, 5), "B": (1, 20, 0, 20), "C": (2, 0, 0, 0), "D": (3, 30, 0, 0)},
+    "11:00": {"A": (1, 44, 33, 6), "B": (1, 20, 0, 20), "C": (2, 0, 0, 0), "D": (3, 30, 0, 0)},
+    "11:20": {"A": (1, 44, 34, 6), "B": (1, 20, 0, 20), "C": (2, 0, 0, 0), "D": (3, 30, 0, 0)},
     "11:40": {
-        "A": (1, 39, 37, 0), "B": (1, 20, 0, 20), "C": (2, 0, 0, 0),
+        "A": (1, 44, 42, 0), "B": (1, 20, 0, 20), "C": (2, 0, 0, 0),
         "D": (1, 30, 10, 20), "E": (1, 10, 6, 5),
     },
 }

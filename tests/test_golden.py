@@ -37,7 +37,7 @@ def test_rounding_tie_rounds_away_from_zero(spark, loaded):
     root, _ = loaded
     keys = {r["llid"] for r in store.read_facts(spark, root).select("llid").distinct().collect()}
     assert 4073173991 in keys
-    assert 4076773994 in keys
+    assert 4065273949 in keys
 
 
 def test_status_report(spark, loaded):
@@ -47,9 +47,9 @@ def test_status_report(spark, loaded):
             "emptyStations", "plannedStations", "inactiveStations"]
     got = {k.strftime("%H:%M"): tuple(r[c] for c in cols) for k, r in rows.items()}
     assert got == {
-        "11:00": (27, 28, 4, 59, 1, 0, 1, 1),
-        "11:20": (25, 30, 4, 59, 1, 0, 1, 1),
-        "11:40": (45, 53, 1, 99, 1, 1, 1, 0),
+        "11:00": (26, 33, 5, 64, 1, 0, 1, 1),
+        "11:20": (26, 34, 4, 64, 1, 0, 1, 1),
+        "11:40": (45, 58, 1, 104, 1, 1, 1, 0),
     }
     assert {r["geo_id"] for r in rows.values()} == {1}
 
@@ -60,7 +60,7 @@ def test_overview_counts_and_idle(spark, loaded):
     ov = overview.station_overview(facts, stations, fx.NOW, hours=1)
     got = {r["id"]: (r["minDocks"], r["maxDocks"], r["diffDocks"], r["status"]) for r in ov.collect()}
     assert got == {
-        fx.LLID["A"]: (30, 37, 7, 1),
+        fx.LLID["A"]: (34, 42, 8, 1),
         fx.LLID["B"]: (0, 0, 0, 1),
         fx.LLID["C"]: (0, 0, 0, 2),
         fx.LLID["D"]: (0, 10, 10, 3),
@@ -71,7 +71,7 @@ def test_overview_counts_and_idle(spark, loaded):
     ranked = overview.rank_by_activity(ov).orderBy("rank").collect()
     assert [r["id"] for r in ranked] == [fx.LLID["B"], fx.LLID["C"], fx.LLID["A"], fx.LLID["D"]]
     labels = {r["id"]: (r["idle"], r["label"]) for r in overview.station_idle_list(ov).collect()}
-    assert labels[fx.LLID["A"]] == (False, "Quarry Rd & 3 Av (37, 30)")
+    assert labels[fx.LLID["A"]] == (False, "Quarry Rd & 3 Av (42, 34)")
     assert labels[fx.LLID["B"]] == (True, "Harbor, North (0, 0)")
 
 
@@ -100,17 +100,17 @@ def test_station_activity_and_meta(spark, loaded):
     facts, stations = store.read_facts(spark, root), store.read_stations(spark, root)
     act = station.station_activity(facts, resolve_range(fx.NOW), [fx.LLID["A"]])
     got = [(r["Available_Docks"], r["Available_Bikes"], r["Null_Docks"]) for r in act.collect()]
-    assert got == [(28, 7, 4), (30, 5, 4), (37, 0, 2)]
+    assert got == [(33, 6, 5), (34, 6, 4), (42, 0, 2)]
     meta = {r["llid"]: r["totalDocks"] for r in station.station_meta(facts, stations).collect()}
     assert meta[fx.LLID["D"]] == 30
-    assert meta[fx.LLID["A"]] == 39
+    assert meta[fx.LLID["A"]] == 44
 
 
 def test_weekly_pattern_mirrors_the_week(spark, loaded):
     root, _ = loaded
     pat = station.station_pattern(store.read_facts(spark, root), fx.NOW, [fx.LLID["A"]])
     got = sorted((r["datetime"], r["weekday"], r["avgDocks"], r["avgBikes"], r["avgNullDocks"]) for r in pat.collect())
-    assert got == [("2024-01-26 11:00", 2, 29.0, 6.0, 4.0), ("2024-01-26 11:30", 2, 37.0, 0.0, 2.0)]
+    assert got == [("2024-01-26 11:00", 2, 33.5, 6.0, 4.5), ("2024-01-26 11:30", 2, 42.0, 0.0, 2.0)]
 
 
 def test_hourly_trips_inner_and_full(spark):
@@ -133,7 +133,7 @@ def test_system_series_and_labels(spark, loaded):
     assert last["Available_Bikes"] == "Available Bikes: 45"
     assert last["Full_Stations"] == "Full Stations: 1"
     ext = {r["series_group"]: (r["low"], r["high"], r["axis_low"]) for r in series.system_series_extent(s).collect()}
-    assert ext["docks_bikes"] == (1, 99, -249)
+    assert ext["docks_bikes"] == (1, 104, -249)
     assert ext["stations"] == (0, 1, 0)
 
 
