@@ -15,8 +15,10 @@ from dockflow.llm.storage import saved
 EDITS = 2
 LEAST_LENGTH = 30
 """Shorter lines repeat only if they are equal."""
-COUNTED = "etanirso"
-"""Letters whose counts rule out most pairs before their lines are compared."""
+COUNTED = ("abcdefghijklmnop", "qrstuvwxyz ,.-01")
+"""Characters whose counts rule out most pairs before their lines are compared; 16 fill one signature."""
+RING = (0b0000, 0b0001, 0b0011, 0b0111, 0b1111, 0b1110, 0b1100, 0b1000)
+"""Counts from 0 to 7 in bits: each step, also that from 7 back to 0, turns one bit."""
 
 
 def _segment(length: Column, i: int) -> tuple[Column, Column]:
@@ -32,28 +34,54 @@ def _key(line: Column, length: Column, i: int, shift: int = 0) -> Column:
     return F.xxhash64(length, F.lit(i), F.substring(line, start + shift, size))
 
 
-def _letters(line: Column) -> Column:
-    counts = [F.octet_length(line) - F.octet_length(F.replace(line, F.lit(c), F.lit(""))) for c in COUNTED]
-    return F.array(*counts)
+def _signature(line: Column, characters: str) -> Column:
+    """64 bits that tell how often a line has each character; one edit turns at most two of them."""
+    signature = F.lit(0).cast("long")
+    for k, c in enumerate(characters):
+        count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(c), F.lit("")))
+        code = F.element_at(F.array(*(F.lit(r).cast("long") for r in RING)), count % len(RING) + 1)
+        signature = signature.bitwiseOR(F.shiftleft(code, 4 * k))
+    return signature
 
 
-def near_lines(lines: DataFrame) -> DataFrame:
-    """Pairs (line_id, other_id) of different ``lines`` (line_id, line) within ``EDITS`` edits."""
-    measured = lines.withColumn("n", F.char_length("line")).where(F.col("n") >= LEAST_LENGTH).withColumn("letters", _letters(F.col("line")))
-    line, n = F.col("line"), F.col("n")
-    index = measured.select("line_id", "letters", F.explode(F.array(*(_key(line, n, i) for i in range(EDITS + 1)))).alias("key"))
-    probes = []
+def _keys(line: Column, length: Column) -> tuple[list[Column], list[Column]]:
+    """The keys a line is indexed by, and those it is looked up by besides: as long and as shifted as ``EDITS`` allow."""
+    own = [_key(line, length, i) for i in range(EDITS + 1)]
+    moved = []
     for shorter in range(EDITS + 1):
         for i in range(EDITS + 1):
             # Edits before and after the segment bound how far it can have moved.
             for shift in range(max(-i, shorter - (EDITS - i)), min(i, shorter + (EDITS - i)) + 1):
-                probes.append(_key(line, n - shorter, i, shift))
-    probes = measured.select(F.col("line_id").alias("other_id"), F.col("letters").alias("other"), F.explode(F.array_distinct(F.array(*probes))).alias("key"))
-    apart = F.expr(f"{' + '.join(f'abs(letters[{k}] - other[{k}])' for k in range(len(COUNTED)))} <= {2 * EDITS}")
-    pairs = index.join(probes, (index["key"] == probes["key"]) & (F.col("line_id") != F.col("other_id")) & apart)
-    pairs = saved(pairs.select(F.least("line_id", "other_id").alias("line_id"), F.greatest("line_id", "other_id").alias("other_id")).distinct(), "line-pairs")
-    other = lines.select(F.col("line_id").alias("other_id"), F.col("line").alias("other"))
-    return pairs.join(lines, "line_id").join(other, "other_id").where(F.levenshtein("line", "other", EDITS) >= 0).select("line_id", "other_id")
+                if shorter or shift:
+                    moved.append(_key(line, length - shorter, i, shift))
+    return own, moved
+
+
+def near_lines(lines: DataFrame) -> DataFrame:
+    """Pairs (line_id, other_id) of different ``lines`` (line_id, line) within ``EDITS`` edits; rows may repeat.
+
+    Few lines share a key with another, so only ids and keys are dealt out at
+    first. Lines that do share one are then compared where their keys meet,
+    so that a thousand variants of a line give no more rows than true pairs.
+    """
+    long_lines = lines.withColumn("n", F.char_length("line")).where(F.col("n") >= LEAST_LENGTH)
+    own, moved = _keys(F.col("line"), F.col("n"))
+    keys = long_lines.select("line_id", F.explode(F.array(*own, *moved)).alias("key"))
+    shared = saved(keys.groupBy("key").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).where("a != b").select("key"), "line-keys")
+    sharing = saved(keys.join(shared, "key", "left_semi").select("line_id").distinct(), "line-ids")
+    close = saved(long_lines.join(sharing, "line_id", "left_semi").dropDuplicates(["line_id"]), "close-lines")
+    signatures = {f"sign_{k}": _signature(F.col("line"), c) for k, c in enumerate(COUNTED)}
+    close = saved(close.withColumns(signatures), "signed-lines")
+    carried = ["line_id", "line", "n", *signatures]
+
+    index = close.select(*carried, F.explode(F.array(*own)).alias("key")).join(shared, "key", "left_semi")
+    probes = close.select(*carried, F.explode(F.array_distinct(F.array(*own, *moved))).alias("key")).join(shared, "key", "left_semi")
+    probes = probes.select("key", *(F.col(c).alias(f"other_{c}") for c in carried))
+    once = F.expr("n < other_n or line_id < other_line_id")
+    apart = F.expr(" + ".join(f"bit_count({c} ^ other_{c})" for c in signatures))
+    within = F.levenshtein("line", "other_line", EDITS) >= 0
+    pairs = index.join(probes, (index["key"] == probes["key"]) & once & (apart <= 2 * EDITS) & within)
+    return saved(pairs.select("line_id", F.col("other_line_id").alias("other_id")).distinct(), "line-pairs")
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -67,12 +95,13 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     at = F.struct("doc_id", "line_no")
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.trim("line") != "")
     lines = lines.withColumn("line_id", F.xxhash64("line"))
-    firsts = saved(lines.groupBy("line_id").agg(F.min(F.struct("doc_id", "line_no", "line")).alias("f")).select("line_id", "f.*"), "lines")
-    near = near_lines(firsts.select("line_id", "line"))
+    places = saved(lines.select("doc_id", "line_no", "line_id"), "line-places")
+    firsts = places.groupBy("line_id").agg(F.min(at).alias("first_at"), F.max(at).alias("last_at"))
+    near = near_lines(lines.select("line_id", "line"))
     near = near.unionByName(near.select(F.col("other_id").alias("line_id"), F.col("line_id").alias("other_id")))
-    earlier = near.join(firsts.select(F.col("line_id").alias("other_id"), at.alias("at")), "other_id").groupBy("line_id").agg(F.min("at").alias("near_at"))
-    kept = firsts.select("line_id", at.alias("first_at")).join(earlier, "line_id", "left").select("line_id", F.least("first_at", "near_at").alias("kept_at"))
-    repeated = lines.select("doc_id", "line_no", "line_id").join(kept, "line_id").where(at != F.col("kept_at"))
+    earlier = near.join(places.select(F.col("line_id").alias("other_id"), at.alias("at")), "other_id").groupBy("line_id").agg(F.min("at").alias("near_at"))
+    kept = firsts.join(earlier, "line_id", "left").where("first_at != last_at or near_at is not null")
+    repeated = places.join(kept.select("line_id", F.least("first_at", "near_at").alias("kept_at")), "line_id").where(at != F.col("kept_at"))
     dropped = repeated.groupBy("doc_id").agg(F.collect_set("line_no").alias("dropped"))
     marked = docs.select("doc_id", "text").join(dropped, "doc_id", "left").withColumn("dropped", F.coalesce("dropped", F.array().cast("array<int>")))
     rest = F.array_join(F.expr("filter(split(text, '\\n'), (x, i) -> not array_contains(dropped, i))"), "\n")
