@@ -41,9 +41,9 @@ def station_meta(status: DataFrame, stations: DataFrame, llids=None) -> DataFram
     greatest capacity (a null loses to any value).
     """
     facts = for_stations(status.where(F.col("llid").isNotNull()), llids)
-    latest = facts.groupBy("llid").agg(
-        F.max_by("totalDocks", F.struct("stamp", "totalDocks")).alias("totalDocks")
-    )
+    # Two hash aggregates: taking the greatest pair at once would sort every fact.
+    newest = facts.groupBy("llid").agg(F.max("stamp").alias("stamp"))
+    latest = facts.join(newest, ["llid", "stamp"]).groupBy("llid").agg(F.max("totalDocks").alias("totalDocks"))
     names = stations.select("llid", "stationName")
     return latest.join(names, "llid", "inner").select(
         "llid", "stationName", F.col("totalDocks").cast("int").alias("totalDocks")

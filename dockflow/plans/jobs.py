@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from dockflow.operators import board as board_ops
 from dockflow.operators import feed as feed_ops
+from dockflow.operators import outages as outage_ops
 from dockflow.operators import overview as overview_ops
 from dockflow.operators import series as series_ops
 from dockflow.operators import station as station_ops
@@ -221,6 +222,11 @@ def station_idle_list_job(spark: SparkSession, src: str, now=None, hours: float
     return overview_ops.station_idle_list(station_overview_job(spark, src, now, hours))
 
 
+def station_outages_job(spark: SparkSession, src: str) -> DataFrame:
+    """Every spell in which a station was empty, full or out of service."""
+    return outage_ops.station_outages(status_table(spark, src), stations_table(spark, src))
+
+
 # --- station page ---------------------------------------------------------------
 
 def station_activity_job(spark: SparkSession, src: str, now=None, start=None, end=None, llids=None) -> DataFrame:
@@ -326,6 +332,11 @@ def trip_inputs(spark, src, now, start, end):
     return trips, station_range(now, start, end)
 
 
+def trip_matrix_job(spark: SparkSession, src: str) -> DataFrame:
+    """Rides between every two stations, with their share and typical duration."""
+    return trips_ops.trip_matrix(trips_table(spark, src), stations_table(spark, src))
+
+
 def valid_trips_job(spark: SparkSession, src: str) -> DataFrame:
     """Trips with a usable rider type."""
     return trips_ops.valid_trips(trips_table(spark, src)).select(*TRIPS.fieldNames())

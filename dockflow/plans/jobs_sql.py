@@ -431,3 +431,32 @@ WHERE NOT (is_object = 1 AND et IS NOT NULL AND entries IS NOT NULL AND stamp IS
 UNION ALL
 SELECT file_name, pos, 'unkeyable' AS reason, CAST(entry AS VARCHAR) AS payload
 FROM keyed WHERE llid IS NULL"""
+
+TRIP_MATRIX = f"""WITH {_TRIPS},
+pairs AS (
+  SELECT startid, endid, COUNT(*) AS trips,
+         MEDIAN(CASE WHEN endtime >= starttime THEN CAST(epoch_us(endtime) - epoch_us(starttime) AS DOUBLE) END) / 6e7 AS median_minutes
+  FROM valid WHERE endid IS NOT NULL GROUP BY startid, endid)
+SELECT startid, endid, a.stationName AS startName, b.stationName AS endName, trips,
+       CAST(trips AS DOUBLE) / SUM(trips) OVER (PARTITION BY startid) AS share, median_minutes
+FROM pairs LEFT JOIN stations a ON a.llid = startid LEFT JOIN stations b ON b.llid = endid"""
+
+STATION_OUTAGES = f"""WITH {_FACTS},
+kinds AS (
+  SELECT llid, stamp, 'empty' AS kind, COALESCE(statusKey = 1 AND availableBikes = 0, FALSE) AS shown FROM facts
+  UNION ALL SELECT llid, stamp, 'full', COALESCE(statusKey = 1 AND availableDocks = 0, FALSE) FROM facts
+  UNION ALL SELECT llid, stamp, 'out', COALESCE(statusKey = 3, FALSE) FROM facts),
+states AS (SELECT llid, kind, stamp, MIN(shown) AS holds FROM kinds WHERE llid IS NOT NULL GROUP BY llid, kind, stamp),
+starts AS (
+  SELECT llid, kind, stamp AS started FROM (
+    SELECT *, LAG(holds, 1, FALSE) OVER (PARTITION BY llid, kind ORDER BY stamp) AS held FROM states)
+  WHERE holds AND NOT held),
+spells AS (
+  SELECT s.*, (SELECT MIN(stamp) FROM states e
+               WHERE e.llid = s.llid AND e.kind = s.kind AND e.stamp > s.started AND NOT e.holds) AS ended
+  FROM starts s)
+SELECT p.llid, n.stationName, p.kind, p.started, p.ended,
+       (SELECT COUNT(*) FROM states e WHERE e.llid = p.llid AND e.kind = p.kind
+          AND e.stamp >= p.started AND (p.ended IS NULL OR e.stamp < p.ended)) AS snapshots,
+       (epoch_us(p.ended) - epoch_us(p.started)) / 6e7 AS minutes
+FROM spells p LEFT JOIN stations n ON n.llid = p.llid"""
