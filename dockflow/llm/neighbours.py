@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from dockflow.llm.storage import saved
 
 BLOCK_ROWS = 4096
 """Vectors of one leaf that one task scores at once; larger leaves are split."""
+TREE_LEAVES = 128
 
 
 @dataclass
@@ -88,8 +90,44 @@ def fit_forest(vectors: np.ndarray, trees: int, leaf_rows: int, seed: int = 11)
     return forest
 
 
+def leaves_for_recall(places: DataFrame, forest: Broadcast[Forest], count: int, recall: float, trials: int = 200) -> int:
+    """How many leaves a query must visit to find the share ``recall`` of its ``count`` nearest.
+
+    Up to ``trials`` queries of ``places`` (place, vector, is_query) are
+    compared with every vector. Where their true neighbours lie in the order
+    of the search tells how far it has to go.
+    """
+    drawn = places.where("is_query").select("place", "vector").orderBy(F.xxhash64("place", F.lit("trial"))).limit(trials).toPandas()
+    if drawn.empty:
+        return 1
+    asking, names = np.stack(drawn["vector"]).astype(np.float64), drawn["place"].to_numpy()
+
+    def nearest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = pd.DataFrame({"trial": [], "score": [], "vector": []})
+        for frame in (f for f in frames if len(f)):
+            scores = asking @ np.stack(frame["vector"]).astype(np.float64).T
+            scores[names[:, None] == frame["place"].to_numpy()] = -np.inf
+            top = np.argsort(-scores, axis=1)[:, :count]
+            found = pd.DataFrame({
+                "trial": np.repeat(np.arange(len(names)), top.shape[1]), "score": np.take_along_axis(scores, top, 1).ravel(), "vector": frame["vector"].to_numpy()[top.ravel()],
+            })
+            found = found[found["score"] > -np.inf]
+            best = (pd.concat([best, found]) if len(best) else found).sort_values("score", ascending=False).groupby("trial").head(count)
+        if len(best):
+            yield best[["trial", "score"]].assign(leaves=list(forest.value.leaves_of(np.stack(best["vector"]).astype(np.float64))))
+
+    found = places.select("place", "vector").mapInPandas(nearest, "trial long, score double, leaves array<long>")
+    turn = F.row_number().over(Window.partitionBy("trial").orderBy(F.desc("score")))
+    visits = []
+    for trial, group in found.withColumn("turn", turn).where(F.col("turn") <= count).toPandas().groupby("trial"):
+        order = forest.value.search(asking[[int(trial)]], forest.value.leaves)[0]
+        at = {leaf: k for k, leaf in enumerate(order, 1)}
+        visits += [min(at[leaf] for leaf in leaves) for leaves in group["leaves"]]
+    return int(np.quantile(visits, recall, method="higher")) if visits else 1
+
+
 def nearest_by_product(
-    table: DataFrame, is_query: Column, count: int, trees: int = 10, leaf_rows: int = 512, most_leaves: int = 100, sample_rows: int = 50_000
+    table: DataFrame, is_query: Column, count: int, trees: int = 10, leaf_rows: int | None = None, recall: float = 0.95, sample_rows: int = 50_000
 ) -> DataFrame:
     """For each query row, the ``count`` rows with the largest inner products: query_id, rank, vec_id, score.
 
@@ -98,8 +136,12 @@ def nearest_by_product(
     that are null, zero, hold a null or a number that isn't finite, or have
     another length than most, take no part. Trees are fitted on at most
     ``sample_rows`` vectors, drawn by a hash of their id; every vector is
-    then sent to its leaf in each tree. A query visits ``most_leaves``
-    leaves and scores everything in them exactly, in double precision.
+    then sent to its leaf in each tree. Leaves hold about ``leaf_rows``
+    vectors, by default a ``TREE_LEAVES``-th of them all, so that what a
+    query sends to leaves and gets back doesn't grow with the table; up to
+    ``BLOCK_ROWS`` vectors are one leaf, and searched whole. A query visits as many leaves as
+    finding the share ``recall`` of the nearest takes in this table, and
+    scores everything in them exactly, in double precision.
     """
     usable = table.select("vec_id", F.col("embedding").alias("vector"), is_query.alias("is_query")).where(
         "forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(vector, x -> x != 0)"
@@ -116,7 +158,10 @@ def nearest_by_product(
     total = places.count()
     sample = places.select("vector").orderBy(F.xxhash64("place")).limit(sample_rows).toArrow().column(0).combine_chunks()
     points = np.asarray(sample.flatten()).astype(np.float64).reshape(len(sample), -1) if len(sample) else np.zeros((0, 0))
+    if leaf_rows is None:
+        leaf_rows = total if total <= BLOCK_ROWS else -(-total // TREE_LEAVES)
     forest = table.sparkSession.sparkContext.broadcast(fit_forest(points, trees, max(8, leaf_rows * len(points) // max(total, 1))))
+    most_leaves = leaves_for_recall(places, forest, count, recall)
 
     def filed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in (f for f in frames if len(f)):

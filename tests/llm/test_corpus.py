@@ -140,6 +140,19 @@ def test_nearest_vectors_equal_brute_force_with_ties(spark):
     assert neighbours.nearest_by_product(table.where("vec_id > 899"), F.lit(True), 5).count() == 0
 
 
+def test_recall_holds_where_most_leaves_are_not_visited(spark):
+    vectors = np.random.default_rng(4).normal(size=(8000, 12))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    near = neighbours.nearest_by_product(table, F.col("vec_id") % 20 == 0, 10, leaf_rows=16).select("query_id", "vec_id").collect()
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(400), np.arange(0, 8000, 20)] = -np.inf
+    expected = {(20 * q, int(i)) for q, best in enumerate(np.argsort(-scores, axis=1)[:, :10]) for i in best}
+    assert len(near) == 4000 and len(expected & {tuple(r) for r in near}) >= 0.9 * 4000
+    forest = spark.sparkContext.broadcast(neighbours.fit_forest(vectors, 10, 16))
+    places = table.select(F.col("vec_id").alias("place"), F.col("embedding").alias("vector"), (F.col("vec_id") % 20 == 0).alias("is_query"))
+    assert 100 < neighbours.leaves_for_recall(places, forest, 10, 0.95) < forest.value.leaves / 2
+
+
 def test_repeated_lines_go_up_to_two_edits(spark):
     line = "the quick bike lane closes at nine on every second friday"
     texts = [(1, f"{line}\nshort"), (2, f"{line[:20]}X{line[21:]}!\nshort\nown"), (3, None), (4, ""), (5, line.replace("nine", "noon x")), (6, f"\n\n{line}")]
