@@ -3,13 +3,17 @@
 Addresses and numbers are found by their form. A name is hidden too if it
 tells whose data a document holds: over the whole corpus, it occurs so often
 together with one address or number that seeing the name yields most of the
-information that the address or number itself would.
+information that the address or number itself would. Most addresses occur
+only once, together with every word of their text; there, only names close
+to the address count.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -26,6 +30,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9]++(?:[ -][0-9]++)*+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NAME = re.compile(r"(?<=[\w,;] )[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]+\b")
+NEAR = 10
+"""Names at most so many names before or after an address or number are close to it."""
 _LOCAL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
 
@@ -58,33 +64,70 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
     return found + [("phone", *m.span()) for m in _PHONE.finditer(text) if 8 <= sum(map(str.isdigit, m[0])) <= 15]
 
 
+def _names(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """All (name, start, end) outside ``spans``, names in lower case."""
+    parts, done = [], 0
+    for _, start, end in sorted(spans, key=lambda s: s[1:]):
+        if end > done:
+            parts += [text[done:start], "\n" * (end - max(start, done))]
+            done = end
+    return [(m[0].casefold(), *m.span()) for m in _NAME.finditer("".join([*parts, text[done:]]))]
+
+
+def _close(text: str, spans: list[tuple[str, int, int]], names: list[tuple[str, int, int]]) -> set[tuple[str, str]]:
+    """Pairs (entity, name) that stand close together."""
+    starts, found = [start for _, start, _ in names], set()
+    for kind, start, end in spans:
+        at = bisect_left(starts, start)
+        found.update((f"{kind}:{text[start:end]}", name) for name, *_ in names[max(0, at - NEAR) : at + NEAR])
+    return found
+
+
 def _scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         texts = [t or "" for t in frame["text"]]
         spans = [personal_spans(t) for t in texts]
-        names = [[m.span() for m in _NAME.finditer(t)] for t in texts]
+        names = [_names(t, s) if s else [] for t, s in zip(texts, spans, strict=True)]
         yield pd.DataFrame({
             "doc_id": frame["doc_id"],
             "text_key": [hashlib.blake2b(t.encode(), digest_size=16).digest() for t in texts],
             "spans": [[{"kind": k, "start": a, "end": b} for k, a, b in s] for s in spans],
             "entities": [sorted({f"{k}:{t[a:b]}" for k, a, b in s}) for t, s in zip(texts, spans, strict=True)],
-            "names": [[{"name": t[a:b], "start": a, "end": b} for a, b in n] for t, n in zip(texts, names, strict=True)],
+            "names": [[{"name": name, "start": a, "end": b} for name, a, b in n] for n in names],
+            "close": [[{"entity": e, "name": n} for e, n in sorted(_close(*x))] for x in zip(texts, spans, names, strict=True)],
         })
 
 
-def revealing_names(rows: DataFrame, share: float, least_texts: int) -> DataFrame:
+def _count_names(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """In how many texts each name occurs, and in how many of them with a capital or in letters that have none."""
+    for frame in frames:
+        texts, capital = Counter(), Counter()
+        for text in frame["text"]:
+            forms = set(_NAME.findall(text or ""))
+            texts.update({f.casefold() for f in forms})
+            capital.update({f.casefold() for f in forms if f[0] != f[0].lower() or f[0] == f[0].upper()})
+        yield pd.DataFrame({"name": list(texts), "texts": list(texts.values()), "capital": [capital[n] for n in texts]})
+
+
+def revealing_names(rows: DataFrame, names: DataFrame, share: float, least_texts: int) -> DataFrame:
     """Pairs (entity, name) where the name yields at least ``share`` of the entity's information.
 
-    ``rows`` has row, text_key, entities and names. Both are measured in bits:
-    what the name tells, log(p(entity | name) / p(entity)), against the whole,
-    log(1 / p(entity)). They must meet in ``least_texts`` different texts.
+    ``rows`` has row, text_key, entities, names and close; ``names`` has name
+    and of_name, the rows it occurs in. Both are measured in bits: what the
+    name tells, log(p(entity | name) / p(entity)), against the whole,
+    log(1 / p(entity)). They must stand close together somewhere, or meet in
+    ``least_texts`` different texts.
     """
     total = rows.count()
     entities = rows.select("row", "text_key", F.explode("entities").alias("entity"))
-    names = rows.select("row", F.explode(F.array_distinct(F.expr("names.name"))).alias("name"))
-    by_entity = entities.groupBy("entity").agg(F.count("*").alias("of_entity"), F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a != b").drop("a", "b")
-    met = entities.join(by_entity, "entity").join(names, "row").groupBy("entity", "of_entity", "name").agg(F.count("*").alias("both"), F.count_distinct("text_key").alias("texts"))
-    counted = met.where(F.col("texts") >= least_texts).join(names.groupBy("name").agg(F.count("*").alias("of_name")), "name")
+    by_entity = entities.groupBy("entity").agg(F.count("*").alias("of_entity"), (F.min("text_key") != F.max("text_key")).alias("varied"))
+    close = rows.select(F.explode("close").alias("c")).select("c.entity", "c.name").distinct()
+    # Where all texts with an entity are equal, it meets each of their names every time.
+    always = close.join(by_entity.where("not varied"), "entity").select("entity", "of_entity", "name", F.col("of_entity").alias("both"))
+    within = rows.where("size(entities) > 0").select("row", F.explode(F.array_distinct(F.expr("names.name"))).alias("name"))
+    met = entities.join(by_entity.where("varied"), "entity").join(within, "row").groupBy("entity", "of_entity", "name").agg(F.count("*").alias("both"), F.count_distinct("text_key").alias("texts"))
+    met = met.join(close.withColumn("is_close", F.lit(True)), ["entity", "name"], "left").where((F.col("texts") >= least_texts) | F.col("is_close"))
+    counted = always.unionByName(met.select(always.columns)).join(names, "name")
     told = F.log(F.col("both") * total / (F.col("of_name") * F.col("of_entity")))
     return counted.where(told >= share * F.log(total / F.col("of_entity"))).where(F.col("of_entity") < total).select("entity", "name")
 
@@ -95,15 +138,15 @@ def personal_data(docs: DataFrame, share: float = 0.8, least_texts: int = 3) ->
     Both are arrays of (kind, start, end) in characters, ends exclusive.
     Null texts count as empty; repeated rows are searched one by one.
     """
-    schema = "doc_id long, text_key binary, spans array<struct<kind:string,start:long,end:long>>, entities array<string>, names array<struct<name:string,start:long,end:long>>"
+    schema = "doc_id long, text_key binary, spans array<struct<kind:string,start:long,end:long>>, entities array<string>, names array<struct<name:string,start:long,end:long>>, close array<struct<entity:string,name:string>>"
     found = docs.select("doc_id", "text").mapInPandas(_scan, schema)
     rows = saved(found.withColumn("row", F.monotonically_increasing_id()), "personal-data")
-    pairs = revealing_names(rows, share, least_texts)
-    with_entity = rows.select("row", F.explode("entities").alias("entity")).join(pairs, "entity").select("row", "name").distinct()
-    named = rows.where("size(entities) > 0").select("row", F.explode("names").alias("n")).select("row", "n.*")
-    hidden = named.join(with_entity, ["row", "name"]).groupBy("row").agg(
-        F.sort_array(F.collect_list(F.struct(F.lit("name").alias("kind"), "start", "end"))).alias("name_spans")
-    )
+    names = docs.select("text").mapInPandas(_count_names, "name string, texts long, capital long").groupBy("name").agg(F.sum("texts").alias("of_name"), F.sum("capital").alias("capital"))
+    # Words that most texts write small are no names, also where they begin a sentence.
+    pairs = revealing_names(rows, names.where("2 * capital >= of_name").drop("capital"), share, least_texts)
+    told = rows.select("row", F.explode("entities").alias("entity")).join(pairs, "entity").groupBy("row").agg(F.collect_set("name").alias("told"))
+    places = F.expr("transform(filter(names, n -> array_contains(told, n.name)), n -> struct('name' as kind, n.start as start, n.end as end))")
+    hidden = rows.where("size(entities) > 0").select("row", "names").join(told, "row").select("row", places.alias("name_spans"))
     empty = F.array().cast("array<struct<kind:string,start:long,end:long>>")
     return rows.join(hidden, "row", "left").select("doc_id", "spans", F.coalesce("name_spans", empty).alias("name_spans"))
 

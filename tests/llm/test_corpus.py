@@ -200,6 +200,15 @@ def test_personal_data_equals_the_plain_patterns(spark):
     assert clean[0] == "mail, [NAME] wrote to [EMAIL] on day 0, Paris again" and clean[7] == "we saw, Paris 7" and clean[104] is None
 
 
+def test_names_beside_an_address_seen_once_are_hidden(spark):
+    # Made-up people and addresses.
+    texts = ["we wrote to Zelda Quill at z@k.example about, Paris", "please call Orlo, Finch on +1 (555) 010-9999 " + "and so on " * 20 + "with Berta"]
+    table = spark.createDataFrame(list(enumerate([*texts, *(f"we saw, Paris {i}" for i in range(60))])), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in privacy.sanitised(table, privacy.personal_data(table)).collect()}
+    assert clean[0] == "we wrote to [NAME] [NAME] at [EMAIL] about, Paris"
+    assert clean[1].startswith("please call [NAME], [NAME] on [PHONE] and so on")
+
+
 def test_shards_are_contiguous_and_balanced(docs, no_docs, spark):
     table = spark.range(5000).select(F.col("id").alias("doc_id"), F.expr("repeat('x', cast(id % 90 as int))").alias("text")).union(spark.sql("select null, null"))
     found = sharding.shard_by_size(table, 7).toPandas().sort_values(["shard", "slot"])
