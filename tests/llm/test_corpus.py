@@ -209,6 +209,14 @@ def test_names_beside_an_address_seen_once_are_hidden(spark):
     assert clean[1].startswith("please call [NAME], [NAME] on [PHONE] and so on")
 
 
+def test_names_are_hidden_in_any_script_and_place(spark):
+    # Made-up people and addresses.
+    texts = ["Zelda wrote to z@k.example. ZELDA again\nZelda", "Łucja wrote to l@k.example", "to Ольга, o@k.example", "Ελένη, e@k.example"]
+    table = spark.createDataFrame(list(enumerate([*texts, *(f"Again we wrote to Paris, and again {i}" for i in range(60))])), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in privacy.sanitised(table, privacy.personal_data(table)).collect()}
+    assert [clean[i] for i in range(4)] == ["[NAME] wrote to [EMAIL]. [NAME] again\n[NAME]", "[NAME] wrote to [EMAIL]", "to [NAME], [EMAIL]", "[NAME], [EMAIL]"]
+
+
 def test_shards_are_contiguous_and_balanced(docs, no_docs, spark):
     table = spark.range(5000).select(F.col("id").alias("doc_id"), F.expr("repeat('x', cast(id % 90 as int))").alias("text")).union(spark.sql("select null, null"))
     found = sharding.shard_by_size(table, 7).toPandas().sort_values(["shard", "slot"])
