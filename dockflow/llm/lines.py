@@ -1,8 +1,9 @@
 """Drop lines that repeat an earlier line of the corpus, up to a few typing differences.
 
-Two lines within ``EDITS`` edits share at least one of ``EDITS + 1`` equal
-segments, at nearly the same place. So lines are indexed by their segments,
-and looked up by the substrings that could match one.
+Two lines within k edits share at least one of k + 1 equal segments, at
+nearly the same place. So lines are indexed by their segments, and looked up
+by the substrings that could match one. Long lines may also differ in whole
+words, in more of them the longer they are.
 """
 
 from __future__ import annotations
@@ -15,22 +16,24 @@ from dockflow.llm.storage import saved
 EDITS = 2
 LEAST_LENGTH = 30
 """Shorter lines repeat only if they are equal."""
+WORD_EDITS = {30: 2, 80: 4}
+"""By the least number of words of both lines: how many words may differ."""
 COUNTED = ("abcdefghijklmnop", "qrstuvwxyz ,.-01")
 """Characters whose counts rule out most pairs before their lines are compared; 16 fill one signature."""
 RING = (0b0000, 0b0001, 0b0011, 0b0111, 0b1111, 0b1110, 0b1100, 0b1000)
 """Counts from 0 to 7 in bits: each step, also that from 7 back to 0, turns one bit."""
 
 
-def _segment(length: Column, i: int) -> tuple[Column, Column]:
+def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
     """Start (from 1) and length of segment ``i`` of a line: all are equally long, the last ones by one more."""
-    short, longer = F.floor(length / (EDITS + 1)).cast("int"), F.pmod(length, F.lit(EDITS + 1)).cast("int")
-    before = F.greatest(F.lit(i) - (EDITS + 1 - longer), F.lit(0))
-    return F.lit(1) + i * short + before, short + F.when(F.lit(i) >= EDITS + 1 - longer, 1).otherwise(0)
+    short, longer = F.floor(length / (edits + 1)).cast("int"), F.pmod(length, F.lit(edits + 1)).cast("int")
+    before = F.greatest(F.lit(i) - (edits + 1 - longer), F.lit(0))
+    return F.lit(1) + i * short + before, short + F.when(F.lit(i) >= edits + 1 - longer, 1).otherwise(0)
 
 
-def _key(line: Column, length: Column, i: int, shift: int = 0) -> Column:
+def _key(line: Column, length: Column, i: int, edits: int, shift: int = 0) -> Column:
     """Of segment ``i`` of lines of ``length``, as ``line`` would hold it ``shift`` characters later."""
-    start, size = _segment(length, i)
+    start, size = _segment(length, i, edits)
     return F.xxhash64(length, F.lit(i), F.substring(line, start + shift, size))
 
 
@@ -44,28 +47,28 @@ def _signature(line: Column, characters: str) -> Column:
     return signature
 
 
-def _keys(line: Column, length: Column) -> tuple[list[Column], list[Column]]:
-    """The keys a line is indexed by, and those it is looked up by besides: as long and as shifted as ``EDITS`` allow."""
-    own = [_key(line, length, i) for i in range(EDITS + 1)]
+def _keys(line: Column, length: Column, edits: int) -> tuple[list[Column], list[Column]]:
+    """The keys a line is indexed by, and those it is looked up by besides: as long and as shifted as ``edits`` allow."""
+    own = [_key(line, length, i, edits) for i in range(edits + 1)]
     moved = []
-    for shorter in range(EDITS + 1):
-        for i in range(EDITS + 1):
+    for shorter in range(edits + 1):
+        for i in range(edits + 1):
             # Edits before and after the segment bound how far it can have moved.
-            for shift in range(max(-i, shorter - (EDITS - i)), min(i, shorter + (EDITS - i)) + 1):
+            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
                 if shorter or shift:
-                    moved.append(_key(line, length - shorter, i, shift))
+                    moved.append(_key(line, length - shorter, i, edits, shift))
     return own, moved
 
 
-def near_lines(lines: DataFrame) -> DataFrame:
-    """Pairs (line_id, other_id) of different ``lines`` (line_id, line) within ``EDITS`` edits; rows may repeat.
+def near_lines(lines: DataFrame, edits: int = EDITS, least_length: int = LEAST_LENGTH) -> DataFrame:
+    """Pairs (line_id, other_id) of different ``lines`` (line_id, line) within ``edits`` edits; rows may repeat.
 
     Few lines share a key with another, so only ids and keys are dealt out at
     first. Lines that do share one are then compared where their keys meet,
     so that a thousand variants of a line give no more rows than true pairs.
     """
-    long_lines = lines.withColumn("n", F.char_length("line")).where(F.col("n") >= LEAST_LENGTH)
-    own, moved = _keys(F.col("line"), F.col("n"))
+    long_lines = lines.withColumn("n", F.char_length("line")).where(F.col("n") >= least_length)
+    own, moved = _keys(F.col("line"), F.col("n"), edits)
     keys = long_lines.select("line_id", F.explode(F.array(*own, *moved)).alias("key"))
     shared = saved(keys.groupBy("key").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).where("a != b").select("key"), "line-keys")
     sharing = saved(keys.join(shared, "key", "left_semi").select("line_id").distinct(), "line-ids")
@@ -79,17 +82,24 @@ def near_lines(lines: DataFrame) -> DataFrame:
     probes = probes.select("key", *(F.col(c).alias(f"other_{c}") for c in carried))
     once = F.expr("n < other_n or line_id < other_line_id")
     apart = F.expr(" + ".join(f"bit_count({c} ^ other_{c})" for c in signatures))
-    within = F.levenshtein("line", "other_line", EDITS) >= 0
-    pairs = index.join(probes, (index["key"] == probes["key"]) & once & (apart <= 2 * EDITS) & within)
+    within = F.levenshtein("line", "other_line", edits) >= 0
+    pairs = index.join(probes, (index["key"] == probes["key"]) & once & (apart <= 2 * edits) & within)
     return saved(pairs.select("line_id", F.col("other_line_id").alias("other_id")).distinct(), "line-pairs")
 
 
+def _word_codes(line: Column) -> Column:
+    """One character for each word of a line, so that an edit of the result is an edit of a whole word."""
+    code = lambda word: F.hex(F.pmod(F.xxhash64(word), F.lit(0x8000)) + 0x4000)
+    return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), code), "")), "UTF-16BE")
+
+
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) without lines that repeat an earlier one: doc_id, text, ``n_lines``, ``n_repeated``.
 
     Earlier means a smaller doc_id, or the same and a smaller line number.
     Lines of at least ``LEAST_LENGTH`` characters also repeat an earlier one
-    that differs by at most ``EDITS`` insertions, deletions or replacements.
+    that differs by at most ``EDITS`` insertions, deletions or replacements
+    of characters, or as many of words as ``WORD_EDITS`` has for their length.
     Blank lines stay; null texts stay null, with 0 lines.
     """
     at = F.struct("doc_id", "line_no")
@@ -98,6 +108,9 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     places = saved(lines.select("doc_id", "line_no", "line_id"), "line-places")
     firsts = places.groupBy("line_id").agg(F.min(at).alias("first_at"), F.max(at).alias("last_at"))
     near = near_lines(lines.select("line_id", "line"))
+    coded = saved(lines.select("line_id", _word_codes(F.col("line")).alias("line")).where(F.char_length("line") >= min(WORD_EDITS)).distinct(), "word-codes")
+    for words, edits in WORD_EDITS.items():
+        near = near.unionByName(near_lines(coded, edits, words))
     near = near.unionByName(near.select(F.col("other_id").alias("line_id"), F.col("line_id").alias("other_id")))
     earlier = near.join(places.select(F.col("line_id").alias("other_id"), at.alias("at")), "other_id").groupBy("line_id").agg(F.min("at").alias("near_at"))
     kept = firsts.join(earlier, "line_id", "left").where("first_at != last_at or near_at is not null")

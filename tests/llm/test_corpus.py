@@ -160,6 +160,15 @@ def test_repeated_lines_go_up_to_two_edits(spark):
     assert found == {1: texts[0][1], 2: "own", 3: None, 4: "", 5: texts[4][1], 6: "\n"}
 
 
+def test_long_lines_repeat_with_replaced_words(spark):
+    draw = random.Random(8)
+    line = sentence(draw, 100).split(" ")
+    changed = lambda places: " ".join("replacement" if i in places else w for i, w in enumerate(line))
+    texts = [(1, " ".join(line)), (2, changed({50})), (3, changed({5, 30, 60, 99})), (4, changed(set(range(0, 100, 8)))), (5, sentence(draw, 100))]
+    found = {r.doc_id: r.n_repeated for r in lines.without_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert found == {1: 0, 2: 1, 3: 1, 4: 0, 5: 0}
+
+
 def test_mix_comes_near_its_targets(spark, docs, no_docs):
     draw = random.Random(3)
     table = spark.createDataFrame([(i, sentence(draw, 1 + i % 50), "abcd"[min(3, i % 7)]) for i in range(700)], "doc_id long, text string, source string")
