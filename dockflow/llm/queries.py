@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.llm import archives, lines, mixing, neighbours, phrases, privacy, quality, sharding, similar, token_counts
+from dockflow.llm import archives, copies, lines, mixing, neighbours, phrases, privacy, quality, sharding, similar, token_counts
 from dockflow.session import table_path
 
 KEEP_SCORE = 0.7
@@ -49,6 +49,11 @@ def group_similar(spark: SparkSession, folder: str) -> DataFrame:
     return similar.similar_documents(read(spark, folder, "documents"))
 
 
+def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near copies, and which document of each is kept."""
+    return copies.near_copies(read(spark, folder, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return neighbours.nearest_by_product(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)
