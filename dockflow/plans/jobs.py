@@ -28,12 +28,15 @@ from pyspark.sql import functions as F
 
 from dockflow.operators import board as board_ops
 from dockflow.operators import feed as feed_ops
+from dockflow.operators import forecast as forecast_ops
+from dockflow.operators import moved as moved_ops
 from dockflow.operators import outages as outage_ops
 from dockflow.operators import overview as overview_ops
 from dockflow.operators import series as series_ops
 from dockflow.operators import station as station_ops
 from dockflow.operators import system as system_ops
 from dockflow.operators import trips as trips_ops
+from dockflow.operators import walks as walk_ops
 from dockflow.operators.windows import (
     MAX_RANGE_HOURS,
     TimeRange,
@@ -45,8 +48,8 @@ from dockflow.operators.windows import (
     trailing_window,
 )
 from dockflow.plans.ingest import ingest_batch
-from dockflow.functions import wall_text
-from dockflow.session import new_run_dir, table_path, use_wall_clock, wall_times
+from dockflow.functions import wall_lit, wall_text
+from dockflow.session import new_run_dir, shared_dir, table_path, use_wall_clock, wall_times
 from dockflow.sources import export, store
 from dockflow.schemas import TRIPS
 from dockflow.sources.tables import load_table
@@ -227,6 +230,36 @@ def station_outages_job(spark: SparkSession, src: str) -> DataFrame:
     return outage_ops.station_outages(status_table(spark, src), stations_table(spark, src))
 
 
+def walk_to_next_job(spark: SparkSession, src: str) -> DataFrame:
+    """How far riders walk from stations without bikes or docks to the nearest one with some."""
+    status = status_table(spark, src)
+    shared_dir(spark)
+    return walk_ops.walk_to_next(status, stations_table(spark, src))
+
+
+def bikes_moved_job(spark: SparkSession, src: str) -> DataFrame:
+    """Bikes that staff brought to and took from each station per day."""
+    status = status_table(spark, src)
+    shared_dir(spark)
+    return moved_ops.bikes_moved(status, trips_table(spark, src))
+
+
+def bikes_forecast_job(spark: SparkSession, src: str, split=None, model: str | None = None) -> DataFrame:
+    """Bikes held and forecast at each snapshot from ``split`` on (by default a week before the newest).
+
+    The model learns from the snapshots before ``split`` and is stored in the
+    new folder ``model``, by default one in the shared work folder.
+    """
+    levels = forecast_ops.station_levels(status_table(spark, src))
+    if split is None:
+        newest = wall_times(status_table(spark, src).agg(wall_text(F.max("stamp"))).first())[0]
+        split = (newest or dt.datetime.now()) - dt.timedelta(days=7)
+    at = wall_lit(to_wall_time(split))
+    model = model or new_run_dir(spark, "forecast")
+    forecast_ops.save_forecast(forecast_ops.fit_forecast(levels.where(F.col("stamp") < at)), model)
+    return forecast_ops.forecast_bikes(forecast_ops.load_forecast(spark, model), levels.where(F.col("stamp") >= at))
+
+
 # --- station page ---------------------------------------------------------------
 
 def station_activity_job(spark: SparkSession, src: str, now=None, start=None, end=None, llids=None) -> DataFrame:

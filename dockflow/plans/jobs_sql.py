@@ -460,3 +460,44 @@ SELECT p.llid, n.stationName, p.kind, p.started, p.ended,
           AND e.stamp >= p.started AND (p.ended IS NULL OR e.stamp < p.ended)) AS snapshots,
        (epoch_us(p.ended) - epoch_us(p.started)) / 6e7 AS minutes
 FROM spells p LEFT JOIN stations n ON n.llid = p.llid"""
+
+WALK_TO_NEXT = f"""WITH {_FACTS},
+needs AS (
+  SELECT llid, stamp, 'bike' AS need, availableBikes AS count FROM facts WHERE statusKey = 1
+  UNION ALL SELECT llid, stamp, 'dock', availableDocks FROM facts WHERE statusKey = 1),
+states AS (
+  SELECT llid, stamp, need, MIN(COALESCE(count = 0, FALSE)) AS lacks, COALESCE(MAX(count) > 0, FALSE) AS offers
+  FROM needs WHERE llid IN (SELECT llid FROM stations) GROUP BY llid, stamp, need),
+walks AS (
+  SELECT a.llid, a.need, a.stamp,
+         MIN(2 * 6371000 * asin(sqrt(pow(sin(radians(t.latitude - f.latitude) / 2), 2)
+           + cos(radians(f.latitude)) * cos(radians(t.latitude)) * pow(sin(radians(t.longitude - f.longitude) / 2), 2)))) AS metres
+  FROM states a JOIN stations f ON f.llid = a.llid
+  LEFT JOIN states b ON b.stamp = a.stamp AND b.need = a.need AND b.offers
+  LEFT JOIN stations t ON t.llid = b.llid
+  WHERE a.lacks GROUP BY a.llid, a.need, a.stamp)
+SELECT llid, need, COUNT(*) AS snapshots, COUNT(*) - COUNT(metres) AS stranded, AVG(metres) AS avg_metres, MAX(metres) AS max_metres
+FROM walks GROUP BY llid, need"""
+
+BIKES_MOVED = f"""WITH {_FACTS},
+readings AS (
+  SELECT llid, stamp, MIN(availableBikes) AS bikes FROM facts WHERE statusKey = 1 AND llid IS NOT NULL
+  GROUP BY llid, stamp HAVING COUNT(DISTINCT availableBikes) = 1),
+pairs AS (
+  SELECT * FROM (
+    SELECT llid, stamp, bikes - LAG(bikes) OVER w AS change, LAG(stamp) OVER w AS earlier
+    FROM readings WINDOW w AS (PARTITION BY llid ORDER BY stamp))
+  WHERE earlier IS NOT NULL),
+rides AS (SELECT * FROM trips WHERE rtrim(usertype) <> ''),
+started AS (
+  SELECT p.llid, p.stamp, COUNT(*) AS n FROM pairs p JOIN rides t
+  ON t.startid = p.llid AND t.starttime AT TIME ZONE 'UTC' > p.earlier AND t.starttime AT TIME ZONE 'UTC' <= p.stamp GROUP BY ALL),
+ended AS (
+  SELECT p.llid, p.stamp, COUNT(*) AS n FROM pairs p JOIN rides t
+  ON t.endid = p.llid AND t.endtime AT TIME ZONE 'UTC' > p.earlier AND t.endtime AT TIME ZONE 'UTC' <= p.stamp GROUP BY ALL),
+told AS (
+  SELECT p.llid, p.stamp, change, COALESCE(s.n, 0) AS starts, COALESCE(e.n, 0) AS ends, change + COALESCE(s.n, 0) - COALESCE(e.n, 0) AS moved
+  FROM pairs p LEFT JOIN started s ON s.llid = p.llid AND s.stamp = p.stamp LEFT JOIN ended e ON e.llid = p.llid AND e.stamp = p.stamp)
+SELECT llid, CAST(stamp AS DATE) AS date, CAST(SUM(change) AS BIGINT) AS change, CAST(SUM(starts) AS BIGINT) AS starts,
+       CAST(SUM(ends) AS BIGINT) AS ends, CAST(SUM(greatest(moved, 0)) AS BIGINT) AS added, CAST(SUM(greatest(-moved, 0)) AS BIGINT) AS removed
+FROM told GROUP BY ALL"""
