@@ -48,6 +48,7 @@ from dockflow.operators.windows import (
     trailing_window,
 )
 from dockflow.plans.ingest import ingest_batch
+from dockflow.plans.repair import repair_store
 from dockflow.functions import wall_lit, wall_text
 from dockflow.session import new_run_dir, shared_dir, table_path, use_wall_clock, wall_times
 from dockflow.sources import export, store
@@ -528,6 +529,13 @@ def ingest_feed_job(spark: SparkSession, src: str, root: str | None = None) -> D
     return ingest_batch(spark, feed_table(spark, src), root).facts
 
 
+def repair_store_job(spark: SparkSession, src: str, root: str | None = None) -> DataFrame:
+    """Mend stored snapshots from the landed feed files; returns all facts of the store."""
+    root = root or migrate_store(spark, src)
+    repair_store(spark, feed_table(spark, src), root)
+    return store.read_facts(spark, root).drop("stamp_date")
+
+
 def load_store_job(spark: SparkSession, src: str, root: str | None = None) -> DataFrame:
     """The facts stored partitioned by ``stamp_date``, read back."""
     root = root or migrate_store(spark, src)

@@ -501,3 +501,15 @@ told AS (
 SELECT llid, CAST(stamp AS DATE) AS date, CAST(SUM(change) AS BIGINT) AS change, CAST(SUM(starts) AS BIGINT) AS starts,
        CAST(SUM(ends) AS BIGINT) AS ends, CAST(SUM(greatest(moved, 0)) AS BIGINT) AS added, CAST(SUM(greatest(-moved, 0)) AS BIGINT) AS removed
 FROM told GROUP BY ALL"""
+
+REPAIR_STORE = f"""WITH {_FACTS}, {_FEED},
+sources AS (SELECT stamp, MIN(file_name) AS file_name FROM keyed WHERE llid IS NOT NULL GROUP BY stamp),
+wanted AS (SELECT k.* FROM keyed k JOIN sources USING (stamp, file_name) WHERE k.llid IS NOT NULL),
+stored_counts AS (SELECT stamp, llid, COUNT(*) AS n FROM facts WHERE llid IS NOT NULL GROUP BY ALL),
+wanted_counts AS (SELECT stamp, llid, COUNT(*) AS n FROM wanted GROUP BY ALL),
+damaged AS (
+  SELECT DISTINCT stamp FROM stored_counts s FULL JOIN wanted_counts w USING (stamp, llid)
+  WHERE s.n IS DISTINCT FROM w.n AND stamp IN (SELECT stamp FROM sources) AND stamp IN (SELECT stamp FROM facts))
+SELECT {_FACT_COLUMNS}, station_id FROM (
+  SELECT f.*, CAST(NULL AS INTEGER) AS station_id FROM facts f WHERE stamp NOT IN (SELECT stamp FROM damaged)
+  UNION ALL SELECT {_FACT_COLUMNS}, NULL FROM wanted WHERE stamp IN (SELECT stamp FROM damaged))"""

@@ -223,9 +223,15 @@ COMPACTED_TABLES = {
 }
 
 
-def _compact_table(spark: SparkSession, root: str, table: str, cutoff: str) -> list[str]:
-    part, order = COMPACTED_TABLES[table]
-    path = _path(root, table)
+SCHEMAS = {"station_status": STATION_STATUS, "status_report": STATUS_REPORT, "trips": TRIPS}
+
+
+def _with_date(table: str) -> T.StructType:
+    return T.StructType([*SCHEMAS[table].fields, T.StructField(COMPACTED_TABLES[table][0], T.DateType())])
+
+
+def _retire_replaced(spark: SparkSession, path: str, part: str) -> list[str]:
+    """Move files that earlier runs replaced aside; returns all finished runs."""
     fs, _ = _fs(spark, path)
     at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     committed, replaced = _compactions(spark, path)
@@ -235,6 +241,60 @@ def _compact_table(spark: SparkSession, root: str, table: str, cutoff: str) -> l
             fs.mkdirs(aside.getParent())
             fs.rename(at(f"{path}/{part}={file}"), aside)
         fs.rename(at(f"{path}/_compaction/{run}.json"), at(f"{path}/_compaction/{run}.retired"))
+    return committed
+
+
+def publish_rows(rows: DataFrame, root: str, table: str, replaced: list[str], run: str | None = None) -> None:
+    """Add ``rows`` to a date-partitioned table and drop the files ``replaced`` (``date/name``), both at one moment.
+
+    ``rows`` come with the table's date column and are written as they are
+    dealt and sorted. A run that stops early changes nothing.
+    """
+    spark, part = rows.sparkSession, COMPACTED_TABLES[table][0]
+    path, run = _path(root, table), run or uuid.uuid4().hex
+    fs, _ = _fs(spark, path)
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    staging = f"{path}/_compaction/{run}"
+    rows.write.partitionBy(part).parquet(staging)
+    for date, folder in _date_dirs(spark, staging, part).items():
+        fs.mkdirs(at(f"{path}/{part}={date}"))
+        for k, file in enumerate(_data_files(fs, folder)):
+            fs.rename(file.getPath(), at(f"{path}/{part}={date}/{COMPACTED}{run}-{k:05d}.parquet"))
+    _commit_compaction(fs, at, staging, replaced)
+
+
+def _read_files(spark: SparkSession, root: str, table: str, files: list[str]) -> DataFrame:
+    """Exactly the given files (``date/name``) of a table."""
+    path, part = _path(root, table), COMPACTED_TABLES[table][0]
+    return spark.read.schema(_with_date(table)).option("basePath", path).parquet(*[f"{path}/{part}={file}" for file in files])
+
+
+def replace_snapshots(rows: DataFrame, stamps: DataFrame, root: str, table: str) -> None:
+    """Replace all rows of ``stamps`` (stamp) in the facts or the report by ``rows``.
+
+    Readers see the old snapshots or the new ones, never a part of either.
+    Only the files that hold such a snapshot are written anew; the driver
+    lists their names. Like compaction, only one run may be at work at a time.
+    """
+    spark = rows.sparkSession
+    part, order = COMPACTED_TABLES[table]
+    _retire_replaced(spark, _path(root, table), part)
+    current = _read_current(spark, _path(root, table), _with_date(table), part)
+    days = stamps.select(F.to_date("stamp").alias("day")).distinct()
+    located = current.select("stamp", part, F.col("_metadata.file_name").alias("file")).join(days, F.col(part) == F.col("day"), "left_semi")
+    held = located.join(stamps, "stamp", "left_semi").select(F.concat_ws("/", F.col(part).cast("string"), "file").alias("file")).distinct()
+    files = [r.file for r in held.collect()]
+    renewed = with_stamp_date(conform(rows, SCHEMAS[table]))
+    if files:
+        renewed = renewed.unionByName(_read_files(spark, root, table, files).join(stamps, "stamp", "left_anti"))
+    publish_rows(renewed.repartitionByRange(part, "stamp").sortWithinPartitions(part, *order), root, table, files)
+
+
+def _compact_table(spark: SparkSession, root: str, table: str, cutoff: str) -> list[str]:
+    part, order = COMPACTED_TABLES[table]
+    path = _path(root, table)
+    fs, _ = _fs(spark, path)
+    committed = _retire_replaced(spark, path, part)
     todo: dict[str, list[str]] = {}
     files_needed = 0
     for date, dir_path in sorted(_date_dirs(spark, path, part).items()):
@@ -244,17 +304,10 @@ def _compact_table(spark: SparkSession, root: str, table: str, cutoff: str) -> l
             files_needed += max(1, math.ceil(sum(f.getLen() for f in files) / TARGET_FILE_BYTES))
     if not todo:
         return []
-    run = uuid.uuid4().hex
-    staging = f"{path}/_compaction/{run}"
     # Exactly the listed files are rewritten, so what is appended meanwhile stays as it is.
-    listed = [f"{path}/{part}={date}/{name}" for date, names in todo.items() for name in names]
-    schema = {"station_status": STATION_STATUS, "status_report": STATUS_REPORT, "trips": TRIPS}[table]
-    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(part, T.DateType())])).option("basePath", path).parquet(*listed)
-    rows.repartitionByRange(files_needed, part, *order).sortWithinPartitions(part, *order).write.partitionBy(part).parquet(staging)
-    for date in todo:
-        for k, file in enumerate(_data_files(fs, at(f"{staging}/{part}={date}"))):
-            fs.rename(file.getPath(), at(f"{path}/{part}={date}/{COMPACTED}{run}-{k:05d}.parquet"))
-    _commit_compaction(fs, at, staging, [f"{date}/{name}" for date, names in todo.items() for name in names])
+    listed = [f"{date}/{name}" for date, names in todo.items() for name in names]
+    rows = _read_files(spark, root, table, listed)
+    publish_rows(rows.repartitionByRange(files_needed, part, *order).sortWithinPartitions(part, *order), root, table, listed)
     return list(todo)
 
 
