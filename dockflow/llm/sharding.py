@@ -29,7 +29,10 @@ def shard_by_size(docs: DataFrame, shards: int, id_column: str = "doc_id", size:
     placed = running_totals(sized, [F.col(id_column).asc_nulls_last()], ["shard_size", "shard_row"], "sharding")
     total = placed.select((F.col("shard_size_before") + F.col("shard_size")).alias("end")).agg(F.max("end").alias("shard_total"))
     middle = (2 * F.col("shard_size_before") + F.col("shard_size")).cast("decimal(38,0)")
-    cut = placed.join(F.broadcast(total)).withColumn("shard", F.floor(middle * shards / (2 * F.col("shard_total"))).cast("int"))
+    placed = placed.join(F.broadcast(total)).withColumn("shard_middle", middle)
+    # Whole numbers keep the last rows of a very large corpus inside the last shard.
+    stretch = F.expr(f"coalesce(shard_middle * {shards} div nullif(2 * shard_total, 0), 0)")
+    cut = placed.withColumn("shard", F.least(stretch, F.lit(shards - 1)).cast("int"))
     firsts = cut.groupBy("shard").agg(F.min("shard_row_before").alias("shard_first"))
     return (
         cut.join(F.broadcast(firsts), "shard")
