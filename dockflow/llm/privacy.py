@@ -147,7 +147,11 @@ def personal_data(docs: DataFrame, share: float = 0.8, least_texts: int = 3) ->
     names = docs.select("text").mapInPandas(_count_names, "name string, texts long, capital long").groupBy("name").agg(F.sum("texts").alias("of_name"), F.sum("capital").alias("capital"))
     # Words that most texts write small are no names, also where they begin a sentence.
     pairs = revealing_names(rows, names.where("2 * capital >= of_name").drop("capital"), share, least_texts)
-    told = rows.select("row", F.explode("entities").alias("entity")).join(pairs, "entity").groupBy("row").agg(F.collect_set("name").alias("told"))
+    pairs = saved(pairs, "revealing-names")
+    # Only names that a document holds itself are looked up, however many others share its address.
+    own = rows.select("row", F.array_distinct(F.expr("names.name")).alias("own"), F.explode("entities").alias("entity"))
+    own = own.join(pairs.select("entity").distinct(), "entity", "left_semi").select("row", "entity", F.explode("own").alias("name"))
+    told = own.join(pairs, ["entity", "name"], "left_semi").groupBy("row").agg(F.collect_set("name").alias("told"))
     places = F.expr("transform(filter(names, n -> array_contains(told, n.name)), n -> struct('name' as kind, n.start as start, n.end as end))")
     hidden = rows.where("size(entities) > 0").select("row", "names").join(told, "row").select("row", places.alias("name_spans"))
     empty = F.array().cast("array<struct<kind:string,start:long,end:long>>")

@@ -235,6 +235,22 @@ def test_shards_are_contiguous_and_balanced(docs, no_docs, spark):
     assert sharding.shard_by_size(docs, 24).count() == docs.count() and sharding.shard_by_size(no_docs, 24).count() == 0
 
 
+def test_last_rows_of_a_large_corpus_stay_in_the_last_shard(spark):
+    sizes = [10**9] * 30 + [300]
+    table = spark.createDataFrame(list(enumerate(sizes)), "doc_id long, bytes long")
+    found = {r.doc_id: r.shard for r in sharding.shard_by_size(table, 24, size=F.col("bytes")).collect()}
+    assert found[30] == 23 and set(found.values()) == set(range(24))
+    empty = sharding.shard_by_size(table, 24, size=F.lit(0).cast("long")).collect()
+    assert {r.shard for r in empty} == {0}
+
+
+def test_a_shared_address_only_hides_names_beside_it(spark):
+    # Made-up people who share one made-up address.
+    texts = [f"{name} wrote to help@k.example" for name in ("Zelda", "Orlo", "Berta", "Quill")] + [f"we saw Paris {i}" for i in range(60)]
+    found = privacy.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert found.where("doc_id < 4").select(F.max(F.size("name_spans"))).first()[0] == 1
+
+
 def test_word_hashes_ignore_batch_borders():
     texts = pa.array(["a b c d e f", None, "A B C D E F", "f", ""])
     whole = list(words.shingle_sets(texts, 5))
