@@ -28,6 +28,38 @@ UNKEYABLE = "unkeyable"
 PARSE_WHOLE = {"mode": "PERMISSIVE"}
 
 
+def _as_columns(df: DataFrame, parsed: Column) -> DataFrame:
+    """Add the fields of a struct as columns, computed once.
+
+    The optimizer copies an expression to wherever its column is used, but
+    never through a generator.
+    """
+    return df.select("*", F.inline_outer(F.array(parsed)))
+
+
+def _read_envelope(raw: DataFrame) -> DataFrame:
+    """Add ``reason``, ``stamp``, ``entries`` and the entries as text, ``stationBeanList``, to each landed file."""
+    whole = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    is_object = F.when(whole, F.json_object_keys(F.col("body"))).isNotNull()
+    opened = _as_columns(_as_columns(raw, F.from_json(F.col("body"), FEED_ENVELOPE, PARSE_WHOLE)), F.struct(is_object.alias("is_object")))
+    stamp = parse_feed_time(F.col("executionTime"))
+    reason = (
+        F.when(~F.col("is_object"), BAD_JSON)
+        .when(F.col("executionTime").isNull(), NO_STAMP)
+        .when(F.col("stationBeanList").isNull(), NO_LIST)
+        .when(stamp.isNull(), BAD_STAMP)
+    )
+    checked = opened.withColumn("reason", reason)
+    valid = F.col("reason").isNull()
+    return checked.select(
+        *raw.columns,
+        "reason",
+        F.when(valid, stamp).alias("stamp"),
+        F.when(valid, F.size("stationBeanList")).cast("int").alias("entries"),
+        F.when(valid, F.col("stationBeanList")).alias("stationBeanList"),
+    )
+
+
 def parse_feed(raw: DataFrame) -> DataFrame:
     """Add validation results to each landed file.
 
@@ -39,39 +71,13 @@ def parse_feed(raw: DataFrame) -> DataFrame:
     is not an object stays in it as null. Cut-off documents and text after
     the object are caught by reading the body as the one item of an array.
     """
-    whole = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
-    keys = F.when(whole, F.json_object_keys(F.col("body")))
-    envelope = F.from_json(F.col("body"), FEED_ENVELOPE, PARSE_WHOLE)
-    execution_time = envelope.getField("executionTime")
-    station_list = F.transform(envelope.getField("stationBeanList"), lambda e: F.from_json(e, FEED_ENTRY, PARSE_WHOLE))
-    entries = F.when(station_list.isNotNull(), F.size(station_list))
-    stamp = parse_feed_time(execution_time)
-    reason = (
-        F.when(keys.isNull(), BAD_JSON)
-        .when(execution_time.isNull(), NO_STAMP)
-        .when(entries.isNull(), NO_LIST)
-        .when(stamp.isNull(), BAD_STAMP)
-    )
-    parsed = raw.select(
-        "*",
-        reason.alias("reason"),
-        stamp.alias("__stamp"),
-        entries.cast("int").alias("__entries"),
-        station_list.alias("__list"),
-    )
-    valid = F.col("reason").isNull()
-    return parsed.select(
-        *raw.columns,
-        "reason",
-        F.when(valid, F.col("__stamp")).alias("stamp"),
-        F.when(valid, F.col("__entries")).alias("entries"),
-        F.when(valid, F.col("__list")).alias("station_list"),
-    )
+    entries = F.transform("stationBeanList", lambda e: F.from_json(e, FEED_ENTRY, PARSE_WHOLE))
+    return _as_columns(_read_envelope(raw), F.struct(entries.alias("station_list"))).drop("stationBeanList")
 
 
 def decode_feed(raw: DataFrame) -> DataFrame:
     """Valid files with their snapshot stamp and number of entries."""
-    return parse_feed(raw).where(F.col("reason").isNull()).select("file_name", "stamp", "entries")
+    return _read_envelope(raw).where(F.col("reason").isNull()).select("file_name", "stamp", "entries")
 
 
 def _entry_fields(e: Column) -> list[Column]:

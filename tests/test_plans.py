@@ -6,6 +6,9 @@ import contextlib
 import io
 import os
 
+import pytest
+
+from dockflow.operators import feed
 from dockflow.plans import jobs
 from dockflow.sources import store
 
@@ -65,3 +68,11 @@ def test_store_departures_prune_start_dates(spark, data_dir, scratch):
     store.append_trips(load_table(spark, f"{data_dir}/sf0.001", "trips"), root)
     text = plan(jobs.hourly_departures_job(spark, root, now="2024-03-18 00:00:00"))
     assert "PartitionFilters: [isnotnull(start_date#" in text and ">= 2024-03-04" in text
+
+
+@pytest.mark.parametrize(("operator", "parses"), [(feed.decode_feed, 1), (feed.feed_entries, 2)])
+def test_each_feed_body_is_parsed_once(spark, operator, parses):
+    """One parse for the document, one for its entries where they are needed."""
+    files = spark.createDataFrame([("a", "{}", None)], "file_name string, body string, landed_at timestamp")
+    plan = operator(files)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == parses
