@@ -3,7 +3,8 @@
 Each stage takes (spark, docs, folder) and returns the documents it keeps,
 with their columns; the last one adds each row's shard and slot. ``folder``
 holds the tables that stages need besides the documents: ``labels`` and
-``benchmark``.
+``benchmark``. Documents may have any further columns, whatever their names.
+An empty table stays empty in every stage.
 """
 
 from __future__ import annotations
@@ -12,37 +13,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.llm import mixing, phrases, quality, sharding, similar
-from dockflow.llm.queries import KEEP_SCORE, MOST_COPIES, SHARDS, SOURCE_WEIGHTS, read
+from dockflow.llm.queries import KEEP_SCORE, MOST_COPIES, SHARDS, SOURCE_WEIGHTS, held_out, read
 from dockflow.llm.storage import saved
 
+KEY = "pipeline_row_key"
+ADDED = ("shard_size", "shard", "slot")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key that only rows equal in id and text share, so that null and repeated ids do no harm."""
+    return docs.withColumn(KEY, F.xxhash64("doc_id", "text"))
+
+
+def _searched(keyed: DataFrame) -> DataFrame:
+    return keyed.select(F.col(KEY).alias("doc_id"), "text")
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality network doesn't take for good text."""
-    network = quality.train_quality(docs, read(spark, folder, "labels"))
-    return docs.withColumn("quality_score", quality.quality_score(network, F.col("text"))).where(F.col("quality_score") >= KEEP_SCORE).drop("quality_score")
+    """Drop documents that the quality network doesn't take for good text.
+
+    It learns from labels outside the held-out quarter. Null texts are scored
+    like empty ones; equal texts share their fate.
+    """
+    network = quality.train_quality(docs, read(spark, folder, "labels").where(~held_out(F.col("doc_id"))))
+    return docs.where(quality.quality_score(network, F.col("text")) >= KEEP_SCORE)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of similar documents, keep the one with the smallest doc_id."""
-    firsts = similar.similar_documents(docs).select(F.col("component_id").alias("kept_id")).distinct()
-    return docs.join(firsts, F.expr("doc_id <=> kept_id"), "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each group of similar ones, and one of rows equal in id and text.
+
+    Texts without words are similar to nothing and stay.
+    """
+    keyed = _keyed(docs)
+    firsts = similar.similar_documents(_searched(keyed)).select(F.col("component_id").alias(KEY)).distinct()
+    return keyed.join(firsts, KEY, "left_semi").dropDuplicates([KEY]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold ten successive words of a benchmark item."""
-    matches = phrases.phrase_matches(docs, read(spark, folder, "benchmark"))
-    return docs.join(matches.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold ten successive words of a benchmark item, or a whole shorter one. Null texts stay."""
+    keyed = _keyed(docs)
+    matches = phrases.phrase_matches(_searched(keyed), read(spark, folder, "benchmark"))
+    return keyed.join(matches.select(F.col("doc_id").alias(KEY)).distinct(), KEY, "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or drop documents so that each source gets its share."""
-    mixed = mixing.mix_sources(docs, SOURCE_WEIGHTS, MOST_COPIES).where("copies > 0")
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(docs.columns)
+    """Repeat or drop documents so that each source gets its share; a null source is one of its own."""
+    rows = docs.select("doc_id", "source", F.struct("*").alias("row"))
+    mixed = mixing.mix_sources(rows, SOURCE_WEIGHTS, MOST_COPIES, size=mixing.text_words(F.col("row.text"))).where("copies > 0")
+    return mixed.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut the corpus into contiguous shards of nearly equal bytes."""
-    return sharding.shard_by_size(docs, SHARDS)
+    """Cut the corpus into contiguous shards of nearly equal bytes, by doc_id, nulls last.
+
+    Adds ``shard_size``, ``shard`` and ``slot``, in place of columns of these names.
+    """
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    placed = sharding.shard_by_size(rows, SHARDS, size=sharding.text_size(F.col("row.text")))
+    return placed.select(*(F.col(f"row.{c}") for c in docs.columns if c not in ADDED), *ADDED)
 
 
 STAGES = [
