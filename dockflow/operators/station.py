@@ -34,18 +34,24 @@ def station_activity(status: DataFrame, rng: TimeRange, llids=None) -> DataFrame
     ).orderBy("llid", "datetime")
 
 
-def station_meta(status: DataFrame, stations: DataFrame, llids=None) -> DataFrame:
-    """Registered name and current capacity of stations with facts.
+def latest_capacity(status: DataFrame, llids=None) -> DataFrame:
+    """Capacity of each station with facts, and the stamp of the latest fact, which tells it.
 
-    Capacity comes from the latest fact; facts sharing that stamp give the
-    greatest capacity (a null loses to any value).
+    Facts sharing that stamp give the greatest capacity (a null loses to any value).
     """
     facts = for_stations(status.where(F.col("llid").isNotNull()), llids)
     # Two hash aggregates: taking the greatest pair at once would sort every fact.
     newest = facts.groupBy("llid").agg(F.max("stamp").alias("stamp"))
-    latest = facts.join(newest, ["llid", "stamp"]).groupBy("llid").agg(F.max("totalDocks").alias("totalDocks"))
+    return facts.join(newest, ["llid", "stamp"]).groupBy("llid", "stamp").agg(F.max("totalDocks").alias("totalDocks"))
+
+
+def station_meta(status: DataFrame, stations: DataFrame, llids=None) -> DataFrame:
+    """Registered name and current capacity of stations with facts.
+
+    ``status`` holds the facts, or what ``latest_capacity`` made of them.
+    """
     names = stations.select("llid", "stationName")
-    return latest.join(names, "llid", "inner").select(
+    return latest_capacity(status, llids).join(names, "llid", "inner").select(
         "llid", "stationName", F.col("totalDocks").cast("int").alias("totalDocks")
     )
 

@@ -103,9 +103,9 @@ def request_ranges(requests: DataFrame) -> DataFrame:
     return read.select("request_id", F.when(~unread, F.when(recent, now).otherwise(minute)).alias("range_end"), F.when(~unread, hours).cast("int").alias("hours"))
 
 
-# Date partition column of each time column in the store. End times have
-# none: a ride may end days after it starts, or (in dirty data) before.
-DATE_PARTITIONS = {"stamp": "stamp_date", "starttime": "start_date"}
+# Date partition column of each time column in the store. Rides are dealt by
+# end date in a table of their own: one may end days after it starts.
+DATE_PARTITIONS = {"stamp": "stamp_date", "starttime": "start_date", "endtime": "end_date"}
 
 
 def _date_bounds(df: DataFrame, low: dt.datetime | None, high: dt.datetime | None,

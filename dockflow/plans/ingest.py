@@ -10,7 +10,8 @@ what is already stored:
 2. stations: first sightings of keys not registered yet;
 3. facts: entries of snapshots whose stamp is not stored yet, each
    snapshot wholly inside one file;
-4. status report: a row for every batch stamp that has facts but no row.
+4. capacities: each station's latest one, from the same snapshots as step 5;
+5. status report: a row for every batch stamp that has facts but no row.
 
 A failure between any two steps is healed by running the same batch again,
 and running it again after success changes nothing.
@@ -112,7 +113,10 @@ def ingest_batch(spark: SparkSession, raw: DataFrame, root: str, by_arrival: boo
         stored_now = stored_now.where(
             (F.col("stamp_date") >= date_lit(low.date())) & (F.col("stamp_date") <= date_lit(high.date()))
         )
-    report = status_report(stored_now.join(missing, "stamp", "left_semi")).checkpoint(eager=True)
+    unreported = stored_now.join(missing, "stamp", "left_semi")
+    report = status_report(unreported).checkpoint(eager=True)
+    if not report.isEmpty():
+        store.update_capacities(unreported, root)
     store.append_report(report, root)
 
     return IngestResult(facts=facts, stations=new_stations, report=report, quarantined=quarantined)

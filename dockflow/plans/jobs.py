@@ -118,6 +118,19 @@ def trips_table(spark: SparkSession, src: str) -> DataFrame:
     return load_table(spark, src, "trips")
 
 
+def arrivals_table(spark: SparkSession, src: str) -> DataFrame:
+    """Ends of trips: a store's ``arrivals`` partitioned by end date, or the trips themselves."""
+    trips = trips_table(spark, src)
+    arrivals = store.read_arrivals(spark, src) if "start_date" in trips.columns else None
+    return trips if arrivals is None else arrivals
+
+
+def capacity_table(spark: SparkSession, src: str) -> DataFrame:
+    """The latest capacity of each station: a store's table of them, or all facts."""
+    capacities = store.read_capacities(spark, src) if is_store(spark, src) else None
+    return status_table(spark, src) if capacities is None else capacities
+
+
 def feed_table(spark: SparkSession, src: str) -> DataFrame:
     use_wall_clock(spark)
     return load_table(spark, src, "feed_files")
@@ -306,7 +319,7 @@ def station_activity_series_job(spark: SparkSession, src: str, now=None, start=N
 
 def station_meta_job(spark: SparkSession, src: str, llids=None) -> DataFrame:
     """Registered name and current capacity of stations with facts."""
-    return station_ops.station_meta(status_table(spark, src), stations_table(spark, src), llids)
+    return station_ops.station_meta(capacity_table(spark, src), stations_table(spark, src), llids)
 
 
 def station_name_job(spark: SparkSession, src: str, llids=None) -> DataFrame:
@@ -391,19 +404,19 @@ def hourly_departures_job(spark: SparkSession, src: str, now=None, start=None, e
 def hourly_arrivals_job(spark: SparkSession, src: str, now=None, start=None, end=None, llids=None) -> DataFrame:
     """Valid trips ended per station and hour."""
     trips, rng = trip_inputs(spark, src, now, start, end)
-    return trips_ops.hourly_arrivals(trips, rng, llids)
+    return trips_ops.hourly_arrivals(arrivals_table(spark, src), rng, llids)
 
 
 def station_trips_job(spark: SparkSession, src: str, now=None, start=None, end=None, llids=None) -> DataFrame:
     """Departures and arrivals side by side, hours with both."""
     trips, rng = trip_inputs(spark, src, now, start, end)
-    return trips_ops.station_trips(trips, rng, llids, "inner")
+    return trips_ops.station_trips(trips, rng, llids, "inner", arrivals_table(spark, src))
 
 
 def station_trips_full_job(spark: SparkSession, src: str, now=None, start=None, end=None, llids=None) -> DataFrame:
     """Departures and arrivals side by side, hours with either."""
     trips, rng = trip_inputs(spark, src, now, start, end)
-    return trips_ops.station_trips(trips, rng, llids, "full")
+    return trips_ops.station_trips(trips, rng, llids, "full", arrivals_table(spark, src))
 
 
 def station_trips_json_job(spark: SparkSession, src: str, now=None, start=None, end=None, llids=None) -> DataFrame:

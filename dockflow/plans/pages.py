@@ -69,20 +69,22 @@ def station_page_job(spark: SparkSession, src: str, now=None, start=None, end=No
                      days: int = jobs.PATTERN_DAYS) -> DataFrame:
     """The station page: header, availability, typical week and hourly trips.
 
-    The trips come from the same range as the availability series.
+    The trips come from the same range as the availability series. Both
+    series are stored once, and every section that shows them reads that.
     """
     status = jobs.status_table(spark, src)
+    shared_dir(spark)
     now = to_wall_time(now) or jobs.status_clock(spark, src, status)
     rng = jobs.station_range(now, start, end)
-    activity_series = series_ops.station_activity_series(station_ops.station_activity(status, rng, llids))
-    pattern = station_ops.station_pattern(status, now, llids, days)
+    activity_series = series_ops.station_activity_series(station_ops.station_activity(status, rng, llids).checkpoint())
+    pattern = station_ops.station_pattern(status, now, llids, days).checkpoint()
     pattern_series = series_ops.station_pattern_series(pattern)
     return page(
         {
-            "station_meta": station_ops.station_meta(status, jobs.stations_table(spark, src), llids),
+            "station_meta": station_ops.station_meta(jobs.capacity_table(spark, src), jobs.stations_table(spark, src), llids),
             "station_activity_series": activity_series,
             "station_pattern": pattern,
-            "station_trips": trips_ops.station_trips(jobs.trips_table(spark, src), rng, llids),
+            "station_trips": trips_ops.station_trips(jobs.trips_table(spark, src), rng, llids, arrivals=jobs.arrivals_table(spark, src)),
             "station_series_extent": series_ops.station_series_extent(activity_series, pattern_series),
             "station_series_last": series_ops.station_series_last(activity_series, pattern_series),
         }

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.operators.feed import entry_facts, explode_entries, parse_feed
+from dockflow.operators.station import latest_capacity
 from dockflow.operators.system import status_report
 from dockflow.session import shared_dir, use_wall_clock
 from dockflow.sources import store
@@ -34,8 +35,8 @@ def repair_store(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     """Replace damaged snapshots of a store by what the feed files ``raw`` say; returns their stamps.
 
     A damaged snapshot is replaced whole; all others stay, even where their
-    values differ from the file. The report is renewed first and the facts
-    last. So a run that stops early leaves the damage in sight, and the next
+    values differ from the file. The report and the stations' latest
+    capacities are renewed first and the facts last. So a run that stops early leaves the damage in sight, and the next
     one mends both; running it once more changes nothing.
     """
     use_wall_clock(spark)
@@ -47,5 +48,8 @@ def repair_store(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     if not damaged.isEmpty():
         mended = sources.join(damaged, "stamp", "left_semi")
         store.replace_snapshots(status_report(mended), damaged, root, "status_report")
+        intact = store.read_facts(spark, root).join(damaged, "stamp", "left_anti")
+        capacities = store.CAPACITIES.names
+        store.write_capacities(latest_capacity(intact.select(capacities).unionByName(mended.select(capacities))), root)
         store.replace_snapshots(mended, damaged, root, "station_status")
     return damaged

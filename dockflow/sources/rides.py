@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.schemas import TRIPS, conform
+from dockflow.schemas import TRIPS
 from dockflow.session import shared_dir, use_wall_clock
 from dockflow.sources import store
 
@@ -102,6 +102,5 @@ def load_rides(spark: SparkSession, folder: str, root: str) -> list[str]:
 
     run = uuid.uuid4().hex
     spark.createDataFrame([(name,) for name in files], "file_name string").coalesce(1).write.parquet(f"{path}/_compaction/{run}.loaded")
-    rides = conform(typed.where(readable), TRIPS).withColumn("start_date", F.to_date("starttime"))
-    store.publish_rows(rides.repartitionByRange("start_date", "starttime").sortWithinPartitions("start_date", "startid", "starttime"), root, "trips", [], run)
+    store.append_trips(typed.where(readable), root, run)
     return sorted(files)

@@ -6,7 +6,9 @@ Layout under the store root:
   batch, each snapshot wholly inside one file;
 - ``stations/`` registered stations (insert-only);
 - ``status_report/stamp_date=.../`` one system-wide row per snapshot;
+- ``capacities/group=<n>/version=<n>/`` each station's latest capacity;
 - ``trips/start_date=YYYY-MM-DD/`` rides, when loaded with ``append_trips``;
+- ``arrivals/end_date=YYYY-MM-DD/`` the ends of the same rides;
 - ``quarantine/`` rejected feed files and unkeyable entries;
 - ``board/board_version=<epoch seconds>/`` live board versions.
 
@@ -20,12 +22,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dockflow.operators.station import latest_capacity
 from dockflow.operators.system import status_report
 from dockflow.schemas import STATION_STATUS, STATIONS, STATUS_REPORT, TRIPS, conform
 from dockflow.session import use_wall_clock
@@ -42,6 +46,12 @@ QUARANTINE = T.StructType(
 # Closed dates are rewritten into files of about this size.
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 COMPACTED = "compacted-"
+LOADED = "loaded-"
+RUN = f"^(?:{COMPACTED}|{LOADED})([0-9a-f]+)-"
+"""Files with such a name count once their run is finished."""
+CAPACITIES = T.StructType([STATION_STATUS["llid"], STATION_STATUS["stamp"], STATION_STATUS["totalDocks"]])
+ARRIVALS = T.StructType([TRIPS["endid"], TRIPS["endtime"], TRIPS["usertype"], T.StructField("end_date", T.DateType())])
+VERSIONS_PER_GROUP = 1000
 
 
 def _path(root: str, table: str) -> str:
@@ -73,17 +83,71 @@ def read_trips(spark: SparkSession, root: str) -> DataFrame:
     return _read_current(spark, _path(root, "trips"), schema, "start_date")
 
 
-def append_trips(trips: DataFrame, root: str) -> None:
-    """Append trips partitioned by the date they started.
+def read_arrivals(spark: SparkSession, root: str) -> DataFrame | None:
+    """Where, when and by whom stored trips were ended, with the partition column ``end_date``; None without trips."""
+    path = _path(root, "arrivals")
+    fs, folder = _fs(spark, path)
+    if not fs.exists(folder):
+        return None
+    finished, _ = _compactions(spark, _path(root, "trips"))
+    run = F.regexp_extract(F.col("_metadata.file_name"), RUN, 1)
+    return spark.read.schema(ARRIVALS).parquet(path).where(run.isin(finished))
+
 
-    Range partitioning on ``(start_date, starttime)`` gives each task a
-    contiguous slice of dates, so each date gets few files whatever the
-    batch size; a hub station's trips are spread over tasks by time.
+def append_trips(trips: DataFrame, root: str, run: str | None = None) -> None:
+    """Append trips by the date they started, and their ends by the date they ended, both at one moment.
+
+    Range partitioning on date and time gives each task a contiguous slice
+    of dates, so each date gets few files whatever the batch size; a hub
+    station's trips are spread over tasks by time.
     """
+    spark, run = trips.sparkSession, run or uuid.uuid4().hex
     rows = conform(trips, TRIPS).withColumn("start_date", F.to_date("starttime"))
-    rows.repartitionByRange("start_date", "starttime").write.mode("append").partitionBy("start_date").parquet(
-        _path(root, "trips")
-    )
+    rows = rows.repartitionByRange("start_date", "starttime").sortWithinPartitions("start_date", "startid", "starttime")
+    files = _place(rows, _path(root, "trips"), "start_date", LOADED + run)
+    if files:
+        ends = _read_files(spark, root, "trips", files).where("endid is not null and endtime is not null")
+        ends = ends.select("endid", "endtime", "usertype", F.to_date("endtime").alias("end_date"))
+        ends = ends.repartitionByRange("end_date", "endtime").sortWithinPartitions("end_date", "endid", "endtime")
+        _place(ends, _path(root, "arrivals"), "end_date", LOADED + run)
+    _commit_compaction(spark, f"{_path(root, 'trips')}/_compaction/{run}", [])
+
+
+def _newest_capacities(spark: SparkSession, root: str):
+    """Number and path of the newest finished version of the capacities, or None."""
+    fs, folder = _fs(spark, _path(root, "capacities"))
+    newest_first = lambda at: sorted((s.getPath() for s in fs.listStatus(at)), key=lambda p: p.getName(), reverse=True)
+    for group in newest_first(folder) if fs.exists(folder) else []:
+        for version in newest_first(group):
+            if fs.exists(version.suffix("/_SUCCESS")):
+                return int(version.getName().removeprefix("version=").split("-")[0]), version.toString()
+    return None
+
+
+def read_capacities(spark: SparkSession, root: str) -> DataFrame | None:
+    """Latest capacity of each station with facts (llid, stamp, totalDocks); None if the store keeps none."""
+    newest = _newest_capacities(spark, root)
+    return None if newest is None else spark.read.schema(CAPACITIES).parquet(newest[1])
+
+
+def write_capacities(capacities: DataFrame, root: str) -> None:
+    """Publish the whole table anew, one row per station, in a folder that counts once it is finished.
+
+    Readers of an older version are not disturbed; old ones are kept for the
+    operator's retention policy.
+    """
+    newest = _newest_capacities(capacities.sparkSession, root)
+    version = 0 if newest is None else newest[0] + 1
+    group = f"{_path(root, 'capacities')}/group={version // VERSIONS_PER_GROUP:09d}"
+    conform(capacities, CAPACITIES).coalesce(1).write.parquet(f"{group}/version={version:012d}-{uuid.uuid4().hex}")
+
+
+def update_capacities(facts: DataFrame, root: str) -> None:
+    """Take newly stored ``facts`` into the table of capacities; repeating it changes nothing."""
+    spark = facts.sparkSession
+    known = read_capacities(spark, root)
+    news = read_facts(spark, root) if known is None else known.unionByName(facts.select(CAPACITIES.names))
+    write_capacities(latest_capacity(news), root)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -148,6 +212,7 @@ def create_store(spark: SparkSession, root: str, facts: DataFrame | None = None,
     stations = spark.createDataFrame([], STATIONS) if stations is None else stations
     append_facts(facts, root)
     append_stations(stations, root)
+    write_capacities(latest_capacity(read_facts(spark, root)), root)
     append_report(status_report(read_facts(spark, root)), root)
     # An empty table is just its folder: readers pass the schema.
     fs, quarantine = _fs(spark, _path(root, "quarantine"))
@@ -197,7 +262,8 @@ def _compactions(spark: SparkSession, table_path: str) -> tuple[list[str], dict[
 
 def _is_finished(name: str, committed: list[str]) -> bool:
     """Whether a data file is none of an unfinished compaction."""
-    return not name.startswith(COMPACTED) or name[len(COMPACTED) :].split("-")[0] in committed
+    run = re.match(RUN, name)
+    return run is None or run[1] in committed
 
 
 def _read_current(spark: SparkSession, table_path: str, schema: T.StructType, part: str) -> DataFrame:
@@ -208,8 +274,7 @@ def _read_current(spark: SparkSession, table_path: str, schema: T.StructType, pa
         return rows
     committed, replaced = _compactions(spark, table_path)
     name = F.col("_metadata.file_name")
-    run = F.substring_index(F.substring(name, len(COMPACTED) + 1, 64), "-", 1)
-    finished = ~name.startswith(COMPACTED) | run.isin(committed)
+    finished = F.regexp_extract(name, RUN, 1).isin("", *committed)
     gone = F.concat_ws("/", F.col(part).cast("string"), name).isin([f for files in replaced.values() for f in files])
     return rows.where(finished & ~gone)
 
@@ -244,23 +309,30 @@ def _retire_replaced(spark: SparkSession, path: str, part: str) -> list[str]:
     return committed
 
 
-def publish_rows(rows: DataFrame, root: str, table: str, replaced: list[str], run: str | None = None) -> None:
-    """Add ``rows`` to a date-partitioned table and drop the files ``replaced`` (``date/name``), both at one moment.
-
-    ``rows`` come with the table's date column and are written as they are
-    dealt and sorted. A run that stops early changes nothing.
-    """
-    spark, part = rows.sparkSession, COMPACTED_TABLES[table][0]
-    path, run = _path(root, table), run or uuid.uuid4().hex
+def _place(rows: DataFrame, path: str, part: str, prefix: str) -> list[str]:
+    """Write ``rows`` into the date folders of a table as files ``<prefix>-<k>``; returns them as ``date/name``."""
+    spark = rows.sparkSession
     fs, _ = _fs(spark, path)
     at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    staging = f"{path}/_compaction/{run}"
+    staging, files = f"{path}/_compaction/{prefix.split('-')[1]}", []
     rows.write.partitionBy(part).parquet(staging)
     for date, folder in _date_dirs(spark, staging, part).items():
         fs.mkdirs(at(f"{path}/{part}={date}"))
         for k, file in enumerate(_data_files(fs, folder)):
-            fs.rename(file.getPath(), at(f"{path}/{part}={date}/{COMPACTED}{run}-{k:05d}.parquet"))
-    _commit_compaction(fs, at, staging, replaced)
+            files.append(f"{date}/{prefix}-{k:05d}.parquet")
+            fs.rename(file.getPath(), at(f"{path}/{part}={files[-1]}"))
+    return files
+
+
+def publish_rows(rows: DataFrame, root: str, table: str, replaced: list[str]) -> None:
+    """Add ``rows`` to a date-partitioned table and drop the files ``replaced`` (``date/name``), both at one moment.
+
+    ``rows`` come with the table's date column and are written as they are
+    dealt and sorted. A run that stops early changes nothing.
+    """
+    path, run = _path(root, table), uuid.uuid4().hex
+    _place(rows, path, COMPACTED_TABLES[table][0], COMPACTED + run)
+    _commit_compaction(rows.sparkSession, f"{path}/_compaction/{run}", replaced)
 
 
 def _read_files(spark: SparkSession, root: str, table: str, files: list[str]) -> DataFrame:
@@ -311,8 +383,10 @@ def _compact_table(spark: SparkSession, root: str, table: str, cutoff: str) -> l
     return list(todo)
 
 
-def _commit_compaction(fs, at, staging: str, replaced: list[str]) -> None:
+def _commit_compaction(spark: SparkSession, staging: str, replaced: list[str]) -> None:
     """Publish a run by one rename: from then on its files count, and those it replaced don't."""
+    fs, _ = _fs(spark, staging)
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     record = fs.create(at(f"{staging}/record"))
     record.write(bytearray(json.dumps(replaced).encode()))
     record.close()

@@ -22,7 +22,7 @@ from dockflow.functions import date_lit, wall_text
 from dockflow.operators.board import station_board
 from dockflow.operators.feed import parse_feed
 from dockflow.plans.ingest import ingest_batch
-from dockflow.session import use_wall_clock, wall_times
+from dockflow.session import shared_dir, use_wall_clock, wall_times
 from dockflow.sources import store
 from dockflow.sources.landing import empty_files, read_feed_stream
 
@@ -167,19 +167,22 @@ def stream_dedup(spark: SparkSession, landing: str, out: str, checkpoint: str,
 
     Each micro-batch appends the stamps that ``out`` lacks, so a late file
     with an unseen stamp is kept however late it is, and a repeated
-    micro-batch adds nothing twice.
+    micro-batch adds nothing twice. ``out`` is partitioned by the stamps'
+    dates, and a micro-batch reads those that its own files touch.
     """
     use_wall_clock(spark)
+    shared_dir(spark)
     feed = read_feed_stream(spark, landing, max_files_per_trigger)
 
     def keep_first(batch: DataFrame, batch_id: int) -> None:
         valid = parse_feed(batch).where(F.col("reason").isNull())
         first = valid.groupBy("stamp").agg(F.min(F.struct("landed_at", "file_name")).alias("f"))
-        first = first.select("f.file_name", "stamp", "f.landed_at")
+        first = store.with_stamp_date(first.select("f.file_name", "stamp", "f.landed_at")).checkpoint()
         _, fs, path = _fs(batch.sparkSession, out)
         if fs.exists(path):
-            seen = batch.sparkSession.read.schema(first.schema).parquet(out).select("stamp")
-            first = first.join(seen, "stamp", "left_anti").select(first.columns)
-        first.write.mode("append").parquet(out)
+            days = [r.stamp_date for r in first.select("stamp_date").distinct().collect()]
+            seen = batch.sparkSession.read.schema(first.schema).parquet(out).where(F.col("stamp_date").isin(days))
+            first = first.join(seen.select("stamp"), "stamp", "left_anti").select(first.columns)
+        first.write.mode("append").partitionBy("stamp_date").parquet(out)
 
     return _start(feed.writeStream.foreachBatch(keep_first), checkpoint, trigger)

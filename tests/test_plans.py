@@ -9,8 +9,9 @@ import os
 import pytest
 
 from dockflow.operators import feed
-from dockflow.plans import jobs
+from dockflow.plans import jobs, pages
 from dockflow.sources import store
+from dockflow.sources.tables import load_table
 
 
 def plan(df) -> str:
@@ -61,8 +62,6 @@ def test_store_system_series_reads_only_the_report(spark, data_dir, scratch):
 
 
 def test_store_departures_prune_start_dates(spark, data_dir, scratch):
-    from dockflow.sources.tables import load_table
-
     root = os.path.join(scratch, "store")
     jobs.migrate_store(spark, f"{data_dir}/sf0.001", root)
     store.append_trips(load_table(spark, f"{data_dir}/sf0.001", "trips"), root)
@@ -70,6 +69,30 @@ def test_store_departures_prune_start_dates(spark, data_dir, scratch):
     assert "PartitionFilters: [isnotnull(start_date#" in text and ">= 2024-03-04" in text
 
 
+def test_store_arrivals_prune_end_dates(spark, data_dir, scratch):
+    root = os.path.join(scratch, "store")
+    jobs.migrate_store(spark, f"{data_dir}/sf0.001", root)
+    store.append_trips(load_table(spark, f"{data_dir}/sf0.001", "trips"), root)
+    text = plan(jobs.hourly_arrivals_job(spark, root, now="2024-03-18 00:00:00"))
+    assert "PartitionFilters: [isnotnull(end_date#" in text and ">= 2024-03-04" in text
+
+
+def test_store_capacities_need_no_facts(spark, data_dir, scratch):
+    root = os.path.join(scratch, "store")
+    jobs.migrate_store(spark, f"{data_dir}/sf0.001", root)
+    scans = [line for line in plan(jobs.station_meta_job(spark, root)).splitlines() if "Location:" in line]
+    assert scans and not any("station_status" in line for line in scans)
+
+
+def test_station_page_sections_share_their_series(spark, data_dir, scratch):
+    """What is left to read are the page's trips and names; the facts were read before, once for each series."""
+    root = os.path.join(scratch, "store")
+    jobs.migrate_store(spark, f"{data_dir}/sf0.001", root)
+    store.append_trips(load_table(spark, f"{data_dir}/sf0.001", "trips"), root)
+    scans = [line for line in plan(pages.station_page_job(spark, root)).splitlines() if "Location:" in line]
+    assert scans and not any("station_status" in line for line in scans)
+
+
 @pytest.mark.parametrize(("operator", "parses"), [(feed.decode_feed, 1), (feed.feed_entries, 2)])
 def test_each_feed_body_is_parsed_once(spark, operator, parses):
     """One parse for the document, one for its entries where they are needed."""

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import fixture as fx
+from dockflow.operators.station import latest_capacity
 from dockflow.plans.ingest import ingest_batch
 from dockflow.schemas import FACT_COLUMNS
 from dockflow.sources import store
@@ -51,8 +54,6 @@ def test_each_snapshot_is_in_one_file(spark, scratch):
     root = os.path.join(scratch, "store")
     store.create_store(spark, root)
     ingest_batch(spark, fx.feed(spark), root)
-    from pyspark.sql import functions as F
-
     files = (
         store.read_facts(spark, root)
         .select("stamp", F.col("_metadata.file_path").alias("path"))
@@ -137,3 +138,48 @@ def test_compaction_rewrites_the_report_too(spark, scratch):
     stamps = [r.stamp for r in store.read_report(spark, root).collect()]
     assert stamps == sorted(stamps)
     assert sorted(tuple(r) for r in store.read_report(spark, root).collect()) == before
+
+
+def test_capacities_follow_the_latest_facts(spark, scratch):
+    """Invented facts of two stations: late snapshots, shared stamps and null capacities."""
+    schema = "llid long, stamp timestamp, totalDocks int"
+    at = lambda minute: dt.datetime(2024, 1, 31, 8, minute, tzinfo=dt.timezone.utc)
+    root = store.create_store(spark, os.path.join(scratch, "store"), spark.createDataFrame([(1, at(5), 10), (2, at(5), None), (None, at(9), 99)], schema))
+    capacities = lambda: {r.llid: (r.stamp.minute, r.totalDocks) for r in store.read_capacities(spark, root).collect()}
+    assert capacities() == {1: (5, 10), 2: (5, None)}
+    late = spark.createDataFrame([(1, at(4), 50), (2, at(5), 7), (3, at(1), 1)], schema)
+    for _ in range(2):
+        store.update_capacities(late, root)
+        assert capacities() == {1: (5, 10), 2: (5, 7), 3: (1, 1)}
+    store.update_capacities(spark.createDataFrame([(1, at(6), 8), (1, at(6), None), (2, at(7), None)], schema), root)
+    assert capacities() == {1: (6, 8), 2: (7, None), 3: (1, 1)}
+
+
+def test_ingest_keeps_capacities(spark, scratch):
+    root = store.create_store(spark, os.path.join(scratch, "store"))
+    for name in ("%1140", "%1100", "%1120"):
+        ingest_batch(spark, fx.feed(spark).where(f"file_name like '{name}'"), root)
+    kept = {tuple(r) for r in store.read_capacities(spark, root).collect()}
+    assert kept and kept == {tuple(r) for r in latest_capacity(store.read_facts(spark, root)).collect()}
+
+
+def test_trips_and_their_ends_appear_together(spark, scratch, monkeypatch):
+    """Invented rides: one over midnight, one without an end."""
+    root = store.create_store(spark, os.path.join(scratch, "store"))
+    at = lambda day, hour: dt.datetime(2024, 1, day, hour, tzinfo=dt.timezone.utc)
+    rides = spark.createDataFrame([(1, 2, at(1, 23), at(2, 1), "Customer"), (1, None, at(1, 8), None, "Customer")], "startid long, endid long, starttime timestamp, endtime timestamp, usertype string")
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(store, "_commit_compaction", stop)
+        store.append_trips(rides, root)
+    assert store.read_trips(spark, root).count() + store.read_arrivals(spark, root).count() == 0
+    for times in (1, 2):
+        store.append_trips(rides, root)
+        assert store.read_trips(spark, root).count() == 2 * times
+        assert [(r.endid, str(r.end_date)) for r in store.read_arrivals(spark, root).collect()] == [(2, "2024-01-02")] * times
+    store.compact_store(spark, root, "2024-02-01 00:00:00")
+    assert store.read_trips(spark, root).count() == 4 and store.read_arrivals(spark, root).count() == 2
+    assert {r.n for r in store.read_trips(spark, root).groupBy("start_date").agg(F.countDistinct("_metadata.file_name").alias("n")).collect()} == {1}
