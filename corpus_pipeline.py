@@ -45,8 +45,13 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     Texts without words are similar to nothing and stay.
     """
     keyed = _keyed(docs)
-    firsts = similar.similar_documents(_searched(keyed)).select(F.col("component_id").alias(KEY)).distinct()
-    return keyed.join(firsts, KEY, "left_semi").dropDuplicates([KEY]).select(docs.columns)
+    groups = similar.similar_documents(_searched(keyed)).groupBy(F.col("doc_id").alias(KEY))
+    groups = groups.agg(F.min("component_id").alias("first"), F.count("*").alias("rows"))
+    # Only rows that repeat or go are listed, so that the texts of all others can stay where they are.
+    listed = saved(groups.where(f"first != {KEY} or rows > 1"), "similar-rows")
+    single = keyed.join(listed.select(KEY), KEY, "left_anti")
+    repeated = keyed.join(listed.where(f"first = {KEY}").select(KEY), KEY, "left_semi").dropDuplicates([KEY])
+    return single.unionByName(repeated).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -116,8 +116,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     holders = grams.groupBy("gram").agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("last_key"))
     alone = holders.where("set_key = last_key").groupBy("set_key").agg(F.count("*").alias("own"))
     open_sets = sets.join(alone, "set_key", "left").where(f"coalesce(own, 0) <= {_MISSING}")
+    # Stored, their size is known before the join, so that Spark deals out all texts only if they are many.
+    open_sets = saved(open_sets.select(F.col("first_id").alias("doc_id"), "set_key"), "open-sets")
 
-    texts = docs.select("doc_id", "text").join(open_sets.select(F.col("first_id").alias("doc_id"), "set_key"), "doc_id").dropDuplicates(["set_key"])
+    texts = docs.select("doc_id", "text").join(open_sets, "doc_id").dropDuplicates(["set_key"])
     whole = saved(texts.select("set_key", "text").mapInArrow(_whole_sets, "set_key long, n long, grams array<long>"), "shingles")
     grams = whole.select("set_key", "n", F.explode("grams").alias("gram"))
     common = grams.groupBy("gram").agg(F.count("*").alias("sets")).where("sets > 1")
