@@ -1,13 +1,17 @@
 """Drop lines that repeat an earlier line of the corpus, up to a few typing differences.
 
-Two lines within k edits share at least one of k + 1 equal segments, at
-nearly the same place. So lines are indexed by their segments, and looked up
-by the substrings that could match one. Long lines may also differ in whole
-words, in more of them the longer they are.
+Lines are cut into one segment more than edits are allowed, so that one
+segment stays whole, and one of those has no more edits before it than it has
+segments before it. It is therefore looked for only as far from its place as
+edits on its nearer side can move it: segments in the first half of a line are
+placed from its beginning, all others from its end. Long lines may also differ
+in whole words, in more of them the longer they are; their segments are words.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,19 +28,6 @@ RING = (0b0000, 0b0001, 0b0011, 0b0111, 0b1111, 0b1110, 0b1100, 0b1000)
 """Counts from 0 to 7 in bits: each step, also that from 7 back to 0, turns one bit."""
 
 
-def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
-    """Start (from 1) and length of segment ``i`` of a line: all are equally long, the last ones by one more."""
-    short, longer = F.floor(length / (edits + 1)).cast("int"), F.pmod(length, F.lit(edits + 1)).cast("int")
-    before = F.greatest(F.lit(i) - (edits + 1 - longer), F.lit(0))
-    return F.lit(1) + i * short + before, short + F.when(F.lit(i) >= edits + 1 - longer, 1).otherwise(0)
-
-
-def _key(line: Column, length: Column, i: int, edits: int, shift: int = 0) -> Column:
-    """Of segment ``i`` of lines of ``length``, as ``line`` would hold it ``shift`` characters later."""
-    start, size = _segment(length, i, edits)
-    return F.xxhash64(length, F.lit(i), F.substring(line, start + shift, size))
-
-
 def _signature(line: Column, characters: str) -> Column:
     """64 bits that tell how often a line has each character; one edit turns at most two of them."""
     signature = F.lit(0).cast("long")
@@ -47,76 +38,111 @@ def _signature(line: Column, characters: str) -> Column:
     return signature
 
 
-def _keys(line: Column, length: Column, edits: int) -> tuple[list[Column], list[Column]]:
-    """The keys a line is indexed by, and those it is looked up by besides: as long and as shifted as ``edits`` allow."""
-    own = [_key(line, length, i, edits) for i in range(edits + 1)]
-    moved = []
-    for shorter in range(edits + 1):
-        for i in range(edits + 1):
-            # Edits before and after the segment bound how far it can have moved.
-            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
-                if shorter or shift:
-                    moved.append(_key(line, length - shorter, i, edits, shift))
-    return own, moved
+def _rounded(length: Column) -> Column:
+    """``length`` cut to its three leading bits: lines of about the same length have equally long segments."""
+    rest = F.greatest(F.length(F.bin(length)) - 3, F.lit(0))
+    return F.call_function("shiftleft", F.call_function("shiftright", length, rest), rest)
 
 
-def near_lines(lines: DataFrame, edits: int = EDITS, least_length: int = LEAST_LENGTH) -> DataFrame:
-    """Pairs (line_id, other_id) of different ``lines`` (line_id, line) within ``edits`` edits; rows may repeat.
+def _keys(units: Column, length: Column, edits: int, cut: Callable[[Column, Column, Column], Column]) -> Column:
+    """The segments of a line, at their own places and at those where a similar line may have them: array of (key, own).
 
-    Few lines share a key with another, so only ids and keys are dealt out at
-    first. Lines that do share one are then compared where their keys meet,
-    so that a thousand variants of a line give no more rows than true pairs.
+    A line just above a step of ``_rounded`` also takes the segments of lines just below it.
     """
-    long_lines = lines.withColumn("n", F.char_length("line")).where(F.col("n") >= least_length)
-    own, moved = _keys(F.col("line"), F.col("n"), edits)
-    keys = long_lines.select("line_id", F.explode(F.array(*own, *moved)).alias("key"))
-    shared = saved(keys.groupBy("key").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).where("a != b").select("key"), "line-keys")
-    sharing = saved(keys.join(shared, "key", "left_semi").select("line_id").distinct(), "line-ids")
-    close = saved(long_lines.join(sharing, "line_id", "left_semi").dropDuplicates(["line_id"]), "close-lines")
-    signatures = {f"sign_{k}": _signature(F.col("line"), c) for k, c in enumerate(COUNTED)}
-    close = saved(close.withColumns(signatures), "signed-lines")
-    carried = ["line_id", "line", "n", *signatures]
+    places = []
+    for i in range(edits + 1):
+        after = edits - i
+        for shift in range(-min(i, after), min(i, after) + 1):
+            places.append(F.struct(F.lit(i if i <= after else -after - 1).alias("ahead"), F.lit(shift).alias("shift")))
+
+    def key(rounded: Column, place: Column) -> Column:
+        size = F.call_function("div", rounded, F.lit(edits + 1)).cast("int")
+        start = place["ahead"] * size + place["shift"] + F.when(place["ahead"] < 0, length).otherwise(0)
+        return F.struct(F.xxhash64(F.lit(edits), rounded, place["ahead"], cut(units, start + 1, size)).alias("key"), (place["shift"] == 0).alias("own"))
+
+    steps = F.array_distinct(F.array(_rounded(length), _rounded(length - edits)))
+    return F.flatten(F.transform(steps, lambda rounded: F.transform(F.array(*places), lambda place: key(rounded, place))))
 
-    index = close.select(*carried, F.explode(F.array(*own)).alias("key")).join(shared, "key", "left_semi")
-    probes = close.select(*carried, F.explode(F.array_distinct(F.array(*own, *moved))).alias("key")).join(shared, "key", "left_semi")
-    probes = probes.select("key", *(F.col(c).alias(f"other_{c}") for c in carried))
-    once = F.expr("n < other_n or line_id < other_line_id")
-    apart = F.expr(" + ".join(f"bit_count({c} ^ other_{c})" for c in signatures))
-    within = F.levenshtein("line", "other_line", edits) >= 0
-    pairs = index.join(probes, (index["key"] == probes["key"]) & once & (apart <= 2 * edits) & within)
-    return saved(pairs.select("line_id", F.col("other_line_id").alias("other_id")).distinct(), "line-pairs")
 
+def _line_keys(line: Column, words: Column) -> Column:
+    """Keys by characters and, for long lines, by words."""
+    none = F.array().cast("array<struct<key:bigint,own:boolean>>")
+    keys = [F.when(F.char_length(line) >= LEAST_LENGTH, _keys(line, F.char_length(line), EDITS, F.substr)).otherwise(none)]
+    for least, edits in WORD_EDITS.items():
+        keys.append(F.when(F.size(words) >= least, _keys(words, F.size(words), edits, F.slice)).otherwise(none))
+    return F.concat(*keys)
+
+
+def _word_codes(line: Column, seed: int) -> Column:
+    """One of a million characters for each word, so that an edit of the result is an edit of a whole word."""
+    code = lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(F.lit(seed), word), F.lit(0x100000)) + 0x10000), 8, "0")
+    return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), code), "")), "UTF-32")
+
+
+def _near() -> Column:
+    """Whether ``line`` and ``other_line`` are within the edits allowed for both.
+
+    Words are compared by two independent codes, the second only where the first agree.
+    """
+    apart = F.expr(" + ".join(f"bit_count(sign_{k} ^ other_sign_{k})" for k in range(len(COUNTED))))
+    long_enough = F.least(F.char_length("line"), F.char_length("other_line")) >= LEAST_LENGTH
+    near = long_enough & (apart <= 2 * EDITS) & (F.levenshtein("line", "other_line", EDITS) >= 0)
+    n_words = F.least(F.char_length("codes"), F.char_length("other_codes"))
+    for least, edits in WORD_EDITS.items():
+        by_code = F.levenshtein("codes", "other_codes", edits) >= 0
+        near |= (n_words >= least) & by_code & (F.levenshtein(_word_codes(F.col("line"), 1), _word_codes(F.col("other_line"), 1), edits) >= 0)
+    return near
+
+
+def near_earlier(lines: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The line_id of each line that is near a different one with an earlier first place.
+
+    ``lines`` has row, line_no, line_id and line, ``firsts`` the first place
+    (doc_id, row, line_no) of each line_id as first_at. Few lines share a key
+    with another, so only ids and keys are dealt out at first. Lines that do
+    share one look for an earlier line where their keys meet and stop at the
+    first, so no pairs are listed. Joins are of one kind at every size.
+    """
+    split = lines.select("line_id", "line", F.split("line", " ").alias("words"))
+    keys = split.select("line_id", F.inline(_line_keys(F.col("line"), F.col("words"))))
+    shared = keys.groupBy("key").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b"), F.max("own").alias("owned"))
+    shared = saved(shared.where("a != b and owned").select("key"), "line-keys")
+    sharing = keys.join(shared.hint("merge"), "key", "left_semi").groupBy("line_id").agg(F.collect_set(F.struct("key", "own")).alias("keys"))
+    sharing = sharing.join(firsts.hint("merge"), "line_id").select("line_id", "keys", "first_at", "first_at.row", "first_at.line_no")
+    signatures = {f"sign_{k}": _signature(F.col("line"), c) for k, c in enumerate(COUNTED)}
+    close = lines.join(saved(sharing, "line-ids").hint("merge"), ["row", "line_no", "line_id"]).dropDuplicates(["line_id"])
+    close = saved(close.select("line_id", "first_at", "line", "keys", _word_codes(F.col("line"), 0).alias("codes")).withColumns(signatures), "close-lines")
 
-def _word_codes(line: Column) -> Column:
-    """One character for each word of a line, so that an edit of the result is an edit of a whole word."""
-    code = lambda word: F.hex(F.pmod(F.xxhash64(word), F.lit(0x8000)) + 0x4000)
-    return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), code), "")), "UTF-16BE")
+    probes = close.select("*", F.explode("keys.key").alias("key")).drop("keys")
+    index = close.select("*", F.explode(F.expr("filter(keys, k -> k.own).key")).alias("key")).drop("keys")
+    index = index.select(*(F.col(c).alias(f"other_{c}") for c in index.columns))
+    earlier = (F.col("key") == F.col("other_key")) & (F.col("other_first_at") < F.col("first_at"))
+    return probes.join(index.hint("merge"), earlier & _near(), "left_semi").select("line_id").distinct()
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) without lines that repeat an earlier one: doc_id, text, ``n_lines``, ``n_repeated``.
 
-    Earlier means a smaller doc_id, or the same and a smaller line number.
-    Lines of at least ``LEAST_LENGTH`` characters also repeat an earlier one
-    that differs by at most ``EDITS`` insertions, deletions or replacements
-    of characters, or as many of words as ``WORD_EDITS`` has for their length.
-    Blank lines stay; null texts stay null, with 0 lines.
+    Earlier means a smaller doc_id (null first), or the same and a smaller
+    line number; different texts under one doc_id are taken one after the
+    other, rows equal in both as one. Lines of at least ``LEAST_LENGTH``
+    characters also repeat an earlier one that differs by at most ``EDITS``
+    insertions, deletions or replacements of characters, or as many of words
+    as ``WORD_EDITS`` has for their length, even if that one goes for being
+    near a still earlier line. Blank lines stay; null texts stay null, with
+    0 lines. An empty table stays empty.
     """
-    at = F.struct("doc_id", "line_no")
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.trim("line") != "")
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    at = F.struct("doc_id", "row", "line_no")
+    lines = docs.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.trim("line") != "")
     lines = lines.withColumn("line_id", F.xxhash64("line"))
-    places = saved(lines.select("doc_id", "line_no", "line_id"), "line-places")
+    places = saved(lines.select("doc_id", "row", "line_no", "line_id"), "line-places")
     firsts = places.groupBy("line_id").agg(F.min(at).alias("first_at"), F.max(at).alias("last_at"))
-    near = near_lines(lines.select("line_id", "line"))
-    coded = saved(lines.select("line_id", _word_codes(F.col("line")).alias("line")).where(F.char_length("line") >= min(WORD_EDITS)).distinct(), "word-codes")
-    for words, edits in WORD_EDITS.items():
-        near = near.unionByName(near_lines(coded, edits, words))
-    near = near.unionByName(near.select(F.col("other_id").alias("line_id"), F.col("line_id").alias("other_id")))
-    earlier = near.join(places.select(F.col("line_id").alias("other_id"), at.alias("at")), "other_id").groupBy("line_id").agg(F.min("at").alias("near_at"))
-    kept = firsts.join(earlier, "line_id", "left").where("first_at != last_at or near_at is not null")
-    repeated = places.join(kept.select("line_id", F.least("first_at", "near_at").alias("kept_at")), "line_id").where(at != F.col("kept_at"))
-    dropped = repeated.groupBy("doc_id").agg(F.collect_set("line_no").alias("dropped"))
-    marked = docs.select("doc_id", "text").join(dropped, "doc_id", "left").withColumn("dropped", F.coalesce("dropped", F.array().cast("array<int>")))
+    near = near_earlier(lines, firsts.select("line_id", "first_at")).withColumn("near", F.lit(True))
+    gone = firsts.join(near.hint("merge"), "line_id", "left").where("near or first_at != last_at")
+    repeated = places.join(gone.hint("merge"), "line_id").where(F.col("near").isNotNull() | (at != F.col("first_at")))
+    dropped = saved(repeated.groupBy("row").agg(F.collect_set("line_no").alias("dropped")), "repeated-lines")
+    marked = docs.join(dropped.hint("merge"), "row", "left").withColumn("dropped", F.coalesce("dropped", F.array().cast("array<int>")))
     rest = F.array_join(F.expr("filter(split(text, '\\n'), (x, i) -> not array_contains(dropped, i))"), "\n")
     n_lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0))
     return marked.select("doc_id", F.when(F.size("dropped") == 0, F.col("text")).otherwise(rest).alias("text"), F.greatest(n_lines, F.lit(0)).alias("n_lines"), F.size("dropped").alias("n_repeated"))
