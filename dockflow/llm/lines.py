@@ -89,8 +89,7 @@ def _near() -> Column:
     near = long_enough & (apart <= 2 * EDITS) & (F.levenshtein("line", "other_line", EDITS) >= 0)
     n_words = F.least(F.char_length("codes"), F.char_length("other_codes"))
     for least, edits in WORD_EDITS.items():
-        by_code = F.levenshtein("codes", "other_codes", edits) >= 0
-        near |= (n_words >= least) & by_code & (F.levenshtein(_word_codes(F.col("line"), 1), _word_codes(F.col("other_line"), 1), edits) >= 0)
+        near |= (n_words >= least) & (F.levenshtein("codes", "other_codes", edits) >= 0) & (F.levenshtein("more_codes", "other_more_codes", edits) >= 0)
     return near
 
 
@@ -110,8 +109,9 @@ def near_earlier(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     sharing = keys.join(shared.hint("merge"), "key", "left_semi").groupBy("line_id").agg(F.collect_set(F.struct("key", "own")).alias("keys"))
     sharing = sharing.join(firsts.hint("merge"), "line_id").select("line_id", "keys", "first_at", "first_at.row", "first_at.line_no")
     signatures = {f"sign_{k}": _signature(F.col("line"), c) for k, c in enumerate(COUNTED)}
+    codes = (_word_codes(F.col("line"), seed).alias(name) for seed, name in enumerate(("codes", "more_codes")))
     close = lines.join(saved(sharing, "line-ids").hint("merge"), ["row", "line_no", "line_id"]).dropDuplicates(["line_id"])
-    close = saved(close.select("line_id", "first_at", "line", "keys", _word_codes(F.col("line"), 0).alias("codes")).withColumns(signatures), "close-lines")
+    close = saved(close.select("line_id", "first_at", "line", "keys", *codes).withColumns(signatures), "close-lines")
 
     probes = close.select("*", F.explode("keys.key").alias("key")).drop("keys")
     index = close.select("*", F.explode(F.expr("filter(keys, k -> k.own).key")).alias("key")).drop("keys")
