@@ -183,3 +183,11 @@ def test_trips_and_their_ends_appear_together(spark, scratch, monkeypatch):
     store.compact_store(spark, root, "2024-02-01 00:00:00")
     assert store.read_trips(spark, root).count() == 4 and store.read_arrivals(spark, root).count() == 2
     assert {r.n for r in store.read_trips(spark, root).groupBy("start_date").agg(F.countDistinct("_metadata.file_name").alias("n")).collect()} == {1}
+
+
+def test_capacities_are_worked_out_by_many_tasks(spark, scratch):
+    stations = spark.range(0, 100, 1, 4).select(
+        F.col("id").alias("llid"), F.lit(dt.datetime(2024, 1, 31, 11)).alias("stamp"), F.spark_partition_id().alias("totalDocks")
+    )
+    store.write_capacities(stations, scratch)
+    assert {r.totalDocks for r in store.read_capacities(spark, scratch).collect()} == {0, 1, 2, 3}
