@@ -8,6 +8,7 @@ count from the same moment on: a file is loaded once, or not yet.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,31 +22,68 @@ MOST_CELLS = 64
 """Columns a CSV file may have; those the trips table lacks are ignored."""
 QUOTED_EMPTY = "\x01"
 """Stands for a pair of quotes while reading, since an empty field is null."""
+CSV_FORMAT = {"quote": '"', "escape": '"', "nullValue": "", "emptyValue": QUOTED_EMPTY}
 WALL_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 
+def _all_cells(line: Column) -> Column:
+    """The cells of one CSV line, up to ``MOST_CELLS``."""
+    names = ", ".join(f"cell_{i} string" for i in range(MOST_CELLS))
+    parsed = F.to_json(F.from_csv(line, F.lit(names), CSV_FORMAT), {"ignoreNullFields": "false"})
+    return F.map_values(F.from_json(parsed, "map<string, string>"))
+
+
+def _csv_files_by_header(spark: SparkSession, paths: list[str]) -> dict[tuple[str | None, ...], list[str]]:
+    """CSV files by the cells of their header line; those without one under an empty header."""
+    lines = spark.read.text(paths).where(F.col("value").contains("startid") & F.col("value").contains("starttime"))
+    # A generator keeps the optimizer from parsing lines that the filter drops.
+    named = lines.select(F.col("_metadata.file_path").alias("path"), F.explode_outer(F.array(_all_cells(F.col("value")))).alias("cells"))
+    named = named.where(F.array_contains("cells", "startid") & F.array_contains("cells", "starttime"))
+    headers = {r.path: tuple(r.header) for r in named.groupBy("path").agg(F.first("cells").alias("header")).collect()}
+    found: dict[tuple[str | None, ...], list[str]] = {}
+    for path in paths:
+        found.setdefault(headers.get(_as_listed(spark, path), ()), []).append(path)
+    return found
+
+
+def _as_listed(spark: SparkSession, path: str) -> str:
+    """The path as the rows of a file name it."""
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path).toUri().toString()
+
+
 def _csv_rides(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Rows of CSV files as text, each named by its own file's header line."""
-    names = [f"cell_{i}" for i in range(MOST_CELLS)]
-    cells = spark.read.schema(", ".join(f"{n} string" for n in names)).csv(paths, quote='"', escape='"', nullValue="", emptyValue=QUOTED_EMPTY)
-    rows = cells.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("landed_at"), F.array(*names).alias("cells"))
-    is_header = F.array_contains("cells", "startid") & F.array_contains("cells", "starttime")
-    headers = rows.where(is_header).groupBy("path").agg(F.first("cells").alias("header"))
-    named = rows.join(headers, "path", "left").where("header is null or cells != header")
+    """Rows of CSV files as text, each named by its own file's header line, which itself has no payload.
+
+    Files with the same header are read together, so that a row's cells are
+    known by their place and only those asked for are parsed. Rows with more
+    or fewer cells than the header are kept as a whole line for the payload.
+    """
+    parts = []
+    for header, files in _csv_files_by_header(spark, paths).items():
+        width = max((i + 1 for i, name in enumerate(header) if name is not None), default=1)
+        names = [f"cell_{i}" for i in range(width)]
+        schema = ", ".join(f"{n} string" for n in [*names, "line"])
+        rows = spark.read.schema(schema).csv(files, columnNameOfCorruptRecord="line", **CSV_FORMAT)
+
+        def cell(name: str) -> Column:
+            value = F.col(names[header.index(name)]) if name in header else F.lit(None).cast("string")
+            return F.when(value == QUOTED_EMPTY, "").otherwise(value).alias(name)
 
-    def cell(name: str) -> Column:
-        value = F.get("cells", F.array_position("header", name) - 1)
-        return F.when(value == QUOTED_EMPTY, "").otherwise(value).alias(name)
+        def payload(cells: Column, header: tuple[str | None, ...]) -> Column:
+            text = F.regexp_replace(F.array_join(cells, ",", ""), ",+$", "")
+            return F.when(cells != F.array(*map(F.lit, header)).cast("array<string>"), text)
 
-    payload = F.regexp_replace(F.array_join("cells", ",", ""), ",+$", "")
-    return named.select("path", "landed_at", payload.alias("payload"), *map(cell, TRIPS.names))
+        text = F.when(F.col("line").isNull(), payload(F.array(*names), header[:width])).otherwise(payload(_all_cells(F.col("line")), header))
+        parts.append(rows.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("landed_at"), text.alias("payload"), *map(cell, TRIPS.names)))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _json_rides(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Rows of JSON files, one object per line, as text."""
     lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("landed_at"), F.col("value").alias("payload"))
-    ride = F.from_json("payload", ", ".join(f"{n} string" for n in TRIPS.names))
-    return lines.where(F.trim("payload") != "").withColumn("ride", ride).select("path", "landed_at", "payload", "ride.*")
+    ride = F.from_json("payload", ", ".join(f"{n} string" for n in TRIPS.names), {"mode": "PERMISSIVE"})
+    # Behind a generator, a line is parsed once, not once for each field.
+    return lines.where(F.trim("payload") != "").select("path", "landed_at", "payload", F.inline_outer(F.array(ride)))
 
 
 def _loaded_files(spark: SparkSession, root: str) -> set[str]:
@@ -96,7 +134,8 @@ def load_rides(spark: SparkSession, folder: str, root: str) -> list[str]:
     typed = text.select("path", "landed_at", "payload", *(F.col(n).try_cast("long").alias(n) for n in ("startid", "endid")), *(time(n).alias(n) for n in ("starttime", "endtime")), "usertype")
     readable = F.col("startid").isNotNull() & F.col("starttime").isNotNull()
 
-    bad = typed.where(~readable).select(F.col("path").alias("file_name"), F.lit(BAD_RIDE).alias("reason"), "payload", "landed_at")
+    # A generator keeps the optimizer from making the payload of readable rows.
+    bad = typed.where(~readable).select(F.col("path").alias("file_name"), F.lit(BAD_RIDE).alias("reason"), F.explode_outer(F.array("payload")).alias("payload"), "landed_at").where("payload is not null")
     known = store.read_quarantine(spark, root).where(F.col("reason") == BAD_RIDE).select("file_name").distinct()
     store.append_quarantine(bad.join(known, "file_name", "left_anti").checkpoint(), root)
 

@@ -65,3 +65,23 @@ def test_a_stopped_load_adds_nothing_twice(spark, scratch, root, monkeypatch):
     store.compact_store(spark, root, "2024-02-01 00:00:00")
     rides.load_rides(spark, f"{scratch}/rides", root)
     assert stored(spark, root) == EXPECTED and store.read_quarantine(spark, root).count() == 3
+
+
+def test_rows_of_any_width_and_files_without_a_header_are_kept(spark, scratch):
+    os.makedirs(f"{scratch}/odd files")
+    texts = {"a b.csv": "startid,starttime\nx,2024-01-01 08:00:00,more,,last\ny\n1,2024-01-01 08:00:00,more\n2,2024-01-01 08:00:00\n", "none.csv": "3,2024-01-01 08:00:00\n\n\"4,5\"\n"}
+    for name, text in texts.items():
+        with open(f"{scratch}/odd files/{name}", "w") as file:
+            file.write(text)
+    root = store.create_store(spark, os.path.join(scratch, "store"))
+    rides.load_rides(spark, f"{scratch}/odd files", root)
+    assert sorted(r.startid for r in store.read_trips(spark, root).collect()) == [1, 2]
+    assert sorted(r.payload for r in store.read_quarantine(spark, root).collect()) == ["3,2024-01-01 08:00:00", "4,5", "x,2024-01-01 08:00:00,more,,last", "y"]
+
+
+def test_rides_are_read_in_place_not_dealt_by_file(spark, scratch, root, capsys):
+    files = [f"file:{scratch}/rides/{name}" for name in ("a.csv", "older/b.csv")]
+    rides._csv_rides(spark, files).select("startid", "starttime").explain()
+    plan = capsys.readouterr().out
+    assert "Scan csv" in plan
+    assert "Exchange" not in plan and "Join" not in plan
