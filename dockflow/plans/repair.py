@@ -28,7 +28,7 @@ def damaged_snapshots(facts: DataFrame, sources: DataFrame) -> DataFrame:
     stored = facts.join(sources.select("stamp").distinct(), "stamp", "left_semi")
     listed = stored.select("stamp", "llid", F.lit(1).alias("surplus")).unionByName(sources.select("stamp", "llid", F.lit(-1).alias("surplus")))
     surplus = listed.where("llid is not null").groupBy("stamp", "llid").agg(F.sum("surplus").alias("surplus"))
-    return surplus.where("surplus != 0").select("stamp").distinct().join(stored, "stamp", "left_semi")
+    return surplus.where("surplus != 0").select("stamp").distinct().join(stored.select("stamp").distinct(), "stamp", "left_semi")
 
 
 def repair_store(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
