@@ -133,7 +133,8 @@ def update_board(spark: SparkSession, root: str) -> bool:
     board = station_board(store.read_facts(spark, root), store.read_stations(spark, root), newest)
     attempt = uuid.uuid4().hex[:8]
     path = f"{_board_path(root)}/day={newest:%Y-%m-%d}/version={newest:%Y%m%d%H%M%S}-{attempt}"
-    board.coalesce(1).write.mode("errorifexists").parquet(path)
+    # Many tasks join facts and stations; only the finished board is gathered.
+    board.hint("rebalance").write.mode("errorifexists").parquet(path)
     return True
 
 
