@@ -88,6 +88,18 @@ def test_open_dates_are_left_alone(spark, scratch):
     assert store.compact_store(spark, root, "2024-01-31 23:00:00") == []
 
 
+def test_compaction_splits_a_date_of_many_small_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(store, "TARGET_FILE_ROWS", 100)
+    root = os.path.join(scratch, "store")
+    stamp = F.timestamp_seconds(F.lit(1706659200) + F.col("id") * 60)
+    store.create_store(spark, root, spark.range(1000).select((F.col("id") % 50).alias("llid"), stamp.alias("stamp")))
+    before = _facts(spark, root)
+    store.compact_store(spark, root, "2024-02-01 00:00:00")
+    sizes = [r[1] for r in store.read_facts(spark, root).groupBy("_metadata.file_name").count().collect()]
+    assert len(sizes) > 5 and max(sizes) < 300
+    assert _facts(spark, root) == before
+
+
 def test_stopped_compactions_change_nothing(spark, scratch, monkeypatch):
     root = os.path.join(scratch, "store")
     store.create_store(spark, root)
