@@ -28,6 +28,11 @@ COLUMNS = 4096
 SHARE = 0.3
 """Share of the n-grams, by hash, that the first count looks at."""
 
+BITMAP_BITS = 32768
+"""Size of one bitmap that Spark's bitmap functions build."""
+MOST_BITMAPS = 4096
+"""16 MB in all: beyond that they only let more other rows through."""
+
 _MISSING = f"n - ceil(n * {ALIKE[0]} / {ALIKE[1]})"
 """How many n-grams of a document may be absent from a similar one."""
 
@@ -99,6 +104,17 @@ def _block_links(frame: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(found) if found else pd.DataFrame({"a": [], "b": [], "links": []})
 
 
+def mostly_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` is in ``listed``, and a few others: a filter of bounded size before a join that deals out wide rows."""
+    bitmaps = min(MOST_BITMAPS, listed.count() * 32 // BITMAP_BITS + 1)
+    place = F.pmod(F.xxhash64(key), F.lit(bitmaps * BITMAP_BITS))
+    bucket, bit = F.floor(place / BITMAP_BITS), place % BITMAP_BITS
+    held = listed.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    found = rows.withColumn("bucket", bucket).join(F.broadcast(held), "bucket").where(F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return found.select(rows.columns)
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -119,7 +135,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     # Stored, their size is known before the join, so that Spark deals out all texts only if they are many.
     open_sets = saved(open_sets.select(F.col("first_id").alias("doc_id"), "set_key"), "open-sets")
 
-    texts = docs.select("doc_id", "text").join(open_sets, "doc_id").dropDuplicates(["set_key"])
+    # Each set has one doc_id here, by which the rows are dealt already.
+    texts = mostly_listed(docs.select("doc_id", "text"), open_sets, "doc_id").join(open_sets, "doc_id").dropDuplicates(["doc_id", "set_key"])
     whole = saved(texts.select("set_key", "text").mapInArrow(_whole_sets, "set_key long, n long, grams array<long>"), "shingles")
     grams = whole.select("set_key", "n", F.explode("grams").alias("gram"))
     common = grams.groupBy("gram").agg(F.count("*").alias("sets")).where("sets > 1")
@@ -132,7 +149,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     clusters = saved(clusters.select(F.col("node").alias("set_key"), F.col("root").alias("cluster")), "clusters")
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    members = whole.join(clusters, "set_key").join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks"))
+    members = whole.join(clusters.join(blocks, "cluster"), "set_key").withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks"))
     paired = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     bundles = max(1, clusters.count() // BLOCK)
     bundle = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(bundles))).otherwise(F.col("cluster"))

@@ -120,6 +120,13 @@ def test_similar_documents_equal_brute_force(docs, no_docs, rows):
     assert similar.similar_documents(no_docs).count() == 0
 
 
+def test_rows_are_filtered_by_listed_keys_before_they_are_dealt_out(spark):
+    listed = spark.range(0, 200_000, 100).select(F.col("id").alias("doc_id"))
+    found = {r.doc_id for r in similar.mostly_listed(spark.range(200_000).select(F.col("id").alias("doc_id")), listed, "doc_id").collect()}
+    assert found >= set(range(0, 200_000, 100))
+    assert len(found) < 20_000
+
+
 def test_components_of_chains_and_hubs(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(200, 200)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
