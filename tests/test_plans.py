@@ -9,6 +9,7 @@ import os
 import pytest
 
 from dockflow.operators import feed
+from dockflow.operators.station import latest_capacity
 from dockflow.plans import jobs, pages
 from dockflow.sources import store
 from dockflow.sources.tables import load_table
@@ -93,6 +94,12 @@ def test_station_page_sections_share_their_series(spark, data_dir, scratch):
     assert scans and not any("station_status" in line for line in scans)
 
 
+def test_latest_capacities_never_hold_all_facts_in_a_task(spark, data_dir):
+    """Small files can hold very many facts, which must not be broadcast for their size on disk."""
+    text = plan(latest_capacity(jobs.status_table(spark, f"{data_dir}/sf0.01")))
+    assert "SortMergeJoin" in text and "Broadcast" not in text
+
+
 @pytest.mark.parametrize(("operator", "parses"), [(feed.decode_feed, 1), (feed.feed_entries, 2)])
 def test_each_feed_body_is_parsed_once(spark, operator, parses):
     """One parse for the document, one for its entries where they are needed."""
