@@ -10,11 +10,10 @@ in whole words, in more of them the longer they are; their segments are words.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockflow.llm.similar import mostly_listed
 from dockflow.llm.storage import saved
 
 EDITS = 2
@@ -44,39 +43,64 @@ def _rounded(length: Column) -> Column:
     return F.call_function("shiftleft", F.call_function("shiftright", length, rest), rest)
 
 
-def _keys(units: Column, length: Column, edits: int, cut: Callable[[Column, Column, Column], Column]) -> Column:
-    """The segments of a line, at their own places and at those where a similar line may have them: array of (key, own).
-
-    A line just above a step of ``_rounded`` also takes the segments of lines just below it.
-    """
+def _places(edits: int) -> Column:
+    """Where segments are cut: at their own places and at those where a similar line may have them."""
     places = []
     for i in range(edits + 1):
         after = edits - i
         for shift in range(-min(i, after), min(i, after) + 1):
             places.append(F.struct(F.lit(i if i <= after else -after - 1).alias("ahead"), F.lit(shift).alias("shift")))
+    return F.array(*places)
 
-    def key(rounded: Column, place: Column) -> Column:
-        size = F.call_function("div", rounded, F.lit(edits + 1)).cast("int")
-        start = place["ahead"] * size + place["shift"] + F.when(place["ahead"] < 0, length).otherwise(0)
-        return F.struct(F.xxhash64(F.lit(edits), rounded, place["ahead"], cut(units, start + 1, size)).alias("key"), (place["shift"] == 0).alias("own"))
 
-    steps = F.array_distinct(F.array(_rounded(length), _rounded(length - edits)))
-    return F.flatten(F.transform(steps, lambda rounded: F.transform(F.array(*places), lambda place: key(rounded, place))))
+def _cuts(length: Column, n_words: Column) -> Column:
+    """How a line is cut: by characters and, for long lines, by words; null items where it is not.
 
-
-def _line_keys(line: Column, words: Column) -> Column:
-    """Keys by characters and, for long lines, by words."""
-    none = F.array().cast("array<struct<key:bigint,own:boolean>>")
-    keys = [F.when(F.char_length(line) >= LEAST_LENGTH, _keys(line, F.char_length(line), EDITS, F.substr)).otherwise(none)]
-    for least, edits in WORD_EDITS.items():
-        keys.append(F.when(F.size(words) >= least, _keys(words, F.size(words), edits, F.slice)).otherwise(none))
-    return F.concat(*keys)
+    A line just above a step of ``_rounded`` is also cut like lines just below
+    it. An edit of a character changes two words at most. Where that many may
+    differ, cuts for fewer edits would only find the same lines again; they are
+    left to lines that can be near one too short for it.
+    """
+    enough = min((least for least, edits in WORD_EDITS.items() if edits >= 2 * EDITS), default=None)
+    cuts = []
+    for least, edits, words in [(LEAST_LENGTH, EDITS, False), *((least, edits, True) for least, edits in WORD_EDITS.items())]:
+        units = n_words if words else length
+        cut = units >= least
+        if enough is not None and edits < 2 * EDITS:
+            cut &= n_words < enough + edits
+        own, below = _rounded(units), _rounded(units - edits)
+        for rounded, holds in ((own, cut), (below, cut & (own != below))):
+            size = F.call_function("div", rounded, F.lit(edits + 1)).cast("int")
+            values = {"edits": F.lit(edits), "words": F.lit(words), "end": units, "rounded": rounded, "size": size}
+            cuts.append(F.when(holds, F.struct(*(value.alias(name) for name, value in values.items()))))
+    return F.array(*cuts)
+
+
+def _line_keys(lines: DataFrame) -> DataFrame:
+    """A row for each segment of each line (line_id, line): line_id, key, and whether it is at its own place.
+
+    Places become rows before segments are cut, since Spark compiles work on rows but not on items of arrays.
+    """
+    sized = lines.select("line_id", "line", F.split("line", " ").alias("units"), F.char_length("line").alias("length"))
+    cut = sized.select("line_id", "line", "units", F.inline(_cuts(F.col("length"), F.size("units")))).where("edits is not null")
+    places = F.coalesce(*(F.when(F.col("edits") == edits, _places(edits)) for edits in {EDITS: None, **dict.fromkeys(WORD_EDITS.values())}))
+    placed = cut.select("*", F.inline(places))
+    start = F.col("ahead") * F.col("size") + F.col("shift") + F.when(F.col("ahead") < 0, F.col("end")).otherwise(0) + 1
+    key = lambda segment: F.xxhash64("edits", "rounded", "ahead", segment)
+    key = F.when(F.col("words"), key(F.slice("units", start, F.col("size")))).otherwise(key(F.substr("line", start, F.col("size"))))
+    return placed.select("line_id", key.alias("key"), (F.col("shift") == 0).alias("own"))
 
 
 def _word_codes(line: Column, seed: int) -> Column:
-    """One of a million characters for each word, so that an edit of the result is an edit of a whole word."""
-    code = lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(F.lit(seed), word), F.lit(0x100000)) + 0x10000), 8, "0")
-    return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), code), "")), "UTF-32")
+    """One of a million characters for each word, so that an edit of the result is an edit of a whole word.
+
+    Lines with too few words to be compared by them have none.
+    """
+    words = F.split(line, " ")
+    # Codes from 0x10000 to 0xFFFFF have five digits; UTF-32 takes eight.
+    code = lambda word: F.hex(F.pmod(F.xxhash64(F.lit(seed), word), F.lit(0xF0000)) + 0x10000)
+    codes = F.decode(F.unhex(F.concat(F.lit("000"), F.array_join(F.transform(words, code), "000"))), "UTF-32")
+    return F.when(F.size(words) >= min(WORD_EDITS), codes).otherwise("")
 
 
 def _near() -> Column:
@@ -102,15 +126,15 @@ def near_earlier(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     share one look for an earlier line where their keys meet and stop at the
     first, so no pairs are listed. Joins are of one kind at every size.
     """
-    split = lines.select("line_id", "line", F.split("line", " ").alias("words"))
-    keys = split.select("line_id", F.inline(_line_keys(F.col("line"), F.col("words"))))
-    shared = keys.groupBy("key").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b"), F.max("own").alias("owned"))
-    shared = saved(shared.where("a != b and owned").select("key"), "line-keys")
-    sharing = keys.join(shared.hint("merge"), "key", "left_semi").groupBy("line_id").agg(F.collect_set(F.struct("key", "own")).alias("keys"))
+    same_key = Window.partitionBy("key")
+    met = {"a": F.min("line_id").over(same_key), "b": F.max("line_id").over(same_key), "owned": F.max("own").over(same_key)}
+    shared = _line_keys(lines).withColumns(met).where("a != b and owned")
+    sharing = shared.groupBy("line_id").agg(F.collect_set(F.struct("key", "own")).alias("keys"))
     sharing = sharing.join(firsts.hint("merge"), "line_id").select("line_id", "keys", "first_at", "first_at.row", "first_at.line_no")
     signatures = {f"sign_{k}": _signature(F.col("line"), c) for k, c in enumerate(COUNTED)}
     codes = (_word_codes(F.col("line"), seed).alias(name) for seed, name in enumerate(("codes", "more_codes")))
-    close = lines.join(saved(sharing, "line-ids").hint("merge"), ["row", "line_no", "line_id"]).dropDuplicates(["line_id"])
+    sharing = saved(sharing, "line-ids")
+    close = mostly_listed(lines, sharing, "line_id").join(sharing.hint("merge"), ["row", "line_no", "line_id"]).dropDuplicates(["line_id"])
     close = saved(close.select("line_id", "first_at", "line", "keys", *codes).withColumns(signatures), "close-lines")
 
     probes = close.select("*", F.explode("keys.key").alias("key")).drop("keys")
@@ -137,7 +161,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     lines = docs.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.trim("line") != "")
     lines = lines.withColumn("line_id", F.xxhash64("line"))
     places = saved(lines.select("doc_id", "row", "line_no", "line_id"), "line-places")
-    firsts = places.groupBy("line_id").agg(F.min(at).alias("first_at"), F.max(at).alias("last_at"))
+    firsts = saved(places.groupBy("line_id").agg(F.min(at).alias("first_at"), F.max(at).alias("last_at")), "first-lines")
     near = near_earlier(lines, firsts.select("line_id", "first_at")).withColumn("near", F.lit(True))
     gone = firsts.join(near.hint("merge"), "line_id", "left").where("near or first_at != last_at")
     repeated = places.join(gone.hint("merge"), "line_id").where(F.col("near").isNotNull() | (at != F.col("first_at")))

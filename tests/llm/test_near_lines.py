@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections.abc import Sequence
 
-from dockflow.llm.lines import EDITS, LEAST_LENGTH, WORD_EDITS, without_repeated_lines
+from dockflow.llm.lines import EDITS, LEAST_LENGTH, WORD_EDITS, _line_keys, without_repeated_lines
 
 
 def distance(a: Sequence[str], b: Sequence[str]) -> int:
@@ -61,6 +61,20 @@ def test_lines_go_if_an_earlier_one_is_within_the_edits(spark):
     assert found == left_over(docs)
 
 
+def test_lines_of_many_words_repeat_without_some_spaces(spark):
+    """Each lost space changes two words, also where one of two lines is too short for that many to differ."""
+    lines = [[f"w{n}x{k}" for k in range(n)] for n in range(max(WORD_EDITS) - 3, max(WORD_EDITS) + 6)]
+    joined = [" ".join([*words[:5], "".join(words[5:7]), *words[7:-9], "".join(words[-9:-7]), *words[-7:]]) for words in lines]
+    docs = [(1, "\n".join(map(" ".join, lines))), (2, "\n".join(joined))]
+    found = without_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_repeated for r in found} == {1: 0, 2: len(lines)}
+
+
+def test_lines_of_many_words_are_cut_for_the_most_edits_only(spark):
+    line = " ".join(f"w{k}" for k in range(100))
+    assert _line_keys(spark.createDataFrame([(1, line)], "line_id long, line string")).count() == 1 + 3 + 5 + 3 + 1
+
+
 def test_texts_under_one_id_lose_only_their_own_repeats(spark):
     first = "a line that both documents of this test have in common"
     docs = [(1, first), (2, f"{first}\nleft"), (2, f"right\n{first}"), (None, "apart"), (None, None)]
