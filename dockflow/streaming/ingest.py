@@ -162,14 +162,30 @@ def stream_ingest(spark: SparkSession, landing: str, root: str, checkpoint: str,
     return _start(feed.writeStream.foreachBatch(load), checkpoint, trigger)
 
 
+def _append_by_day(rows: DataFrame, out: str) -> None:
+    """Append ``rows`` to the folder ``out`` as files named after the ``stamp_date`` they hold.
+
+    Each file appears whole by one rename. The date is in the name alone, so
+    readers of ``out`` see the other columns only.
+    """
+    spark = rows.sparkSession
+    jvm, fs, staging = _fs(spark, f"{out.rstrip('/')}/_staging/{uuid.uuid4().hex}")
+    rows.write.partitionBy("stamp_date").parquet(staging.toString())
+    for day in fs.listStatus(staging):
+        for file in fs.listStatus(day.getPath()) if day.isDirectory() else []:
+            name = f"{day.getPath().getName().removeprefix('stamp_date=')}-{file.getPath().getName()}"
+            fs.rename(file.getPath(), jvm.org.apache.hadoop.fs.Path(f"{out.rstrip('/')}/{name}"))
+    fs.delete(staging, True)
+
+
 def stream_dedup(spark: SparkSession, landing: str, out: str, checkpoint: str,
                  trigger: str = ONE_MINUTE, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Write the first landed file of every snapshot stamp to Parquet at ``out``.
 
     Each micro-batch appends the stamps that ``out`` lacks, so a late file
     with an unseen stamp is kept however late it is, and a repeated
-    micro-batch adds nothing twice. ``out`` is partitioned by the stamps'
-    dates, and a micro-batch reads those that its own files touch.
+    micro-batch adds nothing twice. Files in ``out`` are named after their
+    stamps' date, and a micro-batch reads those of dates that its own files touch.
     """
     use_wall_clock(spark)
     shared_dir(spark)
@@ -178,12 +194,14 @@ def stream_dedup(spark: SparkSession, landing: str, out: str, checkpoint: str,
     def keep_first(batch: DataFrame, batch_id: int) -> None:
         valid = parse_feed(batch).where(F.col("reason").isNull())
         first = valid.groupBy("stamp").agg(F.min(F.struct("landed_at", "file_name")).alias("f"))
-        first = store.with_stamp_date(first.select("f.file_name", "stamp", "f.landed_at")).checkpoint()
+        first = first.select("f.file_name", "stamp", "f.landed_at")
+        dated = store.with_stamp_date(first).checkpoint()
         _, fs, path = _fs(batch.sparkSession, out)
         if fs.exists(path):
-            days = [r.stamp_date for r in first.select("stamp_date").distinct().collect()]
-            seen = batch.sparkSession.read.schema(first.schema).parquet(out).where(F.col("stamp_date").isin(days))
-            first = first.join(seen.select("stamp"), "stamp", "left_anti").select(first.columns)
-        first.write.mode("append").partitionBy("stamp_date").parquet(out)
+            days = [r.stamp_date.isoformat() for r in dated.select("stamp_date").distinct().collect()]
+            seen = batch.sparkSession.read.schema(first.schema).parquet(out)
+            seen = seen.where(F.substring("_metadata.file_name", 1, 10).isin(days))
+            dated = dated.join(seen.select("stamp"), "stamp", "left_anti").select(dated.columns)
+        _append_by_day(dated, out)
 
     return _start(feed.writeStream.foreachBatch(keep_first), checkpoint, trigger)

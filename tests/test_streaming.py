@@ -63,3 +63,5 @@ def test_dedup_keeps_the_first_landed_copy_across_batches(spark, scratch):
     stream_dedup(spark, landing, out, checkpoint, trigger="availableNow").awaitTermination()
     got = sorted((r["stamp"], r["file_name"]) for r in spark.read.parquet(out).collect())
     assert got == [(fx.at("11:20"), "copy-a"), (fx.at("11:40"), "other")]
+    assert spark.read.parquet(out).columns == ["file_name", "stamp", "landed_at"]
+    assert all(name.startswith("2024-01-31-") for name in os.listdir(out) if name.endswith(".parquet"))
